@@ -77,23 +77,23 @@ def connected_components(
     vertices: DataFrame | None = None,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
     state_folder: str | None = None,
-    cut_every: int = 1,
+    save_every: int = 5,
 ) -> DataFrame:
     """Weakly connected components: ``(vertex_id, component_id)`` with the
     component id the smallest vertex id of the component, for every endpoint
     of ``edges`` (direction ignored) and every extra vertex given.  A vertex
     whose only edge is a self-loop is its own component."""
     spark = edges.sparkSession
-    runner = RoundRunner(spark, state_folder, cut_every)
+    runner = RoundRunner(spark, state_folder, save_every)
     still_open = F.col("open")
     resumed = runner.resume()
     try:
         if resumed is not None:
             r, e = resumed
-            e, pending = runner.step(r, e, still_open, cut=False)
+            e, pending = runner.step(r, e, still_open, save=False)
         else:
             r = 0
-            e, pending = runner.step(0, _with_flags(_orient(edges, src, dst)), still_open, cut=True)
+            e, pending = runner.step(0, _with_flags(_orient(edges, src, dst)), still_open, save=True)
         while pending:
             if r >= max_rounds:
                 raise RoundLimitExceeded(f"components not final after {max_rounds} rounds")
@@ -101,9 +101,8 @@ def connected_components(
             r += 1
             e, pending = runner.step(r, _with_flags(nxt), still_open)
         e = runner.finish(r, e)
-    except BaseException:
+    finally:
         runner.release()
-        raise
     labels = e.select(F.col("hi").alias("vertex_id"), F.col("lo").alias("component_id"))
     centers = e.select(F.col("lo").alias("vertex_id"), F.col("lo").alias("component_id")).distinct()
     linked = labels.unionAll(centers)

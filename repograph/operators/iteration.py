@@ -1,18 +1,18 @@
 """Support for iterative operators (PageRank, connected components).
 
-Each round is one Spark job: the new state is persisted and fully
-materialised by the count that decides whether to go on.  Every few rounds
-the state is cut from its lineage, by a reliable checkpoint into the
-session's checkpoint folder or, when a state folder is given, by writing it
-as a Parquet table there.  A written round is also a resume point: a job that
-stops (or loses its driver) restarts from the last written round and reaches
-the same result.  A lost executor costs at most the rounds since the last cut.
+Each round is computed once and cut from its lineage by a reliable
+checkpoint into the session's checkpoint folder, so a lost executor never
+replays earlier rounds.  When a state folder is given, rounds are also
+written there as Parquet resume points: a job that stops (or loses its
+driver) restarts from the last written round and reaches the same result.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repograph.session import checkpoint_dir
@@ -51,69 +51,60 @@ class RoundStore:
         return r, self.spark.read.parquet(self._path(r))
 
     def save(self, r: int, state: DataFrame) -> DataFrame:
-        """Write the state of round ``r`` and return it read back."""
-        path = self._path(r)
-        state.write.mode("overwrite").parquet(path)
+        """Write the state of round ``r`` and record it as finished."""
+        state.write.mode("overwrite").parquet(self._path(r))
         self.spark.createDataFrame([(r,)], "round int").write.mode("append").parquet(
             self._progress
         )
-        return self.spark.read.parquet(path)
 
 
 class RoundRunner:
-    """Materialises, counts and periodically cuts the state of each round.
-
-    Cutting every round is the default: a chain of cached rounds keeps the
-    whole nested plan, and planning it grows with every round, while a
-    checkpointed round plans as a plain scan.  Cached rounds between cuts are
-    released only after the next cut, because dropping a cached frame makes
-    Spark rebuild every cached frame derived from it.
+    """Materialises, counts and cuts the state of each round.
+
+    Every round is computed once: the new state is cached, its pending count
+    is gathered by an observed metric in the same job, and a reliable
+    checkpoint then writes it from the cache.  Checkpointing every round keeps
+    each round's plan a plain scan; a chain of cached rounds would carry the
+    whole nested plan, whose planning cost grows with every round.  With a
+    state folder, every ``save_every`` rounds (and the last one) are also
+    written there as resume points.
     """
 
-    def __init__(self, spark: SparkSession, state_folder: str | None, cut_every: int):
+    def __init__(self, spark: SparkSession, state_folder: str | None, save_every: int = 5):
         self.spark = spark
         self.store = RoundStore(spark, state_folder) if state_folder else None
-        self.every = max(1, cut_every)
-        self._held: list[DataFrame] = []
-        if self.store is None:
-            checkpoint_dir(spark)
+        self.every = max(1, save_every)
+        checkpoint_dir(spark)
 
     def resume(self) -> tuple[int, DataFrame] | None:
         return self.store.last() if self.store is not None else None
 
     def step(
-        self, r: int, state: DataFrame, pending: Column, cut: bool | None = None
+        self, r: int, state: DataFrame, pending: Column, save: bool | None = None
     ) -> tuple[DataFrame, int]:
-        """Persist and materialise round ``r``; return it and the number of
-        rows matching ``pending`` (the work left for the next round).  The
-        state is cut every ``cut_every`` rounds unless ``cut`` says otherwise
-        (a resumed state, already durable, is never rewritten)."""
-        if cut is None:
-            cut = r % self.every == 0
-        if cut:
-            if self.store is not None:
-                state = self.store.save(r, state)
-            else:
-                state = state.checkpoint(eager=True)
-            left = state.filter(pending).count()
-            self.release()
-            return state, left
-        state = state.persist()
-        left = state.filter(pending).count()
-        self._held.append(state)
-        return state, left
+        """Materialise round ``r``; return it, cut from its lineage, and the
+        number of rows matching ``pending`` (the work left).  The round is
+        saved as a resume point every ``save_every`` rounds unless ``save``
+        says otherwise (a resumed state is never rewritten)."""
+        metric = Observation(f"round-{uuid.uuid4().hex}")
+        observed = state.observe(metric, F.count(F.when(pending, F.lit(1))).alias("pending")).persist()
+        cut = observed.checkpoint(eager=True)
+        left = int(metric.get["pending"])
+        observed.unpersist()
+        if save is None:
+            save = r % self.every == 0
+        if save and self.store is not None:
+            self.store.save(r, cut)
+        return cut, left
 
     def finish(self, r: int, state: DataFrame) -> DataFrame:
-        """Make sure the final round is durable when a store is used."""
+        """Make sure the final round is a resume point when a store is used."""
         if self.store is not None and r % self.every:
-            state = self.store.save(r, state)
-            self.release()
+            self.store.save(r, state)
         return state
 
     def release(self) -> None:
-        for held in self._held:
-            held.unpersist()
-        self._held = []
+        """Nothing is held between rounds; kept for symmetry with callers."""
 
 
 class RoundLimitExceeded(RuntimeError):

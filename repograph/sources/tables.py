@@ -77,11 +77,14 @@ class KeyedTable:
 
     def commit(self, rows: DataFrame, version: int | None = None) -> int:
         """Write ``rows`` as the next (or the given) version and log it."""
-        current = self.version()
-        v = version if version is not None else (0 if current is None else current + 1)
-        rows.write.mode("overwrite").parquet(self._folder(v))
-        self.spark.createDataFrame([(v,)], "version long").write.mode("append").parquet(self._log)
-        return v
+        if version is None:
+            current = self.version()
+            version = 0 if current is None else current + 1
+        rows.write.mode("overwrite").parquet(self._folder(version))
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
+            self._log
+        )
+        return version
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> int:
         """Replace rows by key with ``updates`` and commit a new version.
@@ -89,6 +92,12 @@ class KeyedTable:
         With an explicit ``version`` the merge starts from the last version
         below it, so replaying the same numbered update (after a restart)
         rewrites the same result instead of applying it twice."""
-        current = self.read(before=version)
-        merged = updates if current is None else upsert_by_key(current, updates, self.keys)
+        base = self.version(before=version)
+        if version is None:
+            version = 0 if base is None else base + 1
+        if base is None:
+            merged = updates
+        else:
+            current = self.spark.read.parquet(self._folder(base))
+            merged = upsert_by_key(current, updates, self.keys)
         return self.commit(merged, version)
