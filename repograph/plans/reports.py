@@ -487,3 +487,10 @@ def events_to_communities_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.events_to_communities_job(
         spark, _table(spark, folder, "archive_lines"), scratch_path(spark, "events_to_communities_job")
     )
+
+
+def incremental_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities maintained day by day as pushes arrive (by archive hour)."""
+    from repograph.streaming.components import incremental_components as run
+
+    return run(spark, _events(spark, folder), scratch_path(spark, "incremental_components"))

@@ -57,7 +57,8 @@ class KeyedTable:
     def _log(self) -> str:
         return f"{self.path}/_versions"
 
-    def _folder(self, v: int) -> str:
+    def folder(self, v: int) -> str:
+        """Folder of version ``v``."""
         return f"{self.path}/v{v:06d}"
 
     def version(self, before: int | None = None) -> int | None:
@@ -73,17 +74,19 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame | None:
         v = self.version(before)
-        return None if v is None else self.spark.read.parquet(self._folder(v))
+        return None if v is None else self.spark.read.parquet(self.folder(v))
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> int:
-        """Write ``rows`` as the next (or the given) version and log it."""
+    def commit(self, rows: DataFrame, version: int | None = None, log: bool = True) -> int:
+        """Write ``rows`` as the next (or the given) version and, unless
+        ``log`` is false, record it as the current version."""
         if version is None:
             current = self.version()
             version = 0 if current is None else current + 1
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
-            self._log
-        )
+        rows.write.mode("overwrite").parquet(self.folder(version))
+        if log:
+            self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
+                self._log
+            )
         return version
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> int:
@@ -98,6 +101,6 @@ class KeyedTable:
         if base is None:
             merged = updates
         else:
-            current = self.spark.read.parquet(self._folder(base))
+            current = self.spark.read.parquet(self.folder(base))
             merged = upsert_by_key(current, updates, self.keys)
         return self.commit(merged, version)
