@@ -47,3 +47,67 @@ def repo_recommendations(members: DataFrame, components: DataFrame, k: int = 5)
         .filter(F.col("position") <= k)
         .select("user_id", "position", F.col("repo").alias("repo_name"), "score")
     )
+
+
+def learned_repo_recommendations(
+    contribs: DataFrame,
+    k: int = 5,
+    rank: int = 16,
+    max_iter: int = 10,
+    reg_param: float = 0.1,
+    alpha: float = 1.0,
+    seed: int = 7,
+) -> DataFrame:
+    """Repositories recommended by a collaborative-filtering model fitted on
+    implicit push feedback: ``(user_id, position, repo_id, score)``.
+
+    Push counts per (user, repository id) are the implicit ratings of an
+    alternating-least-squares model (Spark ML, blocked factor updates).
+    Account and repository ids are 64-bit, so they are renumbered densely
+    (by a distributed sort, not a driver-side index).  Each user's list skips
+    the repositories they already push to: the model's top ``k + m`` items,
+    with m the largest number of repositories any user pushes to, always
+    hold k such candidates when that many exist.
+    """
+    from pyspark.ml.recommendation import ALS
+
+    from repograph.operators.rankings import with_global_position
+
+    counts = contribs.groupBy("user_id", "repo_id").agg(F.count(F.lit(1)).cast("float").alias("pushes"))
+    users = with_global_position(counts.select("user_id").distinct(), [F.col("user_id").asc()], "u")
+    repos = with_global_position(counts.select("repo_id").distinct(), [F.col("repo_id").asc()], "i")
+    ratings = (
+        counts.join(users, "user_id")
+        .join(repos, "repo_id")
+        .select((F.col("u") - 1).cast("int").alias("u"), (F.col("i") - 1).cast("int").alias("i"), "pushes")
+        .persist()
+    )
+    most_owned = ratings.groupBy("u").count().agg(F.max("count")).first()[0] or 0
+    model = ALS(
+        userCol="u",
+        itemCol="i",
+        ratingCol="pushes",
+        implicitPrefs=True,
+        rank=rank,
+        maxIter=max_iter,
+        regParam=reg_param,
+        alpha=alpha,
+        nonnegative=True,
+        coldStartStrategy="drop",
+        seed=seed,
+    ).fit(ratings)
+    top = model.recommendForAllUsers(k + int(most_owned)).select(
+        "u", F.explode("recommendations").alias("rec")
+    )
+    candidates = top.select("u", F.col("rec.i").alias("i"), F.col("rec.rating").alias("score")).join(
+        ratings.select("u", "i"), ["u", "i"], "left_anti"
+    )
+    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i").asc())
+    picked = candidates.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
+    user_ids = users.select((F.col("u") - 1).cast("int").alias("u"), "user_id")
+    repo_ids = repos.select((F.col("i") - 1).cast("int").alias("i"), "repo_id")
+    return (
+        picked.join(user_ids, "u")
+        .join(repo_ids, "i")
+        .select("user_id", F.col("position").cast("int"), "repo_id", F.col("score").cast("double"))
+    )

@@ -27,6 +27,7 @@ from repograph.operators.rankings import (
     top_k,
     with_global_position,
 )
+from repograph.operators.recommendations import learned_repo_recommendations as learned
 from repograph.operators.recommendations import repo_recommendations as recommend
 from repograph.plans import jobs
 from repograph.session import scratch_path
@@ -270,6 +271,12 @@ def repo_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     )
 
 
+def learned_repo_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Repositories recommended by a model fitted on push counts across the
+    whole archive."""
+    return learned(_pushes(spark, folder), k)
+
+
 def community_nodes(spark: SparkSession, folder: str) -> DataFrame:
     nodes = nodes_table(_components(spark, folder), _directory(spark, folder))
     out = scratch_path(spark, "community_export")
