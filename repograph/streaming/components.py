@@ -28,6 +28,8 @@ from repograph.plans.jobs import event_date
 from repograph.sources.archive import push_filter
 from repograph.sources.tables import KeyedTable
 
+LABELS = "vertex_id long, component_id long"
+
 SMALL_MERGE = 200_000
 """Largest number of label links merged on the Spark driver in one batch."""
 
@@ -51,6 +53,53 @@ def _merge_locally(pairs: list[tuple[int, int]]) -> dict[int, int]:
     return {x: find(x) for x in list(parent)}
 
 
+def _merge_small(spark: SparkSession, head: list, current: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch's links (checked to be few) on the Spark driver.
+
+    Only the labels of the link endpoints are fetched, by a broadcast join
+    with that bounded set.  Returns the label mapping ``(rep, root)``
+    (broadcast, same bound) and the new vertices with their labels."""
+    ends = sorted({r["a"] for r in head} | {r["b"] for r in head})
+    known: dict[int, int] = {}
+    if current is not None and ends:
+        wanted = F.broadcast(spark.createDataFrame([(v,) for v in ends], "vertex_id long"))
+        known = {r[0]: r[1] for r in current.join(wanted, "vertex_id").collect()}
+    roots = _merge_locally([(known.get(r["a"], r["a"]), known.get(r["b"], r["b"])) for r in head])
+    mapping = F.broadcast(
+        spark.createDataFrame([(k, v) for k, v in roots.items() if k != v], "rep long, root long")
+    )
+    fresh = spark.createDataFrame(
+        [(v, roots[v]) for v in ends if v not in known], "vertex_id long, component_id long"
+    )
+    return mapping, fresh
+
+
+def _merge_large(links: DataFrame, current: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Merge a large batch of links with the distributed component operator."""
+    if current is not None:
+        lab = current.select(F.col("vertex_id").alias("v"), F.col("component_id").alias("c"))
+        links = (
+            links.join(lab.withColumnRenamed("v", "a"), "a", "left")
+            .withColumn("ra", F.coalesce("c", "a"))
+            .drop("c")
+            .join(lab.withColumnRenamed("v", "b"), "b", "left")
+            .select("a", "b", "ra", F.coalesce("c", "b").alias("rb"))
+        )
+    else:
+        links = links.select("a", "b", F.col("a").alias("ra"), F.col("b").alias("rb"))
+    links = links.persist()
+    mapping = connected_components(links, "ra", "rb").select(
+        F.col("vertex_id").alias("rep"), F.col("component_id").alias("root")
+    )
+    ends = links.select(F.col("a").alias("vertex_id")).unionAll(links.select(F.col("b").alias("vertex_id"))).distinct()
+    if current is not None:
+        ends = ends.join(current.select("vertex_id"), "vertex_id", "left_anti")
+    fresh = ends.join(mapping, ends["vertex_id"] == mapping["rep"]).select(
+        "vertex_id", F.col("root").alias("component_id")
+    )
+    return mapping, fresh
+
+
 def daily_links(events: DataFrame, batch_time: str = "file_hour") -> DataFrame:
     """The links each daily batch adds, for all batches in one pass:
     ``(day, a, b)``, each new member (and the earlier anchor) linked to the
@@ -96,54 +145,29 @@ def incremental_components(
     ``log_every`` batches (and the last) the written version is recorded as
     the restart point."""
     links_all = daily_links(events, batch_time).persist()
-    days = [r["day"] for r in links_all.select("day").distinct().orderBy("day").collect()]
+    sizes = {r["day"]: r["n"] for r in links_all.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    days = sorted(sizes)
     labels = KeyedTable(spark, f"{out}/labels", ["vertex_id"])
     done = labels.version()
-    current = labels.read() if done is not None else None
+    current = spark.read.schema(LABELS).parquet(labels.folder(done)) if done is not None else None
     for i, day in enumerate(days):
         if done is not None and i <= done:
             continue
         links = links_all.filter(F.col("day") == F.lit(day)).select("a", "b")
-        if current is not None:
-            lab = current.select(F.col("vertex_id").alias("v"), F.col("component_id").alias("c"))
-            links = (
-                links.join(lab.withColumnRenamed("v", "a"), "a", "left")
-                .withColumn("ra", F.coalesce("c", "a"))
-                .drop("c")
-                .join(lab.withColumnRenamed("v", "b"), "b", "left")
-                .select("a", "b", "ra", F.coalesce("c", "b").alias("rb"))
-            )
+        if sizes[day] <= small_merge:
+            mapping, fresh = _merge_small(spark, links.collect(), current)
         else:
-            links = links.select("a", "b", F.col("a").alias("ra"), F.col("b").alias("rb"))
-        head = links.limit(small_merge + 1).collect()
-        if len(head) <= small_merge:
-            roots = _merge_locally([(r["ra"], r["rb"]) for r in head])
-            ends = {r["a"] for r in head} | {r["b"] for r in head}
-            mapping = F.broadcast(spark.createDataFrame(list(roots.items()), "rep long, root long"))
-            joined = spark.createDataFrame([(v,) for v in sorted(ends)], "vertex_id long")
+            mapping, fresh = _merge_large(links, current)
+        if current is None:
+            nxt = fresh
         else:
-            links = links.persist()
-            mapping = connected_components(links, "ra", "rb").select(
-                F.col("vertex_id").alias("rep"), F.col("component_id").alias("root")
-            )
-            joined = links.select(F.col("a").alias("vertex_id")).unionAll(
-                links.select(F.col("b").alias("vertex_id"))
-            ).distinct()
-        if current is not None:
             relabeled = current.join(mapping, current["component_id"] == mapping["rep"], "left").select(
                 "vertex_id", F.coalesce("root", "component_id").alias("component_id")
             )
-            fresh = joined.join(current.select("vertex_id"), "vertex_id", "left_anti")
-        else:
-            relabeled = None
-            fresh = joined
-        fresh = fresh.join(mapping, fresh["vertex_id"] == mapping["rep"]).select(
-            "vertex_id", F.col("root").alias("component_id")
-        )
-        nxt = fresh if relabeled is None else relabeled.unionByName(fresh)
+            nxt = relabeled.unionByName(fresh)
         last = i == len(days) - 1
         labels.commit(nxt, version=i, log=(i % log_every == 0) or last)
-        current = spark.read.parquet(labels.folder(i))
+        current = spark.read.schema(LABELS).parquet(labels.folder(i))
     links_all.unpersist()
     if current is None:
         return spark.createDataFrame([], "vertex_id long, component_id long")
