@@ -17,6 +17,7 @@ from repograph.operators import collaboration as collab
 from repograph.operators import communities as comm
 from repograph.operators import contributions as agg
 from repograph.operators.components import connected_components
+from repograph.operators.lookups import ranks_with_attributes, ranks_with_logins
 from repograph.operators.pagerank import collaboration_pagerank, pagerank
 from repograph.operators.rankings import leaderboard_order, top_k
 from repograph.sources.archive import (
@@ -105,9 +106,8 @@ def follower_rank_job(
         F.col("vertex_id").alias("user_id"), "rank"
     )
     users = parse_user_lines(dump_lines)
-    named = ranks.join(users.select("user_id", "login").distinct(), "user_id")
-    publish_table(named, f"{out}/follower_ranks", ["user_id", "login", "rank"])
-    profiles = ranks.join(users.select("user_id", "login", "attrs").distinct(), "user_id")
+    publish_table(ranks_with_logins(ranks, users), f"{out}/follower_ranks", ["user_id", "login", "rank"])
+    profiles = ranks_with_attributes(ranks, users)
     report = top_k(profiles, k, leaderboard_order("rank", "user_id", "login", "attrs"))
     publish_table(report, f"{out}/top_profiles", ["position", "user_id", "login", "rank", "attrs"])
     return read_result(spark, f"{out}/follower_ranks")

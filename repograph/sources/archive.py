@@ -127,3 +127,22 @@ def events_between(df: DataFrame, start: str, end: str, column: str = "created_a
     The range filter is pushed into the scan as min/max statistics checks."""
     c = F.col(column)
     return df.filter((c >= F.lit(start).cast("timestamp")) & (c < F.lit(end).cast("timestamp")))
+
+
+def push_events(events: DataFrame, event_type: str = "PushEvent") -> DataFrame:
+    """Events of one type, compared exactly (case-sensitive); null types
+    drop out.  The filter is pushed into the scan."""
+    return events.filter(F.col("type") == F.lit(event_type))
+
+
+def drop_missing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key columns are all present; string keys must also be
+    non-empty.  Id 0 is a valid key."""
+    cond = F.lit(True)
+    types = dict(df.dtypes)
+    for k in keys:
+        c = F.col(k)
+        cond = cond & c.isNotNull()
+        if types.get(k) == "string":
+            cond = cond & (c != F.lit(""))
+    return df.filter(cond)

@@ -98,3 +98,19 @@ def test_bad_edge_line_fails_the_read(spark, tmp_path):
     path.write_text("1 2\n3\n")
     with pytest.raises(Exception):
         read_edge_list(spark, str(path)).collect()
+
+
+def test_json_archive_reader_and_filters(spark, tmp_path):
+    from repograph.sources.archive import drop_missing_keys, push_events, read_archive_json
+
+    # Made-up archive JSON lines: a push, a watch, a push with a string actor, broken JSON.
+    path = tmp_path / "events.json"
+    path.write_text(
+        '{"id": "1", "type": "PushEvent", "actor": {"id": 0, "login": "u0"}, "repo": {"id": 5, "name": "o/r"}, "payload": {"size": 1}}\n'
+        '{"id": "2", "type": "WatchEvent", "actor": {"id": 1, "login": "u1"}, "repo": {"id": 5, "name": "o/r"}}\n'
+        '{"id": "3", "type": "PushEvent", "actor": "u2", "repo": {"id": 5, "name": "o/r"}}\n'
+        '{"id": "4", "type": "Push\n'
+    )
+    events = read_archive_json(spark, str(path))
+    pushes = push_events(events).select("event_id", F.col("actor.id").alias("user_id"), F.col("actor.login").alias("login"))
+    assert rows_of(drop_missing_keys(pushes, ["user_id", "login"]), "event_id", "user_id") == [(1, 0)]
