@@ -501,3 +501,55 @@ def incremental_components(spark: SparkSession, folder: str) -> DataFrame:
     from repograph.streaming.components import incremental_components as run
 
     return run(spark, _events(spark, folder), scratch_path(spark, "incremental_components"))
+
+
+def mutual_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per follower-graph account: distinct accounts it follows, distinct
+    followers, and how many of those follow it back (self-loops excluded)."""
+    pairs = _follower_edges(spark, folder).filter(F.col("src") != F.col("dst")).select("src", "dst")
+    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = pairs.join(back, ["src", "dst"]).groupBy(F.col("src").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("mutual")
+    )
+    following = pairs.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("following"))
+    followers = pairs.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("followers"))
+    ids = collab.edge_vertices(_follower_edges(spark, folder)).withColumnRenamed("vertex_id", "user_id")
+    return (
+        ids.join(following, "user_id", "left")
+        .join(followers, "user_id", "left")
+        .join(mutual, "user_id", "left")
+        .select(
+            "user_id",
+            F.coalesce("following", F.lit(0)).alias("following"),
+            F.coalesce("followers", F.lit(0)).alias("followers"),
+            F.coalesce("mutual", F.lit(0)).alias("mutual"),
+        )
+    )
+
+
+def repo_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository id: the fewest pushers whose valid pushes cover at
+    least half of the repository's pushes (pushers taken by push count
+    descending, then id), with the total pushes and pushers."""
+    per_user = _pushes(spark, folder).groupBy("repo_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = position_within_group(
+        per_user, "repo_id", [F.col("n").desc(), F.col("user_id").asc()], "pos"
+    )
+    totals = per_user.groupBy("repo_id").agg(F.sum("n").alias("pushes"), F.count(F.lit(1)).alias("pushers"))
+    covered = _running_sum(ranked)
+    return (
+        covered.join(totals, "repo_id")
+        .filter(F.col("cum") * 2 >= F.col("pushes"))
+        .groupBy("repo_id", "pushes", "pushers")
+        .agg(F.min("pos").alias("bus_factor"))
+        .select("repo_id", "bus_factor", F.col("pushes").cast("bigint"), F.col("pushers").cast("bigint"))
+    )
+
+
+def _running_sum(ranked: DataFrame) -> DataFrame:
+    """Cumulative push count along each repository's ranked pushers, as a
+    window over one row per (repository, pusher) after aggregation."""
+    from pyspark.sql.window import Window
+
+    w = Window.partitionBy("repo_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    return ranked.withColumn("cum", F.sum("n").over(w))
