@@ -25,7 +25,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repograph.operators.iteration import RoundLimitExceeded, RoundRunner
+from repograph.operators.iteration import (
+    RoundLimitExceeded,
+    RoundRunner,
+    loop_partitions,
+    loop_shuffle_partitions,
+)
 
 DEFAULT_MAX_ROUNDS = 100
 
@@ -84,6 +89,18 @@ def connected_components(
     of ``edges`` (direction ignored) and every extra vertex given.  A vertex
     whose only edge is a self-loop is its own component."""
     spark = edges.sparkSession
+    oriented = _orient(edges, src, dst).persist()
+    try:
+        with loop_shuffle_partitions(spark, loop_partitions(spark, oriented.count())):
+            e = _star_rounds(spark, oriented, state_folder, save_every, max_rounds)
+    finally:
+        oriented.unpersist()
+    return _labels(e, edges, src, dst, vertices)
+
+
+def _star_rounds(
+    spark, oriented: DataFrame, state_folder: str | None, save_every: int, max_rounds: int
+) -> DataFrame:
     runner = RoundRunner(spark, state_folder, save_every)
     still_open = F.col("open")
     resumed = runner.resume()
@@ -93,7 +110,7 @@ def connected_components(
             e, pending = runner.step(r, e, still_open, save=False)
         else:
             r = 0
-            e, pending = runner.step(0, _with_flags(_orient(edges, src, dst)), still_open, save=True)
+            e, pending = runner.step(0, _with_flags(oriented), still_open, save=True)
         while pending:
             if r >= max_rounds:
                 raise RoundLimitExceeded(f"components not final after {max_rounds} rounds")
@@ -103,6 +120,10 @@ def connected_components(
         e = runner.finish(r, e)
     finally:
         runner.release()
+    return e
+
+
+def _labels(e: DataFrame, edges: DataFrame, src: str, dst: str, vertices: DataFrame | None) -> DataFrame:
     labels = e.select(F.col("hi").alias("vertex_id"), F.col("lo").alias("component_id"))
     centers = e.select(F.col("lo").alias("vertex_id"), F.col("lo").alias("component_id")).distinct()
     linked = labels.unionAll(centers)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,31 @@ class RoundLimitExceeded(RuntimeError):
     """An iterative operator did not converge within its round limit."""
 
 
+ROWS_PER_PARTITION = 200_000
+"""Target rows per partition for the tables an iterative loop keeps."""
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to pre-partition the
-    static tables of a loop so that each round shuffles only what changes."""
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def loop_shuffle_partitions(spark: SparkSession, parts: int):
+    """Run a loop with its shuffles sized to ``parts`` partitions and restore
+    the session setting afterwards; at scale ``parts`` equals the setting."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        yield parts
+    finally:
+        spark.conf.set(key, before)
+
+
+def loop_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions for a loop's cached tables: about ``ROWS_PER_PARTITION``
+    rows each, at most the session's shuffle partition count.  Every round
+    runs one task per partition, so a small graph must not pay for hundreds
+    of near-empty tasks per round, and a large one still spreads evenly."""
+    return max(1, min(shuffle_partitions(spark), -(-rows // ROWS_PER_PARTITION)))
