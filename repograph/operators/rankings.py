@@ -89,3 +89,46 @@ def position_within_group(
         .withColumn(position, (F.col("_global") - F.col("_start") + F.lit(1)).cast("bigint"))
         .drop("_global", "_start")
     )
+
+
+def running_total_within_group(
+    df: DataFrame, group: str, order: list[Column], value: str, out: str = "running"
+) -> DataFrame:
+    """Running sum of ``value`` along ``order`` inside each group, without
+    putting any group into a single window task.
+
+    Rows are range-partitioned on ``(group, order)``, so a hot group spans
+    several range partitions.  Each partition keeps its own running sum; the
+    totals of earlier partitions (one figure per partition) make it global;
+    and subtracting the global sum just before the group's first row turns
+    it into the sum within the group.
+    """
+    spark = df.sparkSession
+    keys = [F.col(group).asc(), *order]
+    tagged = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_local", F.sum(value).over(within))
+    totals = sorted(
+        (r["_part"], r["t"] or 0) for r in tagged.groupBy("_part").agg(F.sum(value).alias("t")).collect()
+    )
+    offsets, running = [], 0
+    for part, total in totals:
+        offsets.append((part, running))
+        running += total
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _before long")
+    glob = local.join(F.broadcast(offset_df), "_part").withColumn(
+        "_glob", F.col("_before") + F.col("_local")
+    )
+    starts = glob.groupBy(group).agg(
+        F.min_by(F.col("_glob") - F.col(value), F.struct("_part", "_mono")).alias("_start")
+    )
+    return (
+        glob.join(starts, group)
+        .withColumn(out, F.col("_glob") - F.col("_start"))
+        .drop("_part", "_mono", "_local", "_before", "_glob", "_start")
+    )

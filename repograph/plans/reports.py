@@ -24,6 +24,7 @@ from repograph.operators.pagerank import collaboration_pagerank, pagerank
 from repograph.operators.rankings import (
     leaderboard_order,
     position_within_group,
+    running_total_within_group,
     top_k,
     with_global_position,
 )
@@ -530,26 +531,20 @@ def mutual_follows(spark: SparkSession, folder: str) -> DataFrame:
 def repo_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Per repository id: the fewest pushers whose valid pushes cover at
     least half of the repository's pushes (pushers taken by push count
-    descending, then id), with the total pushes and pushers."""
+    descending, then id), with the total pushes and pushers.  Running sums
+    are distributed, so the hot repository's pushers are not one task."""
     per_user = _pushes(spark, folder).groupBy("repo_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = position_within_group(
-        per_user, "repo_id", [F.col("n").desc(), F.col("user_id").asc()], "pos"
-    )
+    order = [F.col("n").desc(), F.col("user_id").asc()]
+    covered = running_total_within_group(per_user, "repo_id", order, "n", "cum")
     totals = per_user.groupBy("repo_id").agg(F.sum("n").alias("pushes"), F.count(F.lit(1)).alias("pushers"))
-    covered = _running_sum(ranked)
+    reached = covered.join(totals, "repo_id").filter(F.col("cum") * 2 >= F.col("pushes"))
+    # Pushers are ordered by count descending, so the first one reaching half
+    # is the one with the most pushes among those that reach it: its rank is
+    # the number of pushers ranked at or before it.
+    first = reached.groupBy("repo_id", "pushes", "pushers").agg(F.min("cum").alias("at"))
+    rank = covered.join(first, "repo_id").filter(F.col("cum") <= F.col("at"))
     return (
-        covered.join(totals, "repo_id")
-        .filter(F.col("cum") * 2 >= F.col("pushes"))
-        .groupBy("repo_id", "pushes", "pushers")
-        .agg(F.min("pos").alias("bus_factor"))
+        rank.groupBy("repo_id", "pushes", "pushers")
+        .agg(F.count(F.lit(1)).alias("bus_factor"))
         .select("repo_id", "bus_factor", F.col("pushes").cast("bigint"), F.col("pushers").cast("bigint"))
     )
-
-
-def _running_sum(ranked: DataFrame) -> DataFrame:
-    """Cumulative push count along each repository's ranked pushers, as a
-    window over one row per (repository, pusher) after aggregation."""
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy("repo_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    return ranked.withColumn("cum", F.sum("n").over(w))
