@@ -9,7 +9,6 @@ driver) restarts from the last written round and reaches the same result.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 import uuid
 from contextlib import contextmanager
 
@@ -40,11 +39,12 @@ class RoundStore:
         return f"{self.folder}/r{r:06d}"
 
     def last(self) -> tuple[int, DataFrame] | None:
-        """The last finished round and its state, or None if none exists."""
-        try:
-            progress = self.spark.read.parquet(self._progress)
-        except AnalysisException:
-            return None
+        """The last finished round and its state, or None if none exists.
+
+        An empty append creates the round log if it is missing (and adds
+        nothing otherwise), so the log can always be read."""
+        self.spark.createDataFrame([], "round int").write.mode("append").parquet(self._progress)
+        progress = self.spark.read.parquet(self._progress)
         row = progress.agg(F.max("round").alias("round")).first()
         if row is None or row["round"] is None:
             return None

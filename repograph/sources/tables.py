@@ -11,7 +11,6 @@ version current.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +51,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self._log_ready = False
 
     @property
     def _log(self) -> str:
@@ -62,11 +62,14 @@ class KeyedTable:
         return f"{self.path}/v{v:06d}"
 
     def version(self, before: int | None = None) -> int | None:
-        """The current version, or the last one below ``before``."""
-        try:
-            log = self.spark.read.parquet(self._log)
-        except AnalysisException:
-            return None
+        """The current version, or the last one below ``before``.
+
+        An empty append creates the version log if it is missing (and adds
+        nothing otherwise), so the log can always be read."""
+        if not self._log_ready:
+            self.spark.createDataFrame([], "version long").write.mode("append").parquet(self._log)
+            self._log_ready = True
+        log = self.spark.read.parquet(self._log)
         if before is not None:
             log = log.filter(F.col("version") < before)
         v = log.agg(F.max("version").alias("v")).first()["v"]
