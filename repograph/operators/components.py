@@ -30,6 +30,7 @@ from repograph.operators.iteration import (
     RoundRunner,
     loop_partitions,
     loop_shuffle_partitions,
+    state_of,
 )
 
 DEFAULT_MAX_ROUNDS = 100
@@ -91,8 +92,8 @@ def connected_components(
     spark = edges.sparkSession
     oriented = _orient(edges, src, dst).persist()
     try:
-        with loop_shuffle_partitions(spark, loop_partitions(spark, oriented.count())):
-            e = _star_rounds(spark, oriented, state_folder, save_every, max_rounds)
+        with loop_shuffle_partitions(spark, loop_partitions(oriented.count())):
+            e = _star_rounds(spark, oriented, state_of(state_folder, oriented), save_every, max_rounds)
     finally:
         oriented.unpersist()
     return _labels(e, edges, src, dst, vertices)
@@ -104,22 +105,19 @@ def _star_rounds(
     runner = RoundRunner(spark, state_folder, save_every)
     still_open = F.col("open")
     resumed = runner.resume()
-    try:
-        if resumed is not None:
-            r, e = resumed
-            e, pending = runner.step(r, e, still_open, save=False)
-        else:
-            r = 0
-            e, pending = runner.step(0, _with_flags(oriented), still_open, save=True)
-        while pending:
-            if r >= max_rounds:
-                raise RoundLimitExceeded(f"components not final after {max_rounds} rounds")
-            nxt = _small_star(_large_star(e.select("hi", "lo")))
-            r += 1
-            e, pending = runner.step(r, _with_flags(nxt), still_open)
-        e = runner.finish(r, e)
-    finally:
-        runner.release()
+    if resumed is not None:
+        r, e = resumed
+        e, pending = runner.step(r, e, still_open, save=False)
+    else:
+        r = 0
+        e, pending = runner.step(0, _with_flags(oriented), still_open, save=True)
+    while pending:
+        if r >= max_rounds:
+            raise RoundLimitExceeded(f"components not final after {max_rounds} rounds")
+        nxt = _small_star(_large_star(e.select("hi", "lo")))
+        r += 1
+        e, pending = runner.step(r, _with_flags(nxt), still_open)
+    e = runner.finish(r, e)
     return e
 
 

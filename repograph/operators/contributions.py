@@ -120,13 +120,12 @@ def repo_name_history(flat: DataFrame) -> DataFrame:
     return spans.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("repo_id")))
 
 
-def approx_distinct_pushers(contribs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct pushers per repository name.  The
-    sketch is merged map-side, so the hot repository costs one register set
-    per task, and repeated rows cannot raise it."""
-    return contribs.groupBy("repo_name").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("pushers_estimate")
-    )
+def approx_distinct_pushers(contribs: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct pushers per repository name.  Sketches
+    merge map-side and stay small for the many small repositories; repeated rows
+    cannot raise them.  2**14 registers err by about 0.8 %."""
+    sketch = F.hll_sketch_agg("user_id", F.lit(lg_registers))
+    return contribs.groupBy("repo_name").agg(F.hll_sketch_estimate(sketch).cast("double").alias("pushers_estimate"))
 
 
 def approx_distinct_actors_per_type(flat: DataFrame, rsd: float = 0.01) -> DataFrame:

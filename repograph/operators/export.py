@@ -1,10 +1,9 @@
 """Node-link export of communities for drawing.
 
 Nodes carry their 0-based position inside their community (ordered by
-vertex id) and their login; links reference those positions.  Both tables
-are written as JSON lines clustered by community, so a drawing client reads
-one community's nodes and links as contiguous runs without any single task
-ever holding a whole community.
+vertex id) and their login; links reference those positions.  Both are
+written as JSON documents of bounded size per community, so a drawing client
+reads what it shows, and no task ever holds a giant community.
 """
 
 from __future__ import annotations
@@ -43,18 +42,26 @@ def community_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def write_node_link(nodes: DataFrame, links: DataFrame, path: str) -> None:
-    """Write ``nodes`` and ``links`` as JSON lines under ``path``, each
-    range-clustered and sorted by community."""
-    (
-        nodes.repartitionByRange("component_id")
-        .sortWithinPartitions("component_id", "node")
-        .write.mode("overwrite")
-        .json(f"{path}/nodes")
-    )
-    (
-        links.repartitionByRange("component_id")
-        .sortWithinPartitions("component_id", "source", "target")
-        .write.mode("overwrite")
-        .json(f"{path}/links")
+CHUNK = 256
+"""Nodes of one exported document; a link document joins two such chunks."""
+
+
+def community_documents(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and links as documents of bounded size, several per large community:
+    ``(component_id, chunk, nodes)`` and ``(component_id, source_chunk,
+    target_chunk, links)``."""
+    chunk = lambda c: F.floor(F.col(c) / CHUNK).alias(f"{c}_chunk")
+    node_rows = nodes.select("component_id", chunk("node"), F.struct("node", "vertex_id", "name", "group").alias("x"))
+    link_rows = links.select("component_id", chunk("source"), chunk("target"), F.struct("source", "target", "value").alias("x"))
+    listed = lambda name: F.array_sort(F.collect_list("x")).alias(name)
+    return (
+        node_rows.groupBy("component_id", F.col("node_chunk").alias("chunk")).agg(listed("nodes")),
+        link_rows.groupBy("component_id", "source_chunk", "target_chunk").agg(listed("links")),
     )
+
+
+def write_node_link(nodes: DataFrame, links: DataFrame, path: str) -> None:
+    """Write ``nodes`` and ``links`` under ``path`` as JSON documents, one a line."""
+    node_documents, link_documents = community_documents(nodes, links)
+    node_documents.write.mode("overwrite").json(f"{path}/nodes")
+    link_documents.write.mode("overwrite").json(f"{path}/links")

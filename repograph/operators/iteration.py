@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 from repograph.session import checkpoint_dir
 
 
+def state_of(folder: str | None, rows: DataFrame) -> str | None:
+    """The part of a state folder that belongs to the input ``rows``.
+
+    Its name comes from the number of rows and an order-free sum of their hashes,
+    so state saved for other input is never resumed."""
+    if folder is None:
+        return None
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    seen = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(total, F.lit(0)).alias("sum")).first()
+    return f"{folder.rstrip('/')}/rows{seen['n']}-{int(seen['sum']) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 class RoundStore:
     """Durable round-by-round state of one iterative computation.
 
@@ -104,9 +116,6 @@ class RoundRunner:
             self.store.save(r, state)
         return state
 
-    def release(self) -> None:
-        """Nothing is held between rounds; kept for symmetry with callers."""
-
 
 class RoundLimitExceeded(RuntimeError):
     """An iterative operator did not converge within its round limit."""
@@ -116,15 +125,10 @@ ROWS_PER_PARTITION = 200_000
 """Target rows per partition for the tables an iterative loop keeps."""
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def loop_shuffle_partitions(spark: SparkSession, parts: int):
     """Run a loop with its shuffles sized to ``parts`` partitions and restore
-    the session setting afterwards; at scale ``parts`` equals the setting."""
+    the session setting afterwards."""
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(parts))
@@ -134,9 +138,9 @@ def loop_shuffle_partitions(spark: SparkSession, parts: int):
         spark.conf.set(key, before)
 
 
-def loop_partitions(spark: SparkSession, rows: int) -> int:
-    """Partitions for a loop's cached tables: about ``ROWS_PER_PARTITION``
-    rows each, at most the session's shuffle partition count.  Every round
-    runs one task per partition, so a small graph must not pay for hundreds
-    of near-empty tasks per round, and a large one still spreads evenly."""
-    return max(1, min(shuffle_partitions(spark), -(-rows // ROWS_PER_PARTITION)))
+def loop_partitions(rows: int) -> int:
+    """Partitions for a loop's cached tables: about ``ROWS_PER_PARTITION`` rows
+    each.  Every round runs one task per partition, so a small graph must not pay
+    for hundreds of near-empty tasks per round, and partitions of a large one must
+    not grow with it."""
+    return max(1, -(-rows // ROWS_PER_PARTITION))

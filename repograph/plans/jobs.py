@@ -4,8 +4,8 @@ Each job writes under an output folder it is given and returns the main
 table read back from what it wrote.  Iterative steps keep their round state
 under ``<out>/_state``, so a job that stops resumes where it stopped, and a
 rerun over the same input finds the finished state and republishes identical
-tables.  An output folder belongs to one input: use a new folder for new
-input, since jobs never delete folders they did not create in the same run.
+tables.  State is kept apart for each input, so a rerun over other input starts
+afresh.
 """
 
 from __future__ import annotations

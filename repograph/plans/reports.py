@@ -26,12 +26,13 @@ from repograph.operators.rankings import (
     position_within_group,
     running_total_within_group,
     top_k,
+    top_k_per_group,
     with_global_position,
 )
 from repograph.operators.recommendations import learned_repo_recommendations as learned
 from repograph.operators.recommendations import repo_recommendations as recommend
 from repograph.plans import jobs
-from repograph.session import scratch_path
+from repograph.session import scratch_path, state_path
 from repograph.sources.archive import contributions as flatten_pushes
 from repograph.sources.archive import events_between, flatten_events
 from repograph.sources.edge_list import edges_from_lines
@@ -73,7 +74,8 @@ def _follower_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _contributor_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return collaboration_pagerank(_shared(spark, folder))
+    """Ranks, resumed from saved state if an earlier run on the same memberships stopped."""
+    return collaboration_pagerank(_shared(spark, folder), state_folder=state_path(spark, "contributor_ranks"))
 
 
 def _request_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,8 +260,8 @@ def top_contributors_per_component(spark: SparkSession, folder: str, k: int = 3)
     comps = _components(spark, folder)
     ranks = contributor_ranks(spark, folder)
     joined = comps.withColumnRenamed("vertex_id", "user_id").join(ranks, "user_id")
-    ranked = position_within_group(joined, "component_id", leaderboard_order("rank", "user_id"))
-    return ranked.filter(F.col("position") <= k).select(
+    ranked = top_k_per_group(joined, "component_id", k, leaderboard_order("rank", "user_id"))
+    return ranked.select(
         "component_id", F.col("position").cast("int"), "user_id", "rank"
     )
 
@@ -283,7 +285,10 @@ def community_nodes(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "community_export")
     edges = collab.collaboration_edges(_pushes(spark, folder))
     write_node_link(nodes, links_table(edges, nodes), out)
-    return spark.read.schema(nodes.schema).json(f"{out}/nodes")
+    documents = spark.read.schema(
+        "component_id long, nodes array<struct<node:long,vertex_id:long,name:string,group:long>>"
+    ).json(f"{out}/nodes")
+    return documents.select("component_id", F.inline("nodes"))
 
 
 def community_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 """Settings the jobs are written for: adaptive execution (runtime coalescing
-and skew-join splitting) and UTC timestamps, which the archive uses."""
+and skew-join splitting), UTC timestamps, which the archive uses, JSON lines that
+may repeat a key, and removal of checkpoints that no plan needs any more."""
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,6 +43,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def state_path(spark: SparkSession, name: str) -> str:
+    """A folder for resumable state that a later session finds again: below the
+    configured checkpoint folder itself, not the part of it that Spark names anew
+    for each application."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    return f"{base.rstrip('/')}/state/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name below the session's checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")

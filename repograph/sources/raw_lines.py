@@ -1,8 +1,8 @@
 """Validate raw archive JSON lines into clean events and a quarantine.
 
 Each line is parsed once into Spark's semi-structured VARIANT value
-(``try_parse_json``), and every field is checked against the declared event
-layout below before it is extracted with an explicit type.  Nothing is
+(``try_parse_json``), and every field is checked against the declared schema
+below before it is extracted with its type.  Nothing is
 inferred, no Python runs per row, and a line is either clean or rejected with
 the first failing check, so clean and rejected rows partition the input.
 """
@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EVENT_FIELDS = {
-    "id": "a string of decimal digits or a JSON integer",
-    "type": "a non-empty string",
-    "actor": "an object with an integer id and a non-empty string login",
-    "repo": "an object with an integer id and a non-empty string name",
-    "created_at": "a string YYYY-MM-DDTHH:MM:SSZ (UTC)",
+LINE_SCHEMA = {
+    "bad_id": {"id": "digits"},
+    "bad_type": {"type": "string"},
+    "bad_actor": {"actor.id": "bigint", "actor.login": "string"},
+    "bad_repo": {"repo.id": "bigint", "repo.name": "string"},
+    "bad_time": {"created_at": "instant"},
 }
-"""The declared layout of an archive event line; other fields are ignored."""
-
-REJECT_REASONS = ["malformed", "bad_id", "bad_type", "bad_actor", "bad_repo", "bad_time"]
-"""Quarantine reasons, in the order the checks are applied."""
+"""The fields of an archive event line and their kinds, by the reason that
+rejects a line without them, in the order of the checks.  ``string`` is a
+non-empty JSON string, ``bigint`` a JSON integer, ``digits`` either an integer or
+a string of digits that fits 64 bits, and ``instant`` ``YYYY-MM-DDTHH:MM:SSZ`` in
+UTC.  Other fields are ignored."""
 
 CLEAN_COLUMNS = [
     "file_name",
@@ -41,66 +42,51 @@ _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 _TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
-def _kind(path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_doc, '{path}'))")
+def _get(path: str, type_name: str) -> Column:
+    return F.expr(f"try_variant_get(_doc, '$[0].{path}', '{type_name}')")
 
 
-def _get(path: str, type_name: str) -> Column:
-    return F.expr(f"variant_get(_doc, '{path}', '{type_name}')")
+def _field(path: str, kind: str) -> Column:
+    """The field's value if it is of the declared kind, else null."""
+    text = _get(path, "string")
+    actual = F.expr(f"schema_of_variant(variant_get(_doc, '$[0].{path}'))")
+    if kind == "bigint":
+        return F.when(actual == "BIGINT", _get(path, "bigint"))
+    if kind == "digits":
+        return F.when((actual == "BIGINT") | ((actual == "STRING") & text.rlike("^[0-9]+$")), text.try_cast("bigint"))
+    if kind == "instant":
+        fine = (actual == "STRING") & text.rlike(_TIME_TEXT)
+        return F.when(fine, F.try_to_timestamp(text, F.lit(_TIME_PATTERN)))
+    return F.when((actual == "STRING") & (text != ""), text)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Parse and check every line; adds the event columns and ``reason``
     (null for a clean line).  Surrounding white space, including a carriage
-    return, is ignored; JSON escapes are decoded."""
+    return, is ignored; JSON escapes are decoded.
+
+    A line is parsed as the first element of a list that a 0 closes: anything
+    after the object then breaks the list or shows as another element.  The
+    result is built by a generator, which keeps filters on it from being pushed
+    below and repeating the parse.  Lines that repeat a key in one object need
+    ``spark.sql.variant.allowDuplicateKeys`` (see ``repograph.session``)."""
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    parsed = lines.withColumn("_text", text).withColumn("_doc", F.expr("try_parse_json(_text)"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_doc)").startswith("OBJECT<"), F.lit(False))
-    id_text = _get("$.id", "string")
-    id_ok = (_kind("$.id") == "BIGINT") | (
-        (_kind("$.id") == "STRING")
-        & id_text.rlike("^[0-9]+$")
-        & F.expr("try_cast(variant_get(_doc, '$.id', 'string') AS BIGINT)").isNotNull()
-    )
-    type_ok = (_kind("$.type") == "STRING") & (_get("$.type", "string") != "")
-    actor_ok = (
-        (_kind("$.actor.id") == "BIGINT")
-        & (_kind("$.actor.login") == "STRING")
-        & (_get("$.actor.login", "string") != "")
-    )
-    repo_ok = (
-        (_kind("$.repo.id") == "BIGINT")
-        & (_kind("$.repo.name") == "STRING")
-        & (_get("$.repo.name", "string") != "")
-    )
-    time_text = _get("$.created_at", "string")
-    created = F.try_to_timestamp(time_text, F.lit(_TIME_PATTERN))
-    time_ok = (_kind("$.created_at") == "STRING") & time_text.rlike(_TIME_TEXT) & created.isNotNull()
-
-    def ok(c: Column) -> Column:
-        return F.coalesce(c, F.lit(False))
-
-    reason = (
-        F.when(~is_object, "malformed")
-        .when(~ok(id_ok), "bad_id")
-        .when(~ok(type_ok), "bad_type")
-        .when(~ok(actor_ok), "bad_actor")
-        .when(~ok(repo_ok), "bad_repo")
-        .when(~ok(time_ok), "bad_time")
-    )
-    return parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.expr("try_cast(variant_get(_doc, '$.id', 'string') AS BIGINT)").alias("event_id"),
-        _get("$.type", "string").alias("type"),
-        _get("$.actor.id", "bigint").alias("user_id"),
-        _get("$.actor.login", "string").alias("login"),
-        _get("$.repo.id", "bigint").alias("repo_id"),
-        _get("$.repo.name", "string").alias("repo_name"),
-        created.alias("created_at"),
-        reason.alias("reason"),
+    closed = F.concat(F.lit("["), text, F.lit(",0]"))
+    one_object = (
+        text.startswith("{")
+        & (F.expr("try_variant_get(_doc, '$[1]', 'string')") == "0")
+        & F.expr("variant_get(_doc, '$[2]') IS NULL")
     )
+    parsed = lines.withColumn("_doc", F.try_parse_json(closed))
+    fields = {path: _field(path, kind) for checks in LINE_SCHEMA.values() for path, kind in checks.items()}
+    reason = F.when(~F.coalesce(one_object, F.lit(False)), "malformed")
+    for name, checks in LINE_SCHEMA.items():
+        missing = F.lit(False)
+        for path in checks:
+            missing = missing | fields[path].isNull()
+        reason = reason.when(missing, name)
+    event = F.struct(*[value.alias(name) for name, value in zip(CLEAN_COLUMNS[2:], fields.values())], reason.alias("reason"))
+    return parsed.select("file_name", "line_no", "line", F.inline(F.array(event)))
 
 
 def clean_events(validated: DataFrame) -> DataFrame:

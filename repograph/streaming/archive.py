@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from repograph.functions import latest_login_key, non_empty
 from repograph.operators import contributions as agg
+from repograph.operators.collaboration import DEFAULT_BLOCK_SIZE
 from repograph.plans.jobs import event_date
 from repograph.sources.archive import ARCHIVE_EVENT_SCHEMA, contributions, flatten_events
 from repograph.sources.raw_lines import CLEAN_COLUMNS, clean_events, rejected_lines, validate_lines
@@ -115,6 +116,27 @@ def stream_sanitize(spark: SparkSession, landing: str, out: str, files_per_batch
     return clean, rejected
 
 
+def new_pairs(new: DataFrame, old: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Pairs ``(src, dst)`` that new members of a repository form with its old
+    members and with each other.  Both sides are dealt into blocks by their size,
+    and each pair of blocks is joined apart, so that a hot repository spreads."""
+    everyone = new.select("repo", "user_id", F.lit(True).alias("fresh")).unionAll(
+        old.join(new.select("repo").distinct(), "repo", "left_semi").select("repo", "user_id", F.lit(False))
+    )
+    counts = everyone.groupBy("repo").agg(
+        F.ceil(F.count_if("fresh") / block_size).cast("int").alias("n"), F.ceil(F.count("fresh") / block_size).cast("int").alias("m")
+    )
+    sized = everyone.join(counts, "repo")
+    block = lambda blocks: F.pmod(F.xxhash64("user_id"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    arrived = sized.filter("fresh").select("repo", F.col("user_id").alias("a"), block("n").alias("i"), every("m").alias("j"))
+    members = sized.select("repo", F.col("user_id").alias("b"), "fresh", block("m").alias("j"), every("n").alias("i"))
+    once = ~F.col("fresh") | (F.col("a") < F.col("b"))
+    return arrived.join(members, ["repo", "i", "j"]).filter(once).select(
+        F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")
+    )
+
+
 def stream_collaboration_edges(spark: SparkSession, landing: str, out: str, files_per_batch: int = 8) -> DataFrame:
     """Grow the collaboration edge table as pushes arrive.
 
@@ -135,16 +157,8 @@ def stream_collaboration_edges(spark: SparkSession, landing: str, out: str, file
         if old_members is None:
             old_members = spark.createDataFrame([], "repo string, user_id long")
         new = seen.join(old_members, ["repo", "user_id"], "left_anti").persist()
-        with_old = new.alias("n").join(old_members.alias("o"), "repo").select(
-            F.least("n.user_id", "o.user_id").alias("src"), F.greatest("n.user_id", "o.user_id").alias("dst")
-        )
-        among_new = (
-            new.alias("a")
-            .join(new.alias("b"), "repo")
-            .filter(F.col("a.user_id") < F.col("b.user_id"))
-            .select(F.col("a.user_id").alias("src"), F.col("b.user_id").alias("dst"))
-        )
-        added = with_old.unionAll(among_new).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+        pairs = new_pairs(new, old_members)
+        added = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
         if old_edges is None:
             merged = added.select("src", "dst", F.col("w").alias("weight"))
         else:

@@ -1,27 +1,22 @@
 """Collaboration communities updated batch by batch as pushes arrive.
 
-The state is the label table ``(vertex_id, component_id)``, stored after every
-batch as a version of a keyed table; a restart continues after the last
-stored batch.  A batch never recomputes communities from scratch:
-
-1. its new memberships are the (repository, user) pairs first seen in it;
-2. each touched repository gets an anchor, the smallest of its earlier and
-   new members, and every new member (and the earlier anchor) links to it;
-3. link endpoints are replaced by their current community label, giving a
-   small graph over labels; its components say which communities merge (the
-   smaller label wins);
-4. labels are rewritten through that mapping, and new vertices join.
-
-Step 3 is usually tiny, so when its size is checked to be under a bound it
-is solved on the Spark driver with union-find; above the bound it runs as the
-distributed component operator.
-"""
+State, stored after every batch:
+
+* labels ``(vertex_id, component_id)`` of all users with a collaborator;
+* one anchor per repository, its first pusher, and since when: everyone who
+  pushed there is in the anchor's community, so no other member has to be
+  remembered;
+* the last archive hour applied.
+
+A run reads only rows of later archive hours.  Each new push links its user to
+the repository's anchor.  Link ends are replaced by their current labels, which
+gives a small graph over labels; its components say which communities merge, and
+the smaller label wins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from repograph.operators.components import connected_components
 from repograph.plans.jobs import event_date
@@ -29,146 +24,71 @@ from repograph.sources.archive import push_filter
 from repograph.sources.tables import KeyedTable
 
 LABELS = "vertex_id long, component_id long"
+ANCHORS = "repo string, anchor long, since timestamp"
+PROGRESS = "version long, last_hour timestamp"
 
-SMALL_MERGE = 200_000
-"""Largest number of label links merged on the Spark driver in one batch."""
-
-
-def _merge_locally(pairs: list[tuple[int, int]]) -> dict[int, int]:
-    parent: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        parent.setdefault(x, x)
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for a, b in pairs:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    return {x: find(x) for x in list(parent)}
-
-
-def _merge_small(spark: SparkSession, head: list, current: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch's links (checked to be few) on the Spark driver.
-
-    Only the labels of the link endpoints are fetched, by a broadcast join
-    with that bounded set.  Returns the label mapping ``(rep, root)``
-    (broadcast, same bound) and the new vertices with their labels."""
-    ends = sorted({r["a"] for r in head} | {r["b"] for r in head})
-    known: dict[int, int] = {}
-    if current is not None and ends:
-        wanted = F.broadcast(spark.createDataFrame([(v,) for v in ends], "vertex_id long"))
-        known = {r[0]: r[1] for r in current.join(wanted, "vertex_id").collect()}
-    roots = _merge_locally([(known.get(r["a"], r["a"]), known.get(r["b"], r["b"])) for r in head])
-    mapping = F.broadcast(
-        spark.createDataFrame([(k, v) for k, v in roots.items() if k != v], "rep long, root long")
-    )
-    fresh = spark.createDataFrame(
-        [(v, roots[v]) for v in ends if v not in known], "vertex_id long, component_id long"
-    )
-    return mapping, fresh
-
-
-def _merge_large(links: DataFrame, current: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Merge a large batch of links with the distributed component operator."""
-    if current is not None:
-        lab = current.select(F.col("vertex_id").alias("v"), F.col("component_id").alias("c"))
-        links = (
-            links.join(lab.withColumnRenamed("v", "a"), "a", "left")
-            .withColumn("ra", F.coalesce("c", "a"))
-            .drop("c")
-            .join(lab.withColumnRenamed("v", "b"), "b", "left")
-            .select("a", "b", "ra", F.coalesce("c", "b").alias("rb"))
-        )
-    else:
-        links = links.select("a", "b", F.col("a").alias("ra"), F.col("b").alias("rb"))
-    links = links.persist()
-    mapping = connected_components(links, "ra", "rb").select(
-        F.col("vertex_id").alias("rep"), F.col("component_id").alias("root")
-    )
-    ends = links.select(F.col("a").alias("vertex_id")).unionAll(links.select(F.col("b").alias("vertex_id"))).distinct()
-    if current is not None:
-        ends = ends.join(current.select("vertex_id"), "vertex_id", "left_anti")
-    fresh = ends.join(mapping, ends["vertex_id"] == mapping["rep"]).select(
-        "vertex_id", F.col("root").alias("component_id")
-    )
-    return mapping, fresh
 
-
-def daily_links(events: DataFrame, batch_time: str = "file_hour") -> DataFrame:
-    """The links each daily batch adds, for all batches in one pass:
-    ``(day, a, b)``, each new member (and the earlier anchor) linked to the
-    repository's anchor for that day.  Anchors are running minima over a
-    repository's days, a window over at most one row per repository-day."""
+def _first_pushes(events: DataFrame) -> DataFrame:
+    """When each user first pushed to each repository: ``(repo, user_id, hour)``."""
     flat = events.select(
-        F.col("type"),
+        "type",
         F.col("actor.id").alias("user_id"),
         F.col("actor.login").alias("login"),
         F.col("repo.id").alias("repo_id"),
         F.col("repo.name").alias("repo_name"),
-        F.col(batch_time).alias("_t"),
-    )
-    pushes = flat.filter(push_filter(flat)).select(
-        F.col("repo_name").alias("repo"), "user_id", event_date("_t").alias("day")
-    )
-    arrivals = pushes.groupBy("repo", "user_id").agg(F.min("day").alias("day"))
-    daily_min = arrivals.groupBy("repo", "day").agg(F.min("user_id").alias("low"))
-    before = Window.partitionBy("repo").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    anchors = daily_min.withColumn("old", F.min("low").over(before)).withColumn(
-        "anchor", F.least("low", F.coalesce("old", "low"))
-    )
-    members = arrivals.join(anchors.select("repo", "day", "anchor"), ["repo", "day"]).select(
-        "day", F.col("user_id").alias("a"), F.col("anchor").alias("b")
-    )
-    earlier = anchors.filter(F.col("old").isNotNull()).select(
-        "day", F.col("old").alias("a"), F.col("anchor").alias("b")
+        "file_hour",
     )
-    return members.unionAll(earlier).filter(F.col("a") != F.col("b")).distinct()
-
-
-def incremental_components(
-    spark: SparkSession,
-    events: DataFrame,
-    out: str,
-    batch_time: str = "file_hour",
-    small_merge: int = SMALL_MERGE,
-    log_every: int = 7,
-) -> DataFrame:
-    """Apply archive events in daily batches of ``batch_time`` and return
-    the labels after the last batch (equal to a from-scratch computation).
-    Labels are written after every batch that changes them; every
-    ``log_every`` batches (and the last) the written version is recorded as
-    the restart point."""
-    links_all = daily_links(events, batch_time).persist()
-    sizes = {r["day"]: r["n"] for r in links_all.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    days = sorted(sizes)
-    labels = KeyedTable(spark, f"{out}/labels", ["vertex_id"])
-    done = labels.version()
-    current = spark.read.schema(LABELS).parquet(labels.folder(done)) if done is not None else None
-    for i, day in enumerate(days):
-        if done is not None and i <= done:
-            continue
-        links = links_all.filter(F.col("day") == F.lit(day)).select("a", "b")
-        if sizes[day] <= small_merge:
-            mapping, fresh = _merge_small(spark, links.collect(), current)
-        else:
-            mapping, fresh = _merge_large(links, current)
-        if current is None:
-            nxt = fresh
-        else:
-            relabeled = current.join(mapping, current["component_id"] == mapping["rep"], "left").select(
-                "vertex_id", F.coalesce("root", "component_id").alias("component_id")
-            )
-            nxt = relabeled.unionByName(fresh)
-        last = i == len(days) - 1
-        labels.commit(nxt, version=i, log=(i % log_every == 0) or last)
-        current = spark.read.schema(LABELS).parquet(labels.folder(i))
-    links_all.unpersist()
-    if current is None:
-        return spark.createDataFrame([], "vertex_id long, component_id long")
-    return current
+    return flat.filter(push_filter(flat)).groupBy(F.col("repo_name").alias("repo"), "user_id").agg(F.min("file_hour").alias("hour"))
+
+
+def _with_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links with the current label of each end; a new user is its own."""
+    own = lambda side: labels.select(F.col("vertex_id").alias(side), F.col("component_id").alias(f"{side}_label"))
+    ends = links.join(own("a"), "a", "left").join(own("b"), "b", "left")
+    return ends.select("a", "b", F.coalesce("a_label", "a").alias("from"), F.coalesce("b_label", "b").alias("to"))
+
+
+def _merged(labels: DataFrame, ends: DataFrame) -> DataFrame:
+    """Labels after joining the communities of both ends of each link."""
+    roots = connected_components(ends, "from", "to").select(F.col("vertex_id").alias("label"), F.col("component_id").alias("root"))
+    new = ends.select(F.col("a").alias("vertex_id"), F.col("from").alias("label")).unionAll(ends.select("b", "to"))
+    every = labels.select("vertex_id", F.col("component_id").alias("label")).unionAll(new).distinct()
+    return every.join(roots, "label", "left").select("vertex_id", F.coalesce("root", "label").alias("component_id"))
+
+
+def incremental_components(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
+    """Apply the events of archive hours later than the last one applied, in daily
+    batches, and return the labels, equal to a computation from scratch.
+
+    ``out`` holds the state; a stopped run continues after its last stored batch."""
+    table, anchors, progress = KeyedTable(spark, f"{out}/labels", ["vertex_id"]), f"{out}/anchors", f"{out}/progress"
+    for path, schema in ((anchors, ANCHORS), (progress, PROGRESS)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    last = spark.read.schema(PROGRESS).parquet(progress).orderBy(F.desc("version")).first()
+    version, hour = last or (-1, None)
+    labels = spark.createDataFrame([], LABELS)
+    if last:
+        labels = spark.read.schema(LABELS).parquet(table.folder(version))
+        events = events.filter(F.col("file_hour") > F.lit(hour))
+    # Anchors of later hours are left from a run that stopped before it applied them.
+    known = spark.read.schema(ANCHORS).parquet(anchors).filter(F.col("since") <= F.lit(hour))
+    known = known.groupBy("repo").agg(F.min("anchor").alias("known"))
+
+    pushes = _first_pushes(events).persist()
+    first = pushes.groupBy("repo").agg(F.min(F.struct("hour", "user_id")).alias("first"))
+    chosen = first.join(known, "repo", "left").withColumn("anchor", F.coalesce("known", "first.user_id")).persist()
+    links = pushes.join(chosen.select("repo", "anchor"), "repo").filter(F.col("user_id") != F.col("anchor"))
+    links = links.select(event_date("hour").alias("day"), F.col("user_id").alias("a"), F.col("anchor").alias("b")).persist()
+    linked = {r["day"] for r in links.select("day").distinct().collect()}
+    batches = events.groupBy(event_date("file_hour").alias("day")).agg(F.max("file_hour").alias("hour")).orderBy("day").collect()
+    chosen.filter("known is null").select("repo", "anchor", F.col("first.hour").alias("since")).write.mode("append").parquet(anchors)
+    for day, hour in batches:
+        version += 1
+        today = _with_labels(links.filter(F.col("day") == F.lit(day)), labels).persist()
+        table.commit(_merged(labels, today) if day in linked else labels, version, log=False)
+        today.unpersist()
+        spark.createDataFrame([(version, hour)], PROGRESS).coalesce(1).write.mode("append").parquet(progress)
+        labels = spark.read.schema(LABELS).parquet(table.folder(version))
+    for frame in (pushes, chosen, links):
+        frame.unpersist()
+    return labels

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from repograph.operators import collaboration as collab
+from repograph.operators.components import connected_components
 from repograph.operators.iteration import RoundLimitExceeded
 from repograph.operators.pagerank import collaboration_pagerank
 from repograph.operators.recommendations import learned_repo_recommendations
 from repograph.plans import jobs
 from repograph.sources.archive import contributions
 from repograph.sources.tables import KeyedTable
+from repograph.streaming.archive import new_pairs
 from repograph.streaming.components import incremental_components
 from tests.helpers import archive, golden_pushes, rows_of
 
@@ -47,27 +49,47 @@ def test_keyed_table_replay_is_idempotent(spark, tmp_path):
     assert rows_of(table.read(), "k", "v") == [(1, "a"), (2, "c"), (3, "d")]
 
 
-def test_incremental_components_restart(spark, tmp_path):
-    # Pushes spread over three days: two communities merge on the last day.
+def scratch_labels(events):
+    shared = collab.shared_memberships(contributions(events))
+    return rows_of(connected_components(collab.star_edges(shared), "hi", "lo"), "vertex_id", "component_id")
+
+
+def test_incremental_components_continue_from_any_batch(spark, tmp_path):
+    # (minutes, user, repository): later hours of an applied day add a user, and
+    # two communities merge on the last day.
     day = 24 * 60
-    events = archive(
-        spark,
-        [
-            (1, "PushEvent", 5, "u5", 1, "r1", 0),
-            (2, "PushEvent", 6, "u6", 1, "r1", 0),
-            (3, "PushEvent", 2, "u2", 2, "r2", 0),
-            (4, "PushEvent", 9, "u9", 3, "r3", day),
-            (5, "PushEvent", 3, "u3", 2, "r2", day),
-            (6, "PushEvent", 9, "u9", 1, "r1", 2 * day),
-            (7, "PushEvent", 3, "u3", 3, "r3", 2 * day),
-        ],
-    )
-    events = events.withColumn("file_hour", F.col("created_at"))
+    pushes = [(0, 5, 1), (0, 6, 1), (0, 2, 2), (180, 8, 1), (day, 9, 3), (day, 3, 2), (day + 300, 7, 4)]
+    pushes += [(2 * day, 9, 1), (2 * day, 3, 3), (2 * day + 60, 1, 4), (2 * day + 60, 6, 1)]
+    rows = [(i, "PushEvent", user, f"u{user}", repo, f"r{repo}", at) for i, (at, user, repo) in enumerate(pushes)]
     out = str(tmp_path / "inc")
-    labels = rows_of(incremental_components(spark, events, out), "vertex_id", "component_id")
-    assert labels == [(2, 2), (3, 2), (5, 2), (6, 2), (9, 2)]
-    again = rows_of(incremental_components(spark, events, out), "vertex_id", "component_id")
-    assert again == labels
+    for until in (1, 181, day + 1, 2 * day + 1, 3 * day, 3 * day):
+        there = archive(spark, [r for r in rows if r[-1] < until]).withColumn("file_hour", F.col("created_at"))
+        labels = rows_of(incremental_components(spark, there, out), "vertex_id", "component_id")
+        assert labels == scratch_labels(there)
+    assert labels == [(1, 1), (2, 2), (3, 2), (5, 2), (6, 2), (7, 1), (8, 2), (9, 2)]
+
+
+def test_changed_input_starts_afresh(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for n, (lines, expected) in enumerate(
+        [
+            (["1 2", "3 4"], [(1, 1), (2, 1), (3, 3), (4, 3)]),
+            (["1 2", "3 4", "2 3", "5 6"], [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 5)]),
+        ]
+    ):
+        edges = str(tmp_path / f"edges{n}")
+        spark.createDataFrame([(x,) for x in lines], "value string").write.text(edges)
+        assert rows_of(jobs.collaboration_graph_job(spark, edges, out), "vertex_id", "component_id") == expected
+
+
+def test_hot_repository_is_dealt_into_blocks(spark):
+    shared = collab.shared_memberships(contributions(golden_pushes(spark)))
+    whole = {r[0]: r[1] for r in collaboration_pagerank(shared).collect()}
+    assert {r[0]: r[1] for r in collaboration_pagerank(shared, block_size=1).collect()} == pytest.approx(whole, abs=1e-9)
+    new = spark.createDataFrame([("r", i) for i in range(5)] + [("s", 1)], "repo string, user_id long")
+    old = spark.createDataFrame([("r", i) for i in range(5, 12)] + [("t", 1)], "repo string, user_id long")
+    expected = sorted((a, b) for a in range(5) for b in range(a + 1, 12))
+    assert rows_of(new_pairs(new, old, block_size=2), "src", "dst") == expected
 
 
 def test_learned_recommendations_recover_held_out_repos(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repograph.sources.edge_list import read_edge_list, write_edge_list
 from repograph.sources.follow_csv import follow_pairs, following_lists, read_follow_csv, write_follow_csv
-from repograph.sources.raw_lines import sanitize_events
+from repograph.sources.raw_lines import sanitize_events, validate_lines
 from repograph.sources.user_dump import parse_user_lines
 from repograph.sources.vertex_file import read_vertex_file, write_vertex_file
 from tests.helpers import rows_of
@@ -114,3 +114,29 @@ def test_json_archive_reader_and_filters(spark, tmp_path):
     events = read_archive_json(spark, str(path))
     pushes = push_events(events).select("event_id", F.col("actor.id").alias("user_id"), F.col("actor.login").alias("login"))
     assert rows_of(drop_missing_keys(pushes, ["user_id", "login"]), "event_id", "user_id") == [(1, 0)]
+
+
+def test_only_one_whole_object_is_clean(spark):
+    # Archive lines made up for the test.
+    good = '{"id":"1","type":"PushEvent","actor":{"id":2,"login":"a"},"repo":{"id":3,"name":"o/r"},"created_at":"2025-07-01T00:00:00Z"'
+    lines = [
+        (good + "}", None),
+        (" " + good + "}\r", None),
+        (good + ',"x":{"k":1,"k":2}}', None),
+        (good + "} xyz", "malformed"),
+        (good + "}" + good + "}", "malformed"),
+        (good + "}," + good + "}", "malformed"),
+        (good + "},0", "malformed"),
+        ("[" + good + "}]", "malformed"),
+        (good, "malformed"),
+        ("", "malformed"),
+        (good.replace('"id":2', '"id":"2"') + "}", "bad_actor"),
+        (good.replace('"id":"1"', '"id":1') + "}", None),
+        (good.replace('"PushEvent"', "null") + "}", "bad_type"),
+        (good.replace("T00:00:00Z", " 00:00:00") + "}", "bad_time"),
+    ]
+    table = spark.createDataFrame([("f", i, text) for i, (text, _) in enumerate(lines)], "file_name string, line_no long, line string")
+    checked = validate_lines(table)
+    assert [r.reason for r in checked.orderBy("line_no").collect()] == [reason for _, reason in lines]
+    plan = checked.filter("reason = 'malformed'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1
