@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repograph.llm.tables import broadcast_if_small, stored
+from repograph.llm.tables import stored
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
@@ -134,8 +134,7 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, threshold: float = DISCLO
         return pairs.select("entity", "term")
     entities = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{N}]{2,}+"), F.lit(0)))
-    terms = docs.select(F.explode(words).alias("term")).join(broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi")
-    spread = terms.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     p_entity = F.col("with_entity") / F.greatest(F.lit(docs.count()), F.col("with_entity") + 1)
     share = F.col("together") / F.greatest("with_term", "together")
     disclosed = (F.log(share) - F.log(p_entity)) / -F.log(p_entity)
