@@ -19,8 +19,8 @@ from repograph.llm.tables import crc32_of
 
 SAMPLE_ROWS = 8_000
 """Labelled documents that the model is fitted on, at most."""
-SAMPLE_BYTES = 20_000
-"""Bytes of each sampled text used for fitting; scoring always reads whole texts."""
+THRESHOLD = 0.3
+"""Score from which a text counts as toxic."""
 LENGTHS = (4, 5, 6)
 BUCKETS = 1 << 20
 WIDTH = 4
@@ -70,8 +70,14 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids, shares, sizes = [], [], []
     for text in texts:
         data, _ = _joined(pa.array([text]))
-        found = [b for _, b in _ngrams(data[:SAMPLE_BYTES], 0, min(len(data), SAMPLE_BYTES))]
-        bucket, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint32), return_counts=True)
+        buckets, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for lo in range(0, len(data), _WINDOW):
+            for _, found in _ngrams(data, lo, min(lo + _WINDOW, len(data))):
+                distinct, times = np.unique(found, return_counts=True)
+                buckets.append(distinct)
+                counts.append(times)
+        bucket, where = np.unique(np.concatenate(buckets), return_inverse=True)
+        n = np.bincount(where, np.concatenate(counts), len(bucket))
         ids.append(bucket)
         shares.append((n / max(1, n.sum())).astype(np.float32))
         sizes.append(len(bucket))
@@ -90,7 +96,7 @@ def fit(texts: list[str], toxic: np.ndarray, passes: int = PASSES, seed: int = 7
         return {"weights": np.zeros(BUCKETS, dtype=np.float32), "bias": bias}
     ids, shares, starts = _bags(texts)
     common = np.bincount(ids, minlength=BUCKETS) > 1
-    column = np.cumsum(common) - 1
+    column = (np.cumsum(common) - 1).astype(np.int32)
     keep = common[ids]
     starts = np.concatenate([[0], np.cumsum(keep)])[starts]
     ids, shares = column[ids[keep]], shares[keep]
@@ -173,7 +179,7 @@ def _held_out(rest: int) -> Column:
 
 
 def toxicity_scores(
-    documents: DataFrame, labels: DataFrame, held_out_rest: int = 2, threshold: float = 0.3, sample_rows: int = SAMPLE_ROWS
+    documents: DataFrame, labels: DataFrame, held_out_rest: int = 2, threshold: float = THRESHOLD, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """Score every whole text of ``documents`` (``doc_id``, ``text``) for toxicity.
 
@@ -199,7 +205,7 @@ def toxicity_scores(
     )
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows of ``documents`` that score below ``threshold``, all columns as they
     are.  Rows are filtered where they are read, without a shuffle."""
     model = _trained(documents, labels, 2, sample_rows)
