@@ -82,7 +82,12 @@ def collaboration_edges(
     so each unordered pair meets in exactly one cell of bounded size.  Small
     repositories have one block and are not replicated at all.
     """
-    shared = shared_memberships(contribs, repo_key).withColumn(
+    return edges_of_memberships(shared_memberships(contribs, repo_key), block_size)
+
+
+def edges_of_memberships(shared: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``collaboration_edges`` from memberships that are already at hand."""
+    shared = shared.withColumn(
         "blocks", F.ceil(F.col("n") / F.lit(block_size)).cast("int")
     )
     shared = shared.withColumn(

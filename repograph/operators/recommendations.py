@@ -49,6 +49,24 @@ def repo_recommendations(members: DataFrame, components: DataFrame, k: int = 5)
     )
 
 
+def _scored_candidates(users: DataFrame, items: DataFrame, depth: int, strongest: int) -> DataFrame:
+    """``(u, i, score)`` of each user with the ``depth`` strongest items of each of
+    their ``strongest`` factors.  The item lists hold at most ``depth`` rows a
+    factor, so they are broadcast."""
+    best = Window.partitionBy("factor").orderBy(F.desc("strength"), "i")
+    lists = (
+        items.select(F.col("id").alias("i"), F.col("features").alias("y"), F.posexplode("features").alias("factor", "strength"))
+        .withColumn("place", F.row_number().over(best))
+        .filter(F.col("place") <= depth)
+        .select("factor", "i", "y")
+    )
+    by_strength = F.sort_array(F.transform("features", lambda x, n: F.struct(x.alias("x"), n.alias("factor"))), asc=False)
+    own = F.transform(F.slice(by_strength, 1, strongest), lambda s: s["factor"])
+    wanted = users.select(F.col("id").alias("u"), F.col("features").alias("x"), F.explode(own).alias("factor"))
+    score = F.aggregate(F.zip_with("x", "y", lambda a, b: (a * b).cast("double")), F.lit(0.0), lambda total, part: total + part)
+    return wanted.join(F.broadcast(lists), "factor").select("u", "i", score.alias("score")).dropDuplicates(["u", "i"])
+
+
 def learned_repo_recommendations(
     contribs: DataFrame,
     k: int = 5,
@@ -57,6 +75,8 @@ def learned_repo_recommendations(
     reg_param: float = 0.1,
     alpha: float = 1.0,
     seed: int = 7,
+    depth: int = 100,
+    strongest: int = 3,
 ) -> DataFrame:
     """Repositories recommended by a collaborative-filtering model fitted on
     implicit push feedback: ``(user_id, position, repo_id, score)``.
@@ -64,10 +84,12 @@ def learned_repo_recommendations(
     Push counts per (user, repository id) are the implicit ratings of an
     alternating-least-squares model (Spark ML, blocked factor updates).
     Account and repository ids are 64-bit, so they are renumbered densely
-    (by a distributed sort, not a driver-side index).  Each user's list skips
-    the repositories they already push to: the model's top ``k + m`` items,
-    with m the largest number of repositories any user pushes to, always
-    hold k such candidates when that many exist.
+    (by a distributed sort, not a driver-side index).  Users are not scored
+    against every repository: factors are non-negative, so a repository with a
+    high score is strong in a factor that is strong in the user.  Candidates are
+    the ``depth`` strongest repositories of the user's ``strongest`` factors,
+    without those the user already pushes to.  An account that pushes to nearly
+    all of its candidates can get fewer than k.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -82,7 +104,6 @@ def learned_repo_recommendations(
         .select((F.col("u") - 1).cast("int").alias("u"), (F.col("i") - 1).cast("int").alias("i"), "pushes")
         .persist()
     )
-    most_owned = ratings.groupBy("u").count().agg(F.max("count")).first()[0] or 0
     model = ALS(
         userCol="u",
         itemCol="i",
@@ -96,12 +117,8 @@ def learned_repo_recommendations(
         coldStartStrategy="drop",
         seed=seed,
     ).fit(ratings)
-    top = model.recommendForAllUsers(k + int(most_owned)).select(
-        "u", F.explode("recommendations").alias("rec")
-    )
-    candidates = top.select("u", F.col("rec.i").alias("i"), F.col("rec.rating").alias("score")).join(
-        ratings.select("u", "i"), ["u", "i"], "left_anti"
-    )
+    scored = _scored_candidates(model.userFactors, model.itemFactors, depth, strongest)
+    candidates = scored.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i").asc())
     picked = candidates.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
     user_ids = users.select((F.col("u") - 1).cast("int").alias("u"), "user_id")

@@ -25,6 +25,7 @@ from repograph.sources.archive import (
     contributions,
     flatten_events,
     push_contributions,
+    read_archive_json,
 )
 from repograph.sources.edge_list import edges_from_lines, read_edge_list, write_edge_list
 from repograph.sources.follow_csv import follow_pairs, following_lists, read_follow_csv
@@ -34,8 +35,11 @@ from repograph.sources.user_dump import parse_user_lines
 from repograph.sources.vertex_file import read_vertex_file, write_vertex_file
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Archive events read with the declared event schema."""
+def read_events(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Archive events read with the declared event schema, from Parquet tables or
+    from the archive's hourly files (``json``)."""
+    if file_format == "json":
+        return read_archive_json(spark, path)
     return spark.read.schema(ARCHIVE_EVENT_SCHEMA).parquet(path)
 
 
@@ -45,25 +49,27 @@ def event_date(ts: str = "created_at"):
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
-def edge_file_job(spark: SparkSession, events_path: str, out: str, repo_key: str = "repo_name") -> DataFrame:
+def edge_file_job(
+    spark: SparkSession, events_path: str, out: str, repo_key: str = "repo_name", file_format: str = "parquet"
+) -> DataFrame:
     """Write the collaboration edge file (one ``src dst`` line per shared
     repository) and return it read back by the edge-list rules."""
-    edges = collab.collaboration_edges(contributions(read_events(spark, events_path)), repo_key)
+    edges = collab.collaboration_edges(contributions(read_events(spark, events_path, file_format)), repo_key)
     write_edge_list(edges, out)
     return read_edge_list(spark, out)
 
 
-def vertex_file_job(spark: SparkSession, events_path: str, out: str) -> DataFrame:
+def vertex_file_job(spark: SparkSession, events_path: str, out: str, file_format: str = "parquet") -> DataFrame:
     """Write the vertex file (user, tab, sorted repository ids) and return
     it read back."""
-    write_vertex_file(agg.user_repos(contributions(read_events(spark, events_path))), out)
+    write_vertex_file(agg.user_repos(contributions(read_events(spark, events_path, file_format))), out)
     return read_vertex_file(spark, out)
 
 
-def repo_push_map_job(spark: SparkSession, events_path: str, out: str) -> DataFrame:
+def repo_push_map_job(spark: SparkSession, events_path: str, out: str, file_format: str = "parquet") -> DataFrame:
     """Publish, per repository name, the login-to-push-count map, upserted
     by ``repo_name``."""
-    counts = agg.push_counts(contributions(read_events(spark, events_path)))
+    counts = agg.push_counts(contributions(read_events(spark, events_path, file_format)))
     table = KeyedTable(spark, out, ["repo_name"])
     table.upsert(agg.repo_contributor_map(counts))
     return table.read()
@@ -78,10 +84,13 @@ def following_lists_job(spark: SparkSession, csv_path: str, out: str) -> DataFra
     return table.read()
 
 
-def collaboration_graph_job(spark: SparkSession, edge_file: str, out: str) -> DataFrame:
+def collaboration_graph_job(
+    spark: SparkSession, edge_file: str, out: str, directory: DataFrame | None = None
+) -> DataFrame:
     """From the collaboration edge file: communities, contributor ranks and
     degree statistics.  Publishes ``components``, ``component_members``,
-    ``contributor_ranks`` and ``degree_stats``; returns ``components``."""
+    ``contributor_ranks`` and ``degree_stats``, and ``directory`` (user_id, login)
+    as ``user_directory`` if given; returns ``components``."""
     edges = read_edge_list(spark, edge_file).persist()
     comps = connected_components(edges, state_folder=f"{out}/_state/components")
     publish_table(comps, f"{out}/components", ["vertex_id", "component_id"])
@@ -91,6 +100,8 @@ def collaboration_graph_job(spark: SparkSession, edge_file: str, out: str) -> Da
     ranks = pagerank(both, state_folder=f"{out}/_state/contributor_ranks")
     publish_table(ranks.select(F.col("vertex_id").alias("user_id"), "rank"), f"{out}/contributor_ranks")
     publish_table(comm.degree_stats(collab.edge_degrees(edges)), f"{out}/degree_stats")
+    if directory is not None:
+        publish_table(directory, f"{out}/user_directory", ["user_id", "login"])
     edges.unpersist()
     return comps
 

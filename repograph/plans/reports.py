@@ -32,7 +32,7 @@ from repograph.operators.rankings import (
 from repograph.operators.recommendations import learned_repo_recommendations as learned
 from repograph.operators.recommendations import repo_recommendations as recommend
 from repograph.plans import jobs
-from repograph.session import scratch_path, state_path
+from repograph.session import checkpoint_dir, scratch_path, state_path
 from repograph.sources.archive import contributions as flatten_pushes
 from repograph.sources.archive import events_between, flatten_events
 from repograph.sources.edge_list import edges_from_lines
@@ -61,6 +61,12 @@ def _shared(spark: SparkSession, folder: str, repo_key: str = "repo_name") -> Da
     return collab.shared_memberships(_pushes(spark, folder), repo_key)
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Compute a table that several steps use once, in the checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _components(spark: SparkSession, folder: str, repo_key: str = "repo_name") -> DataFrame:
     return connected_components(collab.star_edges(_shared(spark, folder, repo_key)), "hi", "lo")
 
@@ -172,10 +178,8 @@ def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_collaborator_counts(spark: SparkSession, folder: str) -> DataFrame:
-    pushes = _pushes(spark, folder)
-    return collab.distinct_collaborator_counts(
-        collab.collaboration_edges(pushes), collab.shared_memberships(pushes)
-    )
+    shared = _kept(_shared(spark, folder))
+    return collab.distinct_collaborator_counts(collab.edges_of_memberships(shared), shared)
 
 
 def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,9 +375,8 @@ def top_followed_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 def graph_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Vertices, edges (with parallels), distinct pairs, components and the
     largest component of the collaboration and follower graphs."""
-    pushes = _pushes(spark, folder)
-    shared = collab.shared_memberships(pushes)
-    collab_edges = collab.collaboration_edges(pushes)
+    shared = _kept(_shared(spark, folder))
+    collab_edges = collab.edges_of_memberships(shared)
     collab_comps = connected_components(collab.star_edges(shared), "hi", "lo")
     follow = _follower_edges(spark, folder)
     follow_comps = connected_components(follow)
@@ -426,7 +429,12 @@ def request_cluster_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def community_roster_job(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.community_roster(request_cluster_members(spark, folder))
+    directory = _kept(_directory(spark, folder))
+    comps = _components(spark, folder)
+    found = lookups.request_components(
+        lookups.request_user_ids(_table(spark, folder, "roster_requests"), directory), comps
+    )
+    return lookups.community_roster(found, comps, directory)
 
 
 def request_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -493,7 +501,7 @@ def repo_push_map_job(spark: SparkSession, folder: str) -> DataFrame:
 def collaboration_graph_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "collaboration_graph_job")
     jobs.edge_file_job(spark, f"{folder}/archive_events.parquet", f"{out}/edge_file")
-    return jobs.collaboration_graph_job(spark, f"{out}/edge_file", out)
+    return jobs.collaboration_graph_job(spark, f"{out}/edge_file", out, _directory(spark, folder))
 
 
 def events_to_communities_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_roster(spark, pushes):
     comps = connected_components(collab.star_edges(collab.shared_memberships(pushes)), "hi", "lo")
     requests = spark.createDataFrame([("u4",), ("u7",), ("nobody",), (None,), ("",)], "login string")
     found = lookups.request_components(lookups.request_user_ids(requests, directory), comps)
-    roster = lookups.community_roster(lookups.cluster_members(found, comps, directory))
+    roster = lookups.community_roster(found, comps, directory)
     assert rows_of(roster, "login", "members") == [("u4", "u1, u2, u3, u4")]
 
 

@@ -104,6 +104,8 @@ def test_learned_recommendations_recover_held_out_repos(spark):
                     for _ in range(3):
                         rows.append((eid, "PushEvent", user, f"u{user}", base + r, f"g{group}/r{r}", eid))
                         eid += 1
+    # A busy account with sixty repositories of its own must not change the others' lists.
+    rows += [(eid + r, "PushEvent", 999, "busy", 900 + r, f"busy/r{r}", eid + r) for r in range(60)]
     recs = learned_repo_recommendations(contributions(archive(spark, rows)), k=1, max_iter=15)
     top = {r["user_id"]: r["repo_id"] for r in recs.collect()}
     hits = sum(1 for user, repo in top.items() if repo == (user // 100) * 100 + (user % 100) % 5)
