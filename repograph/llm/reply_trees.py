@@ -67,13 +67,17 @@ def _branches(nodes: DataFrame, pointers: list[DataFrame]) -> DataFrame:
 
 
 def _messages_of(branches: DataFrame, pointers: list[DataFrame]) -> DataFrame:
-    """Every message of each branch with its place from the root."""
-    at = branches.withColumn("above", F.explode(F.sequence(F.lit(0).cast("long"), "depth"))).withColumn("id", F.col("leaf"))
-    for k, table in enumerate(pointers):
-        wanted = F.when(F.col("above").bitwiseAND(1 << k) > 0, F.col("id")).alias("from")
-        at = at.select("*", wanted).join(table.select("tree_id", F.col("id").alias("from"), "up"), ["tree_id", "from"], "left")
-        at = at.withColumn("id", F.coalesce("up", "id")).drop("from", "up")
-    return at.select("tree_id", "leaf", "branch_score", (F.col("depth") - F.col("above")).alias("place"), F.col("id").alias("message_id"))
+    """Every message of each branch with its place from the root.
+
+    From the longest pointers to the shortest, each message found so far leads to
+    one more above it, so that each is reached once, by one join."""
+    columns = ["tree_id", "leaf", "branch_score", "place"]
+    found = branches.select("tree_id", "leaf", "branch_score", F.col("depth").alias("place"), F.col("leaf").alias("id"))
+    for k in reversed(range(len(pointers))):
+        above = found.join(pointers[k].select("tree_id", "id", "up"), ["tree_id", "id"])
+        above = above.select("tree_id", "leaf", "branch_score", (F.col("place") - (1 << k)).alias("place"), F.col("up").alias("id"))
+        found = found.unionAll(stored(above, "branch-messages"))
+    return found.select(*columns, F.col("id").alias("message_id"))
 
 
 def _escaped(text: Column, signs: str) -> Column:
