@@ -63,9 +63,12 @@ def _slots(templates: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _changed_at_random(hits: DataFrame, documents: DataFrame, questions: DataFrame) -> DataFrame:
-    """(doc_id, item_id) where values are not replaced one for one."""
+    """(doc_id, item_id) where values are not replaced one for one.  Only values
+    inside matched windows count: beyond them the document may go on otherwise."""
     asked = _slots(questions, "item_id", "asked").withColumnRenamed("at", "item_at")
-    runs = hits.select("doc_id", "item_id", "shift").distinct().join(asked, "item_id")
+    first = F.col("at") - F.col("shift")
+    matched = hits.select("doc_id", "item_id", "shift", F.explode(F.sequence(first, first + WINDOW - 1)).alias("item_at"))
+    runs = matched.distinct().join(asked, ["item_id", "item_at"])
     given = _slots(documents, "doc_id", "given")
     pairs = runs.withColumn("at", F.col("item_at") + F.col("shift")).join(given, ["doc_id", "at"])
     pairs = pairs.select("doc_id", "item_id", "shift", "asked", "given").distinct()

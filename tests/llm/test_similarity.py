@@ -78,11 +78,19 @@ def test_questions_are_found_with_other_values(spark):
     changed = "Well. A train leaves with 75 km left and Carla pays 9 dollars to Dora, so how much does Carla keep? Yes."
     benchmark = spark.createDataFrame([(1, question), (2, None), (3, "too short")], "item_id int, text string")
     docs = spark.createDataFrame(
-        [(1, question), (2, changed), (3, changed.replace("Carla keep", "Emil keep")), (4, "too short"), (5, None), (6, "")],
+        [
+            (1, question),
+            (2, changed),
+            (3, changed.replace("Carla keep", "Emil keep")),
+            (4, "too short"),
+            (5, None),
+            (6, ""),
+            (7, changed.replace("Carla keep", "7 boxes weigh")),
+        ],
         "doc_id int, text string",
     )
     found = contaminated_documents(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (7, 1)}
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
