@@ -5,7 +5,8 @@ from repograph.functions.columns import (
     latest_login_key,
     non_empty,
     rank_key,
+    utc_date,
     valid_push,
 )
 
-__all__ = ["PUSH_EVENT", "latest_login_key", "non_empty", "rank_key", "valid_push"]
+__all__ = ["PUSH_EVENT", "latest_login_key", "non_empty", "rank_key", "utc_date", "valid_push"]

@@ -59,6 +59,12 @@ def latest_login_key(created_at: Column, login: Column) -> Column:
     )
 
 
+def utc_date(instant: Column) -> Column:
+    """UTC calendar date of an instant, independent of the session zone."""
+    days = F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def rank_key(rank: Column) -> Column:
     """Rank rounded for leaderboard ordering (descending rank, then id)."""
     return F.round(rank, RANK_DECIMALS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from repograph.functions import PUSH_EVENT, latest_login_key, non_empty
+from repograph.functions import PUSH_EVENT, latest_login_key, non_empty, utc_date
 
 
 def push_counts(contribs: DataFrame) -> DataFrame:
@@ -134,3 +134,20 @@ def approx_distinct_actors_per_type(flat: DataFrame, rsd: float = 0.01) -> DataF
     return rows.groupBy("type").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("actors_estimate")
     )
+
+
+def contributor_retention(contribs: DataFrame, last_month: str) -> DataFrame:
+    """How many of each month's new pushers push again in the months that follow:
+    ``(cohort, months_later, users, active)``.
+
+    A user's cohort is the UTC month of their first push in ``contribs``;
+    ``last_month`` is the last month reported, as ``YYYY-MM-01``.  A user's months
+    are few, so one aggregation by user carries them all."""
+    month = F.trunc(utc_date(F.col("created_at")), "month")
+    users = contribs.filter("created_at is not null").groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    cohort = F.array_min("months")
+    every = F.sequence(cohort, F.lit(last_month).cast("date"), F.expr("interval 1 month"))
+    later = users.select(cohort.alias("cohort"), "months", F.posexplode(every).alias("months_later", "month"))
+    return later.groupBy("cohort", "months_later").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.array_contains("months", F.col("month"))).alias("active")
+    )

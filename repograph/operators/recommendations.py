@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from repograph.operators.rankings import position_within_group
+from repograph.operators.collaboration import collaboration_edges, repo_members
+from repograph.operators.rankings import position_within_group, top_k_per_group
 
 
 def repo_recommendations(members: DataFrame, components: DataFrame, k: int = 5) -> DataFrame:
@@ -128,3 +129,40 @@ def learned_repo_recommendations(
         .join(repo_ids, "i")
         .select("user_id", F.col("position").cast("int"), "repo_id", F.col("score").cast("double"))
     )
+
+
+def follow_recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
+    """Whom to follow next: ``(user_id, position, candidate_id, score)``.
+
+    ``edges`` are distinct ``(src, dst)``, src follows dst.  Candidates are the
+    accounts followed by those that a user follows, without the user and without
+    those followed already; the score counts the accounts that lead there."""
+    follows = edges.filter("src != dst").select("src", "dst")
+    onward = follows.select(F.col("src").alias("dst"), F.col("dst").alias("candidate_id"))
+    reached = follows.join(onward, "dst").filter("src != candidate_id")
+    scores = reached.groupBy(F.col("src").alias("user_id"), "candidate_id").agg(F.count(F.lit(1)).alias("score"))
+    known = follows.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"))
+    new = scores.join(known, ["user_id", "candidate_id"], "left_anti")
+    best = top_k_per_group(new, "user_id", k, [F.desc("score"), F.asc("candidate_id")])
+    return best.select("user_id", "position", "candidate_id", "score")
+
+
+def related_repositories(contribs: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` repositories whose pushers overlap most with each repository's own:
+    ``(repo_id, position, related_id, shared, similarity)``.
+
+    ``similarity`` is the share of common pushers among those of either.  Pairs come
+    from the same block-wise expansion as the collaboration graph, with users and
+    repositories in each other's place, so an account that pushes everywhere spreads
+    over many tasks."""
+    swapped = contribs.select(F.col("user_id").alias("repo_name"), F.col("repo_id").alias("user_id"))
+    members = repo_members(swapped)
+    pairs = collaboration_edges(swapped).withColumnRenamed("weight", "shared")
+    sizes = members.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    of = lambda side: sizes.select(F.col("id").alias(side), F.col("n").alias(f"{side}_n"))
+    either = F.col("src_n") + F.col("dst_n") - F.col("shared")
+    scored = pairs.join(of("src"), "src").join(of("dst"), "dst").withColumn("similarity", F.col("shared") / either)
+    ends = F.array(*[F.struct(F.col(a).alias("repo_id"), F.col(b).alias("related_id")) for a, b in (("src", "dst"), ("dst", "src"))])
+    both = scored.select(F.inline(ends), "shared", "similarity")
+    best = top_k_per_group(both, "repo_id", k, [F.desc("similarity"), F.desc("shared"), F.asc("related_id")])
+    return best.select("repo_id", "position", "related_id", "shared", "similarity")

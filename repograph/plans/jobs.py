@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repograph.functions import utc_date
 from repograph.operators import collaboration as collab
 from repograph.operators import communities as comm
 from repograph.operators import contributions as agg
@@ -44,9 +45,8 @@ def read_events(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
 
 def event_date(ts: str = "created_at"):
-    """UTC calendar date of an instant, independent of the session zone."""
-    days = F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int")
-    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+    """UTC calendar date of a time column."""
+    return utc_date(F.col(ts))
 
 
 def edge_file_job(

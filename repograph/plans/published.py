@@ -7,9 +7,12 @@ roster or a leaderboard costs joins with stored tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repograph.operators import lookups
+from repograph.operators.communities import component_sizes
 from repograph.operators.rankings import leaderboard_order, top_k
+from repograph.plans import jobs
 from repograph.sources.tables import read_result
 
 
@@ -25,3 +28,25 @@ def top_contributors(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
     head = top_k(read_result(spark, f"{out}/contributor_ranks"), k, leaderboard_order("rank", "user_id"))
     named = lookups.logins_for_ids(head, read_result(spark, f"{out}/user_directory"))
     return named.select("position", "user_id", "login", "rank")
+
+
+def answer_requests(spark: SparkSession, out: str, requests: DataFrame) -> DataFrame:
+    """What each visitor who typed a login learns: ``(request_id, login, user_id,
+    outcome, component_id, members)``.
+
+    ``outcome`` is ``community``, ``solo`` for a known account without collaborators,
+    or ``unknown``.  A login that several accounts have is answered for each; case
+    and spaces count."""
+    directory, components = read_result(spark, f"{out}/user_directory"), read_result(spark, f"{out}/components")
+    sizes = component_sizes(components).withColumnRenamed("size", "members")
+    placed = components.withColumnRenamed("vertex_id", "user_id")
+    outcome = F.when(F.col("component_id").isNotNull(), "community").when(F.col("user_id").isNotNull(), "solo").otherwise("unknown")
+    answers = requests.select("request_id", "login").join(directory, "login", "left").join(placed, "user_id", "left")
+    return answers.join(sizes, "component_id", "left").select(
+        "request_id", "login", "user_id", outcome.alias("outcome"), "component_id", "members"
+    )
+
+
+def top_followed(spark: SparkSession, out: str, k: int = 5) -> DataFrame:
+    """The k highest follower ranks that ``jobs.follower_rank_job`` published."""
+    return jobs.top_followed(read_result(spark, f"{out}/follower_ranks"), k)

@@ -16,6 +16,7 @@ from repograph.operators import collaboration as collab
 from repograph.operators import communities as comm
 from repograph.operators import contributions as agg
 from repograph.operators import lookups
+from repograph.operators.commits import commit_log as unpack_commits
 from repograph.operators.components import connected_components
 from repograph.operators.export import community_links as links_table
 from repograph.operators.export import community_nodes as nodes_table
@@ -29,10 +30,13 @@ from repograph.operators.rankings import (
     top_k_per_group,
     with_global_position,
 )
+from repograph.operators.recommendations import follow_recommendations as recommend_follows
 from repograph.operators.recommendations import learned_repo_recommendations as learned
+from repograph.operators.recommendations import related_repositories as related
 from repograph.operators.recommendations import repo_recommendations as recommend
-from repograph.plans import jobs
+from repograph.plans import jobs, merges, published
 from repograph.session import checkpoint_dir, scratch_path, state_path
+from repograph.sources.archive import FLAT_EVENT_COLUMNS
 from repograph.sources.archive import contributions as flatten_pushes
 from repograph.sources.archive import events_between, flatten_events
 from repograph.sources.edge_list import edges_from_lines
@@ -561,3 +565,52 @@ def repo_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("bus_factor"))
         .select("repo_id", "bus_factor", F.col("pushes").cast("bigint"), F.col("pushers").cast("bigint"))
     )
+
+
+# Histories, suggestions and merged sources ------------------------------------
+
+
+def contributor_retention(
+    spark: SparkSession, folder: str, start: str = "2025-07-01T00:00:00Z", end: str = "2026-01-01T00:00:00Z", last_month: str = "2025-12-01"
+) -> DataFrame:
+    """How many of each month's new contributors push again in later months."""
+    return agg.contributor_retention(events_between(_pushes(spark, folder), start, end), last_month)
+
+
+def commit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct commit per repository and the push that brought it first."""
+    return unpack_commits(_events(spark, folder))
+
+
+def follow_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five accounts for each user to follow next."""
+    return recommend_follows(_follower_edges(spark, folder))
+
+
+def related_repositories(spark: SparkSession, folder: str) -> DataFrame:
+    """For each repository the five with the most similar set of pushers."""
+    return related(_pushes(spark, folder))
+
+
+def archive_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One event table without repeats from the event archive and raw lines."""
+    events = merges.archive_merge_job(
+        spark, _events(spark, folder), _table(spark, folder, "archive_lines"), scratch_path(spark, "archive_merge_job")
+    )
+    return events.select("event_id", "type", "actor.*", "repo.*", "created_at", "source").toDF(*FLAT_EVENT_COLUMNS, "source")
+
+
+def follow_graph_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One follower graph from typed follow lists and the follower edge list."""
+    tables = [_table(spark, folder, t) for t in ("follow_csv", "follower_edges", "archive_events", "user_dump")]
+    return merges.follow_graph_merge_job(spark, *tables, scratch_path(spark, "follow_graph_merge_job"))
+
+
+def community_site_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all tables that a community site reads, then answer every request
+    from them."""
+    out = scratch_path(spark, "community_site_job")
+    jobs.edge_file_job(spark, f"{folder}/archive_events.parquet", f"{out}/edge_file")
+    jobs.collaboration_graph_job(spark, f"{out}/edge_file", out, _directory(spark, folder))
+    jobs.follower_rank_job(spark, _table(spark, folder, "follower_edges"), _table(spark, folder, "user_dump"), out)
+    return published.answer_requests(spark, out, _table(spark, folder, "roster_requests"))

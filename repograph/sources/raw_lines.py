@@ -42,6 +42,19 @@ _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 _TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
+def parse_closed(text: Column) -> Column:
+    """Parse a text as the first element of a list that a 0 closes: anything after
+    the first value then breaks the list or shows as another element."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def is_one_object(text: Column, doc: str = "_doc") -> Column:
+    """Whether a text without white space at its start, parsed by ``parse_closed``
+    into the column ``doc``, is one JSON object and nothing else."""
+    closed = F.expr(f"try_variant_get({doc}, '$[1]', 'string')") == "0"
+    return F.coalesce(text.startswith("{") & closed & F.expr(f"variant_get({doc}, '$[2]') IS NULL"), F.lit(False))
+
+
 def _get(path: str, type_name: str) -> Column:
     return F.expr(f"try_variant_get(_doc, '$[0].{path}', '{type_name}')")
 
@@ -65,21 +78,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     (null for a clean line).  Surrounding white space, including a carriage
     return, is ignored; JSON escapes are decoded.
 
-    A line is parsed as the first element of a list that a 0 closes: anything
-    after the object then breaks the list or shows as another element.  The
-    result is built by a generator, which keeps filters on it from being pushed
+    The result is built by a generator, which keeps filters on it from being pushed
     below and repeating the parse.  Lines that repeat a key in one object need
     ``spark.sql.variant.allowDuplicateKeys`` (see ``repograph.session``)."""
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    closed = F.concat(F.lit("["), text, F.lit(",0]"))
-    one_object = (
-        text.startswith("{")
-        & (F.expr("try_variant_get(_doc, '$[1]', 'string')") == "0")
-        & F.expr("variant_get(_doc, '$[2]') IS NULL")
-    )
-    parsed = lines.withColumn("_doc", F.try_parse_json(closed))
+    parsed = lines.withColumn("_doc", parse_closed(text))
     fields = {path: _field(path, kind) for checks in LINE_SCHEMA.values() for path, kind in checks.items()}
-    reason = F.when(~F.coalesce(one_object, F.lit(False)), "malformed")
+    reason = F.when(~is_one_object(text), "malformed")
     for name, checks in LINE_SCHEMA.items():
         missing = F.lit(False)
         for path in checks:
