@@ -521,6 +521,16 @@ def incremental_components(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, _events(spark, folder), scratch_path(spark, "incremental_components"))
 
 
+def component_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of communities and size of the largest after each day of the archive."""
+    from repograph.streaming.components import component_growth as growth
+    from repograph.streaming.components import incremental_components as run
+
+    out = scratch_path(spark, "component_growth")
+    run(spark, _events(spark, folder), out)
+    return growth(spark, out)
+
+
 def mutual_follows(spark: SparkSession, folder: str) -> DataFrame:
     """Per follower-graph account: distinct accounts it follows, distinct
     followers, and how many of those follow it back (self-loops excluded)."""

@@ -1,8 +1,8 @@
 """Collaboration communities updated batch by batch as pushes arrive.
 
-State, stored after every batch:
+State:
 
-* labels ``(vertex_id, component_id)`` of all users with a collaborator;
+* labels ``(vertex_id, component_id)`` of all users with a collaborator, after each day;
 * one anchor per repository, its first pusher, and since when: everyone who
   pushed there is in the anchor's community, so no other member has to be
   remembered;
@@ -11,21 +11,26 @@ State, stored after every batch:
 A run reads only rows of later archive hours.  Each new push links its user to
 the repository's anchor.  Link ends are replaced by their current labels, which
 gives a small graph over labels; its components say which communities merge, and
-the smaller label wins."""
+the smaller label wins.  When many days wait, up to ``DAYS_AT_ONCE`` of them share
+one search for components, which still gives the labels after each."""
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repograph.operators.components import connected_components
 from repograph.plans.jobs import event_date
 from repograph.sources.archive import push_filter
-from repograph.sources.tables import KeyedTable
 
-LABELS = "vertex_id long, component_id long"
+DAYS_AT_ONCE = 31
+"""Days whose labels are computed together."""
+LABELS = "vertex_id long, component_id long, day date"
 ANCHORS = "repo string, anchor long, since timestamp"
-PROGRESS = "version long, last_hour timestamp"
+PROGRESS = "part long, day date, last_hour timestamp"
 
 
 def _first_pushes(events: DataFrame) -> DataFrame:
@@ -45,30 +50,40 @@ def _with_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Links with the current label of each end; a new user is its own."""
     own = lambda side: labels.select(F.col("vertex_id").alias(side), F.col("component_id").alias(f"{side}_label"))
     ends = links.join(own("a"), "a", "left").join(own("b"), "b", "left")
-    return ends.select("a", "b", F.coalesce("a_label", "a").alias("from"), F.coalesce("b_label", "b").alias("to"))
-
-
-def _merged(labels: DataFrame, ends: DataFrame) -> DataFrame:
-    """Labels after joining the communities of both ends of each link."""
-    roots = connected_components(ends, "from", "to").select(F.col("vertex_id").alias("label"), F.col("component_id").alias("root"))
-    new = ends.select(F.col("a").alias("vertex_id"), F.col("from").alias("label")).unionAll(ends.select("b", "to"))
-    every = labels.select("vertex_id", F.col("component_id").alias("label")).unionAll(new).distinct()
-    return every.join(roots, "label", "left").select("vertex_id", F.coalesce("root", "label").alias("component_id"))
+    return ends.select("day", "a", "b", F.coalesce("a_label", "a").alias("from"), F.coalesce("b_label", "b").alias("to"))
+
+
+def _labels_by_day(labels: DataFrame, ends: DataFrame, days: list[date]) -> DataFrame:
+    """Labels after each of ``days``: the communities of both ends of every link up to
+    that day are joined.  Each day has its own copy of the links before it, so that
+    one search for components answers for all days."""
+    every_day = F.array(*[F.lit(day) for day in days])
+    from_then_on = F.explode(F.filter(every_day, lambda d: d >= F.col("since"))).alias("day")
+    known = ends.groupBy("from", "to").agg(F.min("day").alias("since")).select("from", "to", from_then_on)
+    node = lambda label: F.struct("day", F.col(label).alias("label")).alias(label)
+    roots = connected_components(known.select(node("from"), node("to")), "from", "to")
+    roots = roots.select("vertex_id.day", "vertex_id.label", F.col("component_id.label").alias("root"))
+    new = ends.select(F.col("a").alias("vertex_id"), F.col("from").alias("label"), "day").unionAll(ends.select("b", "to", "day"))
+    new = new.groupBy("vertex_id", "label").agg(F.min("day").alias("since"))
+    old = labels.select("vertex_id", F.col("component_id").alias("label"), F.lit(days[0]).alias("since"))
+    everyone = old.unionAll(new).groupBy("vertex_id", "label").agg(F.min("since").alias("since")).select("vertex_id", "label", from_then_on)
+    return everyone.join(roots, ["day", "label"], "left").select("vertex_id", F.coalesce("root", "label").alias("component_id"), "day")
 
 
 def incremental_components(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
     """Apply the events of archive hours later than the last one applied, in daily
     batches, and return the labels, equal to a computation from scratch.
 
-    ``out`` holds the state; a stopped run continues after its last stored batch."""
-    table, anchors, progress = KeyedTable(spark, f"{out}/labels", ["vertex_id"]), f"{out}/anchors", f"{out}/progress"
+    ``out`` holds the state, with the labels after every day; a stopped run continues
+    after the last one stored."""
+    anchors, progress = f"{out}/anchors", f"{out}/progress"
     for path, schema in ((anchors, ANCHORS), (progress, PROGRESS)):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    last = spark.read.schema(PROGRESS).parquet(progress).orderBy(F.desc("version")).first()
-    version, hour = last or (-1, None)
+    last = spark.read.schema(PROGRESS).parquet(progress).orderBy(F.desc("last_hour")).first()
+    part, day, hour = last or (-1, None, None)
     labels = spark.createDataFrame([], LABELS)
     if last:
-        labels = spark.read.schema(LABELS).parquet(table.folder(version))
+        labels = _stored_labels(spark, out, part).filter(F.col("day") == F.lit(day))
         events = events.filter(F.col("file_hour") > F.lit(hour))
     # Anchors of later hours are left from a run that stopped before it applied them.
     known = spark.read.schema(ANCHORS).parquet(anchors).filter(F.col("since") <= F.lit(hour))
@@ -79,16 +94,37 @@ def incremental_components(spark: SparkSession, events: DataFrame, out: str) ->
     chosen = first.join(known, "repo", "left").withColumn("anchor", F.coalesce("known", "first.user_id")).persist()
     links = pushes.join(chosen.select("repo", "anchor"), "repo").filter(F.col("user_id") != F.col("anchor"))
     links = links.select(event_date("hour").alias("day"), F.col("user_id").alias("a"), F.col("anchor").alias("b")).persist()
-    linked = {r["day"] for r in links.select("day").distinct().collect()}
     batches = events.groupBy(event_date("file_hour").alias("day")).agg(F.max("file_hour").alias("hour")).orderBy("day").collect()
     chosen.filter("known is null").select("repo", "anchor", F.col("first.hour").alias("since")).write.mode("append").parquet(anchors)
-    for day, hour in batches:
-        version += 1
-        today = _with_labels(links.filter(F.col("day") == F.lit(day)), labels).persist()
-        table.commit(_merged(labels, today) if day in linked else labels, version, log=False)
-        today.unpersist()
-        spark.createDataFrame([(version, hour)], PROGRESS).coalesce(1).write.mode("append").parquet(progress)
-        labels = spark.read.schema(LABELS).parquet(table.folder(version))
+    for at in range(0, len(batches), DAYS_AT_ONCE):
+        part += 1
+        days = [day for day, _ in batches[at : at + DAYS_AT_ONCE]]
+        ends = _with_labels(links.filter(F.col("day").between(days[0], days[-1])), labels).persist()
+        _labels_by_day(labels, ends, days).write.mode("overwrite").partitionBy("day").parquet(f"{out}/labels/part{part}")
+        ends.unpersist()
+        applied = [(part, day, hour) for day, hour in batches[at : at + DAYS_AT_ONCE]]
+        spark.createDataFrame(applied, PROGRESS).coalesce(1).write.mode("append").parquet(progress)
+        labels = _stored_labels(spark, out, part).filter(F.col("day") == F.lit(days[-1]))
     for frame in (pushes, chosen, links):
         frame.unpersist()
-    return labels
+    return labels.select("vertex_id", "component_id")
+
+
+def _stored_labels(spark: SparkSession, out: str, part: int) -> DataFrame:
+    return spark.read.schema(LABELS).parquet(f"{out}/labels/part{part}")
+
+
+def component_growth(spark: SparkSession, out: str) -> DataFrame:
+    """How communities grew, from the labels that ``incremental_components`` stored
+    in ``out``: ``(day, components, largest)`` after each day, 0 before the first."""
+    applied = spark.read.schema(PROGRESS).parquet(f"{out}/progress")
+    parts = [r["part"] for r in applied.select("part").distinct().collect()]
+    latest = applied.groupBy("day").agg(F.max("part").alias("part"))
+    found = [_stored_labels(spark, out, part).withColumn("part", F.lit(part)) for part in parts]
+    every = reduce(DataFrame.unionAll, found, spark.createDataFrame([], f"{LABELS}, part long"))
+    sizes = every.groupBy("part", "day", "component_id").agg(F.count(F.lit(1)).alias("size"))
+    by_day = sizes.groupBy("part", "day").agg(F.count(F.lit(1)).alias("components"), F.max("size").alias("largest"))
+    none = F.lit(0).cast("long")
+    return latest.join(by_day, ["part", "day"], "left").select(
+        "day", F.coalesce("components", none).alias("components"), F.coalesce("largest", none).alias("largest")
+    )

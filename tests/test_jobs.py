@@ -12,7 +12,7 @@ from repograph.plans import jobs
 from repograph.sources.archive import contributions
 from repograph.sources.tables import KeyedTable
 from repograph.streaming.archive import new_pairs
-from repograph.streaming.components import incremental_components
+from repograph.streaming.components import component_growth, incremental_components
 from tests.helpers import archive, golden_pushes, rows_of
 
 
@@ -67,6 +67,8 @@ def test_incremental_components_continue_from_any_batch(spark, tmp_path):
         labels = rows_of(incremental_components(spark, there, out), "vertex_id", "component_id")
         assert labels == scratch_labels(there)
     assert labels == [(1, 1), (2, 2), (3, 2), (5, 2), (6, 2), (7, 1), (8, 2), (9, 2)]
+    growth = [(r.day.day, r.components, r.largest) for r in component_growth(spark, out).orderBy("day").collect()]
+    assert growth == [(1, 1, 3), (2, 2, 3), (3, 2, 6)]
 
 
 def test_changed_input_starts_afresh(spark, tmp_path):

@@ -25,6 +25,10 @@ def test_answers_from_stored_tables_and_json_files(spark, tmp_path):
     requests = spark.createDataFrame([("u1",), ("u6",), ("u7",), ("nobody",), (None,), ("u1",)], "login string")
     rosters = published.community_rosters(spark, out, requests)
     assert rows_of(rosters, "login", "members") == [("u1", "u1, u2, u3, u4"), ("u6", "u5, u6")]
+    asked = requests.distinct().select(F.monotonically_increasing_id().alias("request_id"), "login")
+    answers = {r.login: (r.user_id, r.outcome, r.component_id, r.members) for r in published.answer_requests(spark, out, asked).collect()}
+    nobody = (None, "unknown", None, None)
+    assert answers == {"u1": (1, "community", 1, 4), "u6": (6, "community", 5, 2), "u7": (7, "solo", None, None), "nobody": nobody, None: nobody}
     top = published.top_contributors(spark, out, 3).orderBy("position").collect()
     assert [(r.position, r.login) for r in top] == [(1, "u3"), (2, "u1"), (3, "u2")]
 
