@@ -9,15 +9,15 @@ share of documents with term t in which t stands near e, the term discloses
     PMI(e, t) / IC(e) = log(p(e | t) / p(e)) / -log p(e)
 
 of the entity's information.  Terms above a threshold are personal data
-themselves wherever they stand near that entity.  A passage copied many times
-counts once, so that copies prove nothing."""
+themselves wherever they stand, also far from the entity and in texts without it.
+A passage copied many times counts once, so that copies prove nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repograph.llm.tables import stored
+from repograph.llm.tables import broadcast_if_small, stored
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
@@ -31,6 +31,8 @@ the text, whatever it holds, and change no match."""
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 """What every match of a kind contains; texts without it are not searched."""
 TERM = "term"
+WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{2,}+"
+"""What can be a term."""
 REACH = 60
 """Code points before and after an entity in which terms count as near."""
 MIN_CONTEXTS = 3
@@ -61,25 +63,28 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """Start, end and value of each match, from the lengths of the matches and of
-    the pieces between them."""
-    pattern = F.lit(PATTERNS[kind])
-    parts = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+def _matches(text: Column, pattern: Column, holds) -> Column:
+    """Start, end and value of each match for which ``holds(value)``, from the
+    lengths of the matches and of the pieces between them."""
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))
-        keep = part["value"].isNotNull() & _holds(kind, part["value"])
+        keep = part["value"].isNotNull() & holds(part["value"])
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    none = F.array().cast(SPAN)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), add)["spans"]
+
+
+def _spans(text: Column, kind: str) -> Column:
+    """The spans of one kind of ``PATTERNS``."""
+    found = _matches(text, F.lit(PATTERNS[kind]), lambda value: _holds(kind, value))
     possible = F.contains(text, F.lit(SIGNS[kind])) if SIGNS[kind] else text.rlike("[0-9]{2}")
     if kind == "card":
         possible = text.rlike(PATTERNS[kind])
-    return F.when(possible, found).otherwise(none)
+    return F.when(possible, found).otherwise(F.array().cast(SPAN))
 
 
 def _per_kind(kinds, of) -> Column:
@@ -92,7 +97,7 @@ def _per_kind(kinds, of) -> Column:
 
 
 def _near_terms(docs: DataFrame) -> DataFrame:
-    """Words near each entity: (doc_id, entity, term, start, end, context)."""
+    """Words near each entity: (doc_id, entity, term, context)."""
 
     def surroundings(kind: str, span: Column) -> Column:
         first = F.greatest(span["start"] - REACH, F.lit(0))
@@ -107,8 +112,7 @@ def _near_terms(docs: DataFrame) -> DataFrame:
     context = F.xxhash64(F.transform(sides, lambda s: F.lower(s["words"])))
     side = one.select("doc_id", "entity", context.alias("context"), F.explode(sides).alias("s")).select("doc_id", "entity", "context", "s.*")
     # Words cut off at the outer end of the window do not count.
-    word = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{2,}+"
-    parts = F.arrays_zip(F.split("words", word, -1).alias("gap"), F.regexp_extract_all("words", F.lit(word), F.lit(0)).alias("value"))
+    parts = F.arrays_zip(F.split("words", WORD, -1).alias("gap"), F.regexp_extract_all("words", F.lit(WORD), F.lit(0)).alias("value"))
     none = F.array().cast(SPAN)
 
     def add(state: Column, part: Column) -> Column:
@@ -120,7 +124,7 @@ def _near_terms(docs: DataFrame) -> DataFrame:
     found = F.aggregate(parts, F.struct(F.col("from").alias("at"), none.alias("spans")), add)["spans"]
     cut = ((F.col("w.start") == F.col("from")) & (F.col("from") > 0)) | (F.col("w.end") == F.col("from") + REACH)
     rows = side.select("doc_id", "entity", "context", "from", F.explode(found).alias("w")).filter(~cut)
-    return rows.select("doc_id", "entity", "context", F.lower("w.value").alias("term"), "w.start", "w.end")
+    return rows.select("doc_id", "entity", "context", F.lower("w.value").alias("term"))
 
 
 def disclosing_terms(docs: DataFrame, near: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
@@ -141,20 +145,37 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, threshold: float = DISCLO
     return pairs.join(entities, "entity").join(spread, "term").filter(disclosed >= threshold).select("entity", "term")
 
 
+def _disclosing_words(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """The words of each text that are among ``terms``, as they are written there:
+    (text_key, words)."""
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    each = docs.select(F.md5("text").alias("text_key"), words.alias("words")).select("text_key", F.explode("words").alias("word"))
+    held = each.withColumn("term", F.lower("word")).join(broadcast_if_small(terms), "term")
+    return held.groupBy("text_key").agg(F.sort_array(F.collect_set("word")).alias("words"))
+
+
+def _term_spans(text: Column, words: Column, others: Column) -> Column:
+    """Every place of ``words`` in a text that is not part of one of the ``others``."""
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    within = lambda t: F.exists(others, lambda s: (s["start"] <= t["start"]) & (t["end"] <= s["end"]))
+    found = F.filter(_matches(text, pattern, lambda value: F.lit(True)), lambda t: ~within(t))
+    return F.when(words.isNotNull(), found).otherwise(F.array().cast(SPAN))
+
+
 def find_personal_data(documents: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """Personal data in each whole text of ``documents`` (``doc_id``, ``text``).
 
     Returns ``doc_id`` and, for each kind in ``PATTERNS`` and for ``term``, an
     array of (start, end, value) in code points, end excluded, in text order.
-    A null text counts as empty and has none.  Rows of equal doc_id share their
-    disclosing terms' spans."""
+    A null text counts as empty and has none."""
     docs = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = docs.select("*", *[_spans(F.col("text"), k).alias(k) for k in PATTERNS])
     near = stored(_near_terms(found), "near-entities")
-    risky = disclosing_terms(docs, near, threshold)
-    span = F.struct("start", "end", F.col("term").alias("value"))
-    terms = near.join(risky, ["entity", "term"]).groupBy("doc_id").agg(F.array_sort(F.collect_set(span)).alias(TERM))
-    return found.drop("text").join(terms, "doc_id", "left").withColumn(TERM, F.coalesce(TERM, F.array().cast(SPAN)))
+    terms = stored(disclosing_terms(docs, near, threshold).select("term").distinct(), "disclosing-terms")
+    words = stored(_disclosing_words(docs, terms), "disclosing-words")
+    marked = found.withColumn("text_key", F.md5("text")).join(broadcast_if_small(words), "text_key", "left")
+    spans = _term_spans(F.col("text"), F.col("words"), _per_kind(PATTERNS, lambda kind, span: span))
+    return marked.select("doc_id", *PATTERNS, spans.alias(TERM))
 
 
 def personal_data_spans(documents: DataFrame) -> DataFrame:

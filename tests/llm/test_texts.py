@@ -86,6 +86,19 @@ def test_terms_that_disclose_an_address_go_too(spark):
     assert all(clean[i].text == t for i, t in rows if i >= 100)
 
 
+def test_disclosing_terms_go_wherever_they_stand(spark):
+    # The person and the address are made up for the test.
+    fill = ["the cat sat on a mat", "we went home early today", "numbers do not lie at all", "rain fell over hills", "music played"]
+    rows = [(i, f"{fill[i % 5]} {i} Quillon wrote quillon@corp.com about {fill[(i + 1) % 5]} {i}") for i in range(6)]
+    rows += [(100 + i, f"{fill[i % 5]} and wrote about {i}") for i in range(300)]
+    far = "and wrote about the cat " * 5
+    rows += [(500, "Then QUILLON left; Quillons and xQuillon stay, quillon"), (501, f"Quillon {far}quillon@corp.com")]
+    clean = {r.doc_id: r.text for r in without_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert clean[500] == "Then [term] left; Quillons and xQuillon stay, [term]"
+    assert clean[501] == f"[term] {far}[email]"
+    assert clean[0] == "the cat sat on a mat 0 [term] wrote [email] about we went home early today 0"
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(4)
     plain = ["river", "stone", "window", "garden", "letter", "morning", "teacher", "yellow"]
