@@ -162,20 +162,28 @@ def _term_spans(text: Column, words: Column, others: Column) -> Column:
     return F.when(words.isNotNull(), found).otherwise(F.array().cast(SPAN))
 
 
+def _with_spans(documents: DataFrame, threshold: float) -> DataFrame:
+    """``documents`` with ``_found``, the spans of each kind in the row's own text.
+
+    Rows are told apart by doc_id and text, so a doc_id may be null or repeated."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    docs = documents.select(F.xxhash64(F.col("doc_id").cast("long"), text).alias("doc_id"), text.alias("text"))
+    near = stored(_near_terms(docs.select("*", *[_spans(F.col("text"), k).alias(k) for k in PATTERNS])), "near-entities")
+    terms = stored(disclosing_terms(docs, near, threshold).select("term").distinct(), "disclosing-terms")
+    words = stored(_disclosing_words(docs, terms).toDF("_text_key", "_words"), "disclosing-words")
+    marked = documents.withColumn("_found", F.struct(*[_spans(text, k).alias(k) for k in PATTERNS]))
+    marked = marked.withColumn("_text_key", F.md5(text)).join(broadcast_if_small(words), "_text_key", "left")
+    others = _per_kind([f"_found.{k}" for k in PATTERNS], lambda _, span: span)
+    return marked.withColumn("_found", F.col("_found").withField(TERM, _term_spans(text, F.col("_words"), others)))
+
+
 def find_personal_data(documents: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """Personal data in each whole text of ``documents`` (``doc_id``, ``text``).
 
     Returns ``doc_id`` and, for each kind in ``PATTERNS`` and for ``term``, an
     array of (start, end, value) in code points, end excluded, in text order.
     A null text counts as empty and has none."""
-    docs = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = docs.select("*", *[_spans(F.col("text"), k).alias(k) for k in PATTERNS])
-    near = stored(_near_terms(found), "near-entities")
-    terms = stored(disclosing_terms(docs, near, threshold).select("term").distinct(), "disclosing-terms")
-    words = stored(_disclosing_words(docs, terms), "disclosing-words")
-    marked = found.withColumn("text_key", F.md5("text")).join(broadcast_if_small(words), "text_key", "left")
-    spans = _term_spans(F.col("text"), F.col("words"), _per_kind(PATTERNS, lambda kind, span: span))
-    return marked.select("doc_id", *PATTERNS, spans.alias(TERM))
+    return _with_spans(documents, threshold).select(F.col("doc_id").cast("long"), "_found.*")
 
 
 def personal_data_spans(documents: DataFrame) -> DataFrame:
@@ -195,13 +203,14 @@ def personal_data_spans(documents: DataFrame) -> DataFrame:
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with each piece of personal data in ``text`` replaced by its
-    kind in square brackets; overlapping ones become one.  Other columns stay."""
-    labelled = _per_kind(
-        (*PATTERNS, TERM),
-        lambda kind, s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")),
-    )
-    every = F.array_sort(labelled)
-    spans = find_personal_data(documents).select("doc_id", every.alias("_found")).filter("size(_found) > 0").dropDuplicates(["doc_id"])
+    kind in square brackets; overlapping ones become one.  Other columns stay.
+    Each row is masked by its own text, whether its doc_id is null, repeated or neither."""
+
+    def labelled(kind: str) -> Column:
+        return F.transform(f"_found.{kind}", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+
+    every = F.array_sort(F.flatten(F.array(*[labelled(kind) for kind in (*PATTERNS, TERM)])))
+    marked = _with_spans(documents, DISCLOSURE).withColumn("_found", every)
 
     def replace(state: Column, s: Column) -> Column:
         piece = F.concat(F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"]), F.lit("["), s["kind"], F.lit("]"))
@@ -211,5 +220,4 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
 
     done = F.aggregate("_found", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), replace,
                        lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    joined = documents.join(spans, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_found").isNotNull(), done).otherwise(F.col("text"))).select(*documents.columns)
+    return marked.withColumn("text", F.when(F.size("_found") > 0, done).otherwise(F.col("text"))).select(*documents.columns)

@@ -99,6 +99,14 @@ def test_disclosing_terms_go_wherever_they_stand(spark):
     assert clean[0] == "the cat sat on a mat 0 [term] wrote [email] about we went home early today 0"
 
 
+def test_rows_are_masked_whatever_their_id(spark):
+    # The addresses are made up for the test.
+    rows = [(None, "Ask a@b.com"), (None, "or 1.2.3.4 now"), (7, "c@d.org first"), (7, "the second is e@f.net"), (7, "clean text")]
+    clean = without_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    expected = [(None, "Ask [email]"), (None, "or [ip] now"), (7, "[email] first"), (7, "the second is [email]"), (7, "clean text")]
+    assert sorted(map(repr, map(tuple, clean))) == sorted(map(repr, expected))
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(4)
     plain = ["river", "stone", "window", "garden", "letter", "morning", "teacher", "yellow"]
