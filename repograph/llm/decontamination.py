@@ -4,7 +4,7 @@ Texts become templates: numbers, names and units turn into typed placeholders,
 so a question with other figures or other people gives the same template.
 Windows of template words are matched by hash.  Where a question has
 placeholders, its values must be replaced consistently: one value in the
-question always by the same one in the document, and never two by one."""
+question always by the same one in the document.  Two values may become one."""
 
 from __future__ import annotations
 
@@ -63,8 +63,8 @@ def _slots(templates: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _changed_at_random(hits: DataFrame, documents: DataFrame, questions: DataFrame) -> DataFrame:
-    """(doc_id, item_id) where values are not replaced one for one.  Only values
-    inside matched windows count: beyond them the document may go on otherwise."""
+    """(doc_id, item_id) where one value is replaced by several.  Only values inside
+    matched windows count: beyond them the document may go on otherwise."""
     asked = _slots(questions, "item_id", "asked").withColumnRenamed("at", "item_at")
     first = F.col("at") - F.col("shift")
     matched = hits.select("doc_id", "item_id", "shift", F.explode(F.sequence(first, first + WINDOW - 1)).alias("item_at"))
@@ -72,11 +72,8 @@ def _changed_at_random(hits: DataFrame, documents: DataFrame, questions: DataFra
     given = _slots(documents, "doc_id", "given")
     pairs = runs.withColumn("at", F.col("item_at") + F.col("shift")).join(given, ["doc_id", "at"])
     pairs = pairs.select("doc_id", "item_id", "shift", "asked", "given").distinct()
-    counts = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.count(F.lit(1)).alias("pairs"), F.countDistinct("asked").alias("asked"), F.countDistinct("given").alias("given")
-    )
-    worst = F.greatest(F.col("pairs") - F.col("asked"), F.col("pairs") - F.col("given"))
-    return counts.groupBy("doc_id", "item_id").agg(F.min(worst).alias("clashes")).filter("clashes > 0")
+    counts = pairs.groupBy("doc_id", "item_id", "shift").agg((F.count(F.lit(1)) - F.countDistinct("asked")).alias("clashes"))
+    return counts.groupBy("doc_id", "item_id").agg(F.min("clashes").alias("clashes")).filter("clashes > 0")
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:

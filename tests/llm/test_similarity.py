@@ -94,6 +94,12 @@ def test_questions_are_found_with_other_values(spark):
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_two_values_may_become_one(spark):
+    benchmark = spark.createDataFrame([(1, "He buys 3 apples and 5 pears at the market, so how many fruits are there?")], "item_id int, text string")
+    docs = spark.createDataFrame([(1, "He buys 4 apples and 4 pears at the market, so how many fruits are there?")], "doc_id int, text string")
+    assert [r.doc_id for r in contaminated_documents(docs, benchmark).collect()] == [1]
+
+
 def test_planted_questions_are_found(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet")
