@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders,
 so a question with other figures or other people gives the same template.
-Windows of template words are matched by hash.  Where a question has
+Windows of template words are matched by hash, and windows of the plain words in
+lower case too, since names can't be told in a copy of other case.  Where a question has
 placeholders, its values must be replaced consistently: one value in the
 question always by the same one in the document.  Two values may become one."""
 
@@ -27,8 +28,9 @@ _BETWEEN = r"(?:[^\p{L}\p{N}\u0001.,]|(?<![0-9])[.,]|[.,](?![0-9]))+"
 
 
 def _words(text: Column) -> Column:
-    """Words in lower case; capitalised ones inside a sentence carry a mark."""
-    marked = F.lower(F.regexp_replace(text, _NAME_START, "\u0001"))
+    """Words in lower case; capitalised ones inside a sentence carry a mark,
+    however the text is wrapped."""
+    marked = F.lower(F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), _NAME_START, "\u0001"))
     return F.filter(F.split(marked, _BETWEEN), lambda w: w != "")
 
 
@@ -48,11 +50,16 @@ def _templates(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _windows(templates: DataFrame, key: str) -> DataFrame:
-    """One row (key, at, window) for each run of ``WINDOW`` template words."""
+    """(key, at, part, window) for each run of ``WINDOW`` words: ``part`` is the hash
+    of its template, ``window`` that hash and, where it differs, the one of the plain words."""
     last = F.size("template") - WINDOW
-    window = lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("template", i + 1, F.lit(WINDOW))).alias("window"))
+    hashed = lambda words, i: F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW)))
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    return templates.select(key, F.inline(F.transform(starts, window)))
+    plain = F.transform("words", lambda w: F.translate(w, "\u0001", ""))
+    rows = templates.select(key, "template", plain.alias("plain"), starts.alias("starts"))
+    pair = lambda i: F.struct(i.alias("at"), hashed("template", i).alias("part"), hashed("plain", i).alias("plain"))
+    each = rows.select(key, F.inline(F.transform("starts", pair)))
+    return each.select(key, "at", "part", F.explode(F.array_distinct(F.array("part", "plain"))).alias("window"))
 
 
 def _slots(templates: DataFrame, key: str, name: str) -> DataFrame:
@@ -87,16 +94,17 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     do null texts.  Repeated questions match each."""
     questions, docs = _templates(benchmark, "item_id"), _templates(documents, "doc_id")
     asked = stored(_windows(questions, "item_id").withColumnRenamed("at", "item_at"), "question-windows")
-    size = asked.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
+    size = asked.groupBy("item_id").agg(F.countDistinct("part").alias("windows"))
     hits = stored(
         _windows(docs, "doc_id")
+        .drop("part")
         .join(broadcast_if_small(asked), "window")
-        .select("doc_id", "item_id", "window", "at", (F.col("at") - F.col("item_at")).alias("shift")),
+        .select("doc_id", "item_id", "part", "at", (F.col("at") - F.col("item_at")).alias("shift")),
         "question-hits",
     )
     found = (
         hits.groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("window").alias("n"), F.min("at").alias("first_word"), (F.max("at") + WINDOW - 1).alias("last_word"))
+        .agg(F.countDistinct("part").alias("n"), F.min("at").alias("first_word"), (F.max("at") + WINDOW - 1).alias("last_word"))
         .join(size, "item_id")
         .withColumn("matched", F.col("n") / F.col("windows"))
         .filter(F.col("matched") >= share)

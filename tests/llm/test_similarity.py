@@ -100,6 +100,15 @@ def test_two_values_may_become_one(spark):
     assert [r.doc_id for r in contaminated_documents(docs, benchmark).collect()] == [1]
 
 
+def test_copies_are_found_in_other_case_and_wrapping(spark):
+    question = "On the long way to the old harbour we met Anna Berg and she sold us fresh bread for the trip."
+    texts = [question.lower(), question.upper(), question.replace(" Anna", "\nAnna").replace(" Berg", "  Berg"), question.title()]
+    benchmark = spark.createDataFrame([(1, question)], "item_id int, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.matched for r in contaminated_documents(docs, benchmark).collect()}
+    assert found == {0: 1.0, 1: 1.0, 2: 1.0, 3: 1.0}
+
+
 def test_planted_questions_are_found(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet")
