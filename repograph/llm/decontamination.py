@@ -9,13 +9,15 @@ question always by the same one in the document.  Two values may become one."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repograph.llm.tables import broadcast_if_small, stored
 
 WINDOW = 5
 SHARE = 0.8
+PASSAGE = 13
+"""Words in a row that make a copied passage, whatever their share of the question."""
 UNITS = (
     "mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h", "hours", "minutes", "seconds", "days",
     "weeks", "months", "years", "miles", "feet", "inches", "pounds", "ounces", "meters", "metres", "kilometers",
@@ -50,16 +52,19 @@ def _templates(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _windows(templates: DataFrame, key: str) -> DataFrame:
-    """(key, at, part, window) for each run of ``WINDOW`` words: ``part`` is the hash
-    of its template, ``window`` that hash and, where it differs, the one of the plain words."""
+    """(key, at, part, window, same) for each run of ``WINDOW`` words: ``part`` is the hash
+    of its template, ``window`` that hash and, where it differs, the one of the plain words.
+    ``same`` tells whether a match of ``window`` means the same first word."""
     last = F.size("template") - WINDOW
     hashed = lambda words, i: F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW)))
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
     plain = F.transform("words", lambda w: F.translate(w, "\u0001", ""))
     rows = templates.select(key, "template", plain.alias("plain"), starts.alias("starts"))
-    pair = lambda i: F.struct(i.alias("at"), hashed("template", i).alias("part"), hashed("plain", i).alias("plain"))
+    word = lambda i: (~F.get("template", i).startswith("\u0001")).alias("word")
+    pair = lambda i: F.struct(i.alias("at"), hashed("template", i).alias("part"), hashed("plain", i).alias("plain"), word(i))
     each = rows.select(key, F.inline(F.transform("starts", pair)))
-    return each.select(key, "at", "part", F.explode(F.array_distinct(F.array("part", "plain"))).alias("window"))
+    windows = each.select(key, "at", "part", "plain", "word", F.explode(F.array_distinct(F.array("part", "plain"))).alias("window"))
+    return windows.select(key, "at", "part", "window", (F.col("word") | (F.col("window") == F.col("plain"))).alias("same"))
 
 
 def _slots(templates: DataFrame, key: str, name: str) -> DataFrame:
@@ -69,6 +74,17 @@ def _slots(templates: DataFrame, key: str, name: str) -> DataFrame:
     return templates.select(key, F.inline(found)).drop("kind")
 
 
+def _passages(hits: DataFrame) -> DataFrame:
+    """(doc_id, item_id) with a run of matched windows as long as a passage.
+    Windows that start with a placeholder for another value don't add to its
+    length, so rows of numbers or names are no passage."""
+    pair = ["doc_id", "item_id", "shift"]
+    places = hits.groupBy(*pair, (F.col("at") - F.col("shift")).alias("item_at")).agg(F.max("same").cast("int").alias("same"))
+    run = F.col("item_at") - F.row_number().over(Window.partitionBy(*pair).orderBy("item_at"))
+    runs = places.withColumn("run", run).groupBy(*pair, "run").agg(F.sum("same").alias("length"))
+    return runs.filter(F.col("length") > PASSAGE - WINDOW).select("doc_id", "item_id").distinct()
+
+
 def _changed_at_random(hits: DataFrame, documents: DataFrame, questions: DataFrame) -> DataFrame:
     """(doc_id, item_id) where one value is replaced by several.  Only values inside
     matched windows count: beyond them the document may go on otherwise."""
@@ -88,7 +104,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     ``documents`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``matched`` (the share of the question's
-    distinct template windows in the document, ``share`` or more), ``first_word``
+    distinct template windows in the document: ``share`` or more, or any share where
+    a passage of ``PASSAGE`` words was copied), ``first_word``
     and ``last_word`` (where the matched windows lie, by word from 0).  Questions
     shorter than a window can't be told from ordinary text and match nothing, as
     do null texts.  Repeated questions match each."""
@@ -97,9 +114,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     size = asked.groupBy("item_id").agg(F.countDistinct("part").alias("windows"))
     hits = stored(
         _windows(docs, "doc_id")
-        .drop("part")
+        .select("doc_id", "at", "window")
         .join(broadcast_if_small(asked), "window")
-        .select("doc_id", "item_id", "part", "at", (F.col("at") - F.col("item_at")).alias("shift")),
+        .select("doc_id", "item_id", "part", "same", "at", (F.col("at") - F.col("item_at")).alias("shift")),
         "question-hits",
     )
     found = (
@@ -107,7 +124,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
         .agg(F.countDistinct("part").alias("n"), F.min("at").alias("first_word"), (F.max("at") + WINDOW - 1).alias("last_word"))
         .join(size, "item_id")
         .withColumn("matched", F.col("n") / F.col("windows"))
-        .filter(F.col("matched") >= share)
+        .join(_passages(hits).withColumn("copied", F.lit(True)), ["doc_id", "item_id"], "left")
+        .filter((F.col("matched") >= share) | F.col("copied"))
         .select("doc_id", "item_id", "matched", "first_word", "last_word")
     )
     with_slots = stored(questions.filter(F.exists("template", lambda t: t.startswith("\u0001"))).select("item_id").distinct(), "slotted")

@@ -109,6 +109,15 @@ def test_copies_are_found_in_other_case_and_wrapping(spark):
     assert found == {0: 1.0, 1: 1.0, 2: 1.0, 3: 1.0}
 
 
+def test_long_excerpts_are_found(spark):
+    words = [f"{a}{b}" for a in ("stone", "river", "cloud", "field", "tower", "glass") for b in "abcdefghij"][:59]
+    numbers = " ".join(map(str, range(100, 130)))
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, f"{numbers} {' '.join(reversed(words))}")], "item_id int, text string")
+    texts = ["so " + " ".join(words[10:50]) + " and on", " ".join(words[:12]) + " or " + " ".join(words[30:42]), " ".join(map(str, range(500, 530)))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [(r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect()] == [(0, 1)]
+
+
 def test_planted_questions_are_found(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet")
