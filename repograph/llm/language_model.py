@@ -1,21 +1,18 @@
-"""Corpus language model over a log-frequency Bloom filter.
+"""Corpus language model over exact word and bigram counts.
 
-A text is scored by a smoothed bigram model learnt from the corpus.  Bigram
-counts are quantised on a log scale and kept in a Bloom filter: a bigram with
-quantised count q is entered q times, once per level, so a reader finds its
-count by probing level after level until one is missing.  The filter goes to
-all workers.  For a context h with stored continuations,
+A text is scored by a smoothed bigram model learnt from the corpus.  Every word
+is a context, and every bigram seen ``LEAST`` times is kept, at any corpus size.
+For a context h with kept continuations,
 
     P(w | h) = count(h, w) / (count(h) + 1) + rest(h) * P(w)
 
-where ``rest(h)`` is the share of h's continuations that the filter does not
-hold, which makes the probabilities of a context sum to one.  ``P(w)`` is the
-add-0.1 estimate from exact word counts.
+where ``rest(h)`` is the share of h's continuations that are not kept, which makes
+the probabilities of a context sum to one.  ``P(w)`` is the add-0.1 estimate from
+exact word counts.
 
-Sizes stay bounded at any corpus size because both broadcast tables hold only
-what is frequent relative to the corpus: at most ``1 / CONTEXT_SHARE`` words can
-reach that share of all tokens, and likewise for bigrams.  All other words get
-their exact counts from a distributed join."""
+A text has the same tokens as contexts and as words, so its log probability is the
+sum of log(rest(t) * P(t)) over its tokens, and a gain for each kept bigram in it.
+Both come from distributed joins; only frequent words are sent to all workers."""
 
 from __future__ import annotations
 
@@ -27,22 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repograph.llm.tables import crc32_of, stored
-from repograph.llm.words import mix, word_hashes
-
-CONTEXT_SHARE = 2.0**-17
-"""Words of at least this share of the training tokens serve as contexts."""
-BIGRAM_SHARE = 2.0**-24
-"""Bigrams of at least this share of the training tokens (and seen twice) are stored."""
-PROBES = 10
-BITS_PER_ENTRY = 14.5
-SEGMENT_TOKENS = 8_000_000
+from repograph.llm.words import word_hashes
+
+LEAST = 2
+"""Occurrences from which a bigram is kept."""
+FREQUENT_SHARE = 2.0**-17
+"""Words of at least this share of the training tokens are looked up in a broadcast
+table, all others by a join; the result is the same."""
 END = np.uint64(0x5DEECE66D1234567)
 """Hash of the token that ends each text; it is also the context of the first word."""
-_WORD_BITS = np.uint64(47)
 
 LOCAL = (
-    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-    "rare array<long>, backed_off array<boolean>"
+    "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
 )
 
 
@@ -77,189 +70,77 @@ def _find(table: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(table[at] == words, at, -1) if len(table) else np.full(len(words), -1)
 
 
-def _bigram_keys(context: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (context.astype(np.uint64) << _WORD_BITS) | (words >> np.uint64(64 - int(_WORD_BITS)))
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            yield batch.slice(at, 1000)
 
 
-def _count_bigrams(contexts, segments: int):
-    """Per batch and segment: sorted bigram keys and their counts, as bytes."""
+def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens, _ = _tokens(batch.column("text"))
+        context = _contexts(tokens)
+        order = np.lexsort((tokens, context))
+        context, tokens = context[order], tokens[order]
+        new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (tokens[1:] != tokens[:-1]))[: len(tokens)])
+        n = np.diff(np.append(new, len(tokens)))
+        columns = [pa.array(context[new].view(np.int64)), pa.array(tokens[new].view(np.int64)), pa.array(n, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
+
+
+def _list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each token: its text's ``row``, its context and its word."""
+    for batch in _slices(batches):
+        tokens, counts = _tokens(batch.column("text"))
+        row = np.repeat(batch.column("row").to_numpy(zero_copy_only=False), counts)
+        columns = [pa.array(row), pa.array(_contexts(tokens).view(np.int64)), pa.array(tokens.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, names=["row", "context", "word"])
+
+
+def _scorer(shared):
+    """Sums over the frequent words of each text, and a list of its other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, _ = _tokens(batch.column("text"))
-            context = _find(contexts.value, _contexts(tokens))
-            key, n = _tally(_bigram_keys(context[context >= 0], tokens[context >= 0]))
-            segment = (mix(key) % np.uint64(segments)).astype(np.int32)
-            order = np.argsort(segment, kind="stable")
-            cuts = np.searchsorted(segment[order], np.arange(segments + 1))
-            parts = [order[lo:hi] for lo, hi in zip(cuts, cuts[1:])]
+        m = shared.value
+        for batch in _slices(batches):
+            tokens, counts = _tokens(batch.column("text"))
+            starts = np.cumsum(counts) - counts
+            word = _find(m["words"], tokens)
+            frequent = word >= 0
+            take = lambda x: np.add.reduceat(np.where(frequent, x[word], 0.0) if len(x) else np.zeros(len(tokens)), starts)
+            rare = np.flatnonzero(~frequent)
+            offsets = pa.array(np.append(np.searchsorted(rare, starts), len(rare)), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(range(segments), pa.int32()),
-                    pa.array([key[p].tobytes() for p in parts], pa.binary()),
-                    pa.array([n[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
+                    batch.column("doc_id"),
+                    batch.column("held_out"),
+                    batch.column("row"),
+                    pa.array(counts, pa.int64()),
+                    pa.array(np.add.reduceat(frequent.astype(np.int64), starts)),
+                    pa.array(take(m["single"])),
+                    pa.array(take(m["alone"])),
+                    pa.ListArray.from_arrays(offsets, pa.array(tokens[rare].view(np.int64))),
                 ],
-                names=["segment", "keys", "counts"],
+                names=["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rare"],
             )
 
     return run
 
 
-def _entry(key: np.ndarray, level: int) -> np.ndarray:
-    return mix(key + np.uint64(level * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
-
-
-def _positions(key: np.ndarray, level: int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The filter positions of the entry (key, level), one array per probe."""
-    h = _entry(key, level)
-    step = (h >> np.uint64(17)) | np.uint64(1)
-    for _ in range(PROBES):
-        yield h % bits
-        h = h + step
-
-
-def _quantised(counts: np.ndarray, least: float) -> np.ndarray:
-    """Levels from 1, two for each doubling of the count."""
-    return 1 + np.floor(2 * np.log2(counts / least) + 1e-9).astype(np.int64)
-
-
-def _level_count(level: np.ndarray, least: float) -> np.ndarray:
-    return least * 2.0 ** ((level - 1) / 2)
-
-
-def _build_segment(least: float):
-    """One segment of the filter from all counts of its keys, and the stored
-    mass of each context in it."""
-
-    def run(table: pa.Table) -> pa.Table:
-        key = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint64)
-        n = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.uint32)
-        order = np.argsort(key, kind="stable")
-        key, n = key[order], n[order].astype(np.int64)
-        new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, int)
-        key, n = key[new], np.add.reduceat(n, new) if len(new) else n
-        key, n = key[n >= least], n[n >= least]
-        level = _quantised(n, least)
-        size = max(64, int(BITS_PER_ENTRY * level.sum())) // 8 * 8 + 8
-        bits = np.zeros(size, dtype=bool)
-        for q in range(1, int(level.max(initial=0)) + 1):
-            for at in _positions(key[level >= q], q, np.uint64(size)):
-                bits[at] = True
-        context, mass = (key >> _WORD_BITS).astype(np.int64), _level_count(level, least)
-        total = np.bincount(context, weights=mass)
-        held = np.flatnonzero(total)
-        return pa.table(
-            {
-                "segment": pa.array([table.column("segment")[0].as_py()], pa.int32()),
-                "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
-                "context": pa.array([held], pa.list_(pa.int64())),
-                "mass": pa.array([total[held]], pa.list_(pa.float64())),
-            }
-        )
-
-    return run
-
-
-def _probe(filters: dict, key: np.ndarray) -> np.ndarray:
-    """Quantised count of each key: levels are tried upward until one is missing."""
-    level = np.zeros(len(key), dtype=np.int64)
-    segment = (mix(key) % np.uint64(len(filters["size"]))).astype(np.int64)
-    size, start, data = filters["size"][segment], filters["start"][segment], filters["bits"]
-    alive, q = np.arange(len(key)), 1
-    while len(alive):
-        h = _entry(key[alive], q)
-        step = (h >> np.uint64(17)) | np.uint64(1)
-        for _ in range(PROBES):
-            at = h % size[alive]
-            there = (data[start[alive] + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            alive, h, step = alive[there], h[there] + step[there], step[there]
-        level[alive] = q
-        q += 1
-    return level
-
-
-def _scorer(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        whole = m["tokens"] + 0.1 * (m["vocabulary"] + 1)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                yield score_rows(batch.slice(at, 1000), m, whole)
-
-    def score_rows(batch: pa.RecordBatch, m: dict, whole: float) -> pa.RecordBatch:
-        tokens, counts = _tokens(batch.column("text"))
-        starts = np.cumsum(counts) - counts
-        word = _find(m["words"], tokens)
-        context = np.concatenate([_find(m["words"], np.array([END])), word[:-1]])
-        level = np.zeros(len(tokens), dtype=np.int64)
-        known = context >= 0
-        level[known] = _probe(m, _bigram_keys(context[known], tokens[known]))
-        in_context = np.where(known, m["counts"][context], 0) if len(m["counts"]) else np.zeros(len(tokens))
-        rest = np.where(known, m["rest"][context], 1.0) if len(m["rest"]) else np.ones(len(tokens))
-        pair = np.where(level > 0, _level_count(level, m["least"]) / (in_context + 1), 0.0)
-        frequent = word >= 0
-        count = np.where(frequent, m["counts"][word], 0) if len(m["counts"]) else np.zeros(len(tokens))
-        single = (count + 0.1) / whole
-        backs_off = ~frequent & (level == 0)
-        p = np.where(frequent, pair + rest * single, np.where(backs_off, rest, pair))
-        per_text = lambda x: np.add.reduceat(x, starts)
-        rare = np.flatnonzero(~frequent)
-        offsets = pa.array(np.append(np.searchsorted(rare, starts), len(rare)), pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                batch.column("held_out"),
-                pa.array(counts, pa.int64()),
-                pa.array(per_text(frequent.astype(np.int64))),
-                pa.array(per_text(np.where(frequent, np.log10(single), 0.0))),
-                pa.array(per_text(np.log10(p))),
-                pa.ListArray.from_arrays(offsets, pa.array(tokens[rare].view(np.int64))),
-                pa.ListArray.from_arrays(offsets, pa.array(backs_off[rare])),
-            ],
-            names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "backed_off"],
-        )
-
-    return run
-
-
-def _fit(training: DataFrame, counts: DataFrame, tokens: int, vocabulary: int) -> dict:
-    """The broadcast part of the model: frequent words and the bigram filter."""
-    spark = training.sparkSession
-    top = counts.filter(F.col("n") >= CONTEXT_SHARE * tokens).toPandas()
-    words = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, n = words[order], top["n"].to_numpy(dtype=np.float64)[order]
-    segments, least = tokens // SEGMENT_TOKENS + 1, max(2.0, BIGRAM_SHARE * tokens)
-    bigrams = training.mapInArrow(
-        _count_bigrams(spark.sparkContext.broadcast(words), segments), "segment int, keys binary, counts binary"
-    )
-    parts = stored(
-        bigrams.groupBy("segment").applyInArrow(
-            _build_segment(least), "segment int, bits binary, context array<long>, mass array<double>"
-        ),
-        "bigram-filter",
-    )
-    mass = (
-        parts.select(F.explode(F.arrays_zip("context", "mass")).alias("x"))
-        .groupBy("x.context")
-        .agg(F.sum("x.mass").alias("mass"))
-        .toPandas()
-    )
-    held = np.zeros(len(words))
-    held[mass["context"].to_numpy(dtype=np.int64)] = mass["mass"].to_numpy(dtype=np.float64)
-    bits = [np.frombuffer(r["bits"], dtype=np.uint8) for r in parts.select("segment", "bits").orderBy("segment").collect()]
-    sizes = np.array([len(b) for b in bits] or [1], dtype=np.int64)
-    return {
-        "tokens": tokens,
-        "vocabulary": vocabulary,
-        "least": least,
-        "words": words,
-        "counts": n,
-        "rest": (n - held + 1) / (n + 1),
-        "bits": np.concatenate(bits) if bits else np.zeros(1, dtype=np.uint8),
-        "start": np.cumsum(sizes) - sizes,
-        "size": (sizes * 8).astype(np.uint64),
-    }
+def _fit(training: DataFrame, counts: DataFrame, whole: float) -> tuple[DataFrame, DataFrame]:
+    """The model: (word, n, single, alone) with the logs of P(word) and of
+    rest(word) * P(word), and (bigram, gain) for every kept bigram."""
+    pairs = training.mapInArrow(_count_bigrams, "context long, word long, n long").groupBy("context", "word")
+    bigrams = stored(pairs.agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST), "bigrams")
+    held = bigrams.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("held"))
+    rest = (F.col("n") - F.coalesce("held", F.lit(0)) + 1) / (F.col("n") + 1)
+    single = F.log10((F.col("n") + 0.1) / whole)
+    words = counts.join(held, "word", "left").select("word", "n", single.alias("single"), (single + F.log10(rest)).alias("alone"))
+    words = stored(words, "word-model")
+    contexts = words.select(F.col("word").alias("context"), F.col("n").alias("in_context"), (F.col("alone") - F.col("single")).alias("rest"))
+    joined = bigrams.join(contexts, "context").join(words.select("word", "single"), "word")
+    gain = F.log10(1 + F.col("n") / (F.col("in_context") + 1) / F.pow(F.lit(10.0), F.col("rest") + F.col("single")))
+    return words, stored(joined.select(F.xxhash64("context", "word").alias("bigram"), gain.alias("gain")), "bigram-gains")
 
 
 def language_model_scores(documents: DataFrame, held_out_part: int = 10) -> DataFrame:
@@ -274,34 +155,41 @@ def language_model_scores(documents: DataFrame, held_out_part: int = 10) -> Data
     its own, repeated rows too; without training rows every word is unknown."""
     held_out = F.coalesce(crc32_of(F.col("doc_id")) % held_out_part == 0, F.lit(False))
     docs = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
     training = docs.filter(~F.col("held_out")).select("text")
     counts = stored(
         training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
     )
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     tokens, vocabulary = int(total["tokens"]), int(total["words"])
-    model = docs.sparkSession.sparkContext.broadcast(_fit(training, counts, tokens, vocabulary))
-    local = stored(docs.mapInArrow(_scorer(model), LOCAL).withColumn("row", F.monotonically_increasing_id()), "scores")
-
-    word = F.explode(F.arrays_zip("rare", "backed_off")).alias("w")
-    rare = local.select("row", word).select("row", F.col("w.rare").alias("word"), F.col("w.backed_off").alias("back"))
-    log_p = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (tokens + 0.1 * (vocabulary + 1)))
-    sums = (
-        rare.join(counts.filter(F.col("n") < CONTEXT_SHARE * tokens), "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("known"),
-            F.sum(log_p).alias("base"),
-            F.sum(F.when(F.col("back"), log_p).otherwise(0.0)).alias("more"),
-        )
+    whole = tokens + 0.1 * (vocabulary + 1)
+    words, gains = _fit(training, counts, whole)
+    frequent = F.col("n") >= FREQUENT_SHARE * tokens
+    top = words.filter(frequent).orderBy("word").toPandas()
+    order = np.argsort(top["word"].to_numpy(dtype=np.int64).view(np.uint64))
+    table = {"words": top["word"].to_numpy(dtype=np.int64).view(np.uint64)[order]}
+    table |= {name: top[name].to_numpy(dtype=np.float64)[order] for name in ("single", "alone")}
+    scorer = _scorer(docs.sparkSession.sparkContext.broadcast(table))
+    local = stored(docs.mapInArrow(scorer, LOCAL), "scores")
+
+    rare = local.select("row", F.explode("rare").alias("word")).join(words.filter(~frequent), "word", "left")
+    unseen = F.lit(float(np.log10(0.1 / whole)))
+    sums = rare.groupBy("row").agg(
+        F.count("n").alias("known"), F.sum(F.coalesce("single", unseen)).alias("base"), F.sum(F.coalesce("alone", unseen)).alias("more")
     )
+    listed = docs.select("row", "text").mapInArrow(_list_bigrams, "row long, context long, word long")
+    gained = listed.select("row", F.xxhash64("context", "word").alias("bigram")).join(gains, "bigram").groupBy("row")
+    # Equal rows share one key, so their sums hold every copy.
+    copies = local.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    sums = copies.join(sums, "row", "left").join(gained.agg(F.sum("gain").alias("gain")), "row", "left")
     zero = F.lit(0)
-    return local.drop("rare", "backed_off").join(sums, "row", "left").select(
+    share = lambda name: F.coalesce(name, zero) / F.col("copies")
+    return local.drop("rare").join(sums, "row").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"),
+        (F.col("n_known") + share("known").cast("long")).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("more", zero)).alias("score"),
+        (F.col("base_score") + share("base")).alias("base_score"),
+        (F.col("score") + share("more") + share("gain")).alias("score"),
     )

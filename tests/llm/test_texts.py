@@ -37,6 +37,24 @@ def test_word_model_is_exact_and_bigrams_help(spark):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def test_every_repeated_bigram_counts_in_a_large_corpus(spark):
+    # Two rare words that always stand together, among so many tokens that each has a tiny share.
+    rows = [(i, "a b " * 5000) for i in range(1, 60)] + [(i, "rareword follower") for i in (101, 101, 102)]
+    got = language_model_scores(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    train = [t for i, t in rows if crc(i) % 10]
+    tokens = [[None, *t.split(), None] for t in train]
+    pairs = collections.Counter(p for t in tokens for p in zip(t, t[1:]))
+    counts = collections.Counter(w for t in tokens for w in t[1:])
+    whole = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    held = collections.Counter()
+    for (h, _), n in pairs.items():
+        held[h] += n if n >= 2 else 0
+    p = lambda h, w: pairs[h, w] / (counts[h] + 1) + (counts[h] - held[h] + 1) / (counts[h] + 1) * (counts[w] + 0.1) / whole
+    expected = sum(math.log10(p(h, w)) for h, w in [(None, "rareword"), ("rareword", "follower"), ("follower", None)])
+    scores = [r.score for r in got if r.doc_id > 100]
+    assert len(scores) == 3 and all(math.isclose(x, expected, rel_tol=1e-9) for x in scores)
+
+
 def test_language_model_of_nothing(spark):
     assert language_model_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
