@@ -12,12 +12,23 @@ emits only ``k + own`` candidate positions, minus its own ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from repograph.operators.collaboration import collaboration_edges, repo_members
-from repograph.operators.rankings import position_within_group, top_k_per_group
+from repograph.llm.tables import stored
+from repograph.operators.rankings import position_within_group, top_k_per_group, with_global_position
+
+BLOCK = 100_000
+"""Items that are sent to all workers at a time."""
+CHUNK = 5_000
+"""Items that are scored for a user at a time."""
 
 
 def repo_recommendations(members: DataFrame, components: DataFrame, k: int = 5) -> DataFrame:
@@ -50,22 +61,64 @@ def repo_recommendations(members: DataFrame, components: DataFrame, k: int = 5)
     )
 
 
-def _scored_candidates(users: DataFrame, items: DataFrame, depth: int, strongest: int) -> DataFrame:
-    """``(u, i, score)`` of each user with the ``depth`` strongest items of each of
-    their ``strongest`` factors.  The item lists hold at most ``depth`` rows a
-    factor, so they are broadcast."""
-    best = Window.partitionBy("factor").orderBy(F.desc("strength"), "i")
-    lists = (
-        items.select(F.col("id").alias("i"), F.col("features").alias("y"), F.posexplode("features").alias("factor", "strength"))
-        .withColumn("place", F.row_number().over(best))
-        .filter(F.col("place") <= depth)
-        .select("factor", "i", "y")
-    )
-    by_strength = F.sort_array(F.transform("features", lambda x, n: F.struct(x.alias("x"), n.alias("factor"))), asc=False)
-    own = F.transform(F.slice(by_strength, 1, strongest), lambda s: s["factor"])
-    wanted = users.select(F.col("id").alias("u"), F.col("features").alias("x"), F.explode(own).alias("factor"))
-    score = F.aggregate(F.zip_with("x", "y", lambda a, b: (a * b).cast("double")), F.lit(0.0), lambda total, part: total + part)
-    return wanted.join(F.broadcast(lists), "factor").select("u", "i", score.alias("score")).dropDuplicates(["u", "i"])
+def _best_in_block(shared, k: int):
+    """Merge each user's ``best`` (score, i) with the items of one block, which come
+    by falling length; ``open`` tells whether a later item could still enter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors, lengths, after = shared.value
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                x = np.array(row["x"], dtype=np.float64)
+                reach, own = np.linalg.norm(x) * (1 + 1e-9), np.array(row["own"], dtype=np.int64)
+                best = [(b["score"], b["i"]) for b in row["best"]]
+                at, is_open = 0, True
+                while is_open and at < len(ids):
+                    part = slice(at, at + CHUNK)
+                    new = np.flatnonzero(~np.isin(ids[part], own))
+                    score, item = (vectors[part] @ x)[new], ids[part][new]
+                    top = np.lexsort((item, -score))[:k]
+                    best = sorted([*best, *zip(score[top].tolist(), item[top].tolist())], key=lambda b: (-b[0], b[1]))[:k]
+                    at += CHUNK
+                    longest = lengths[at] if at < len(ids) else after
+                    is_open = len(best) < k or best[-1][0] < reach * longest
+                out.append({**row, "best": [{"score": b[0], "i": b[1]} for b in best], "open": is_open})
+            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([*[f for f in batch.schema if f.name != "open"], pa.field("open", pa.bool_())]))
+
+    return run
+
+
+def _best_new_items(users: DataFrame, items: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """``(u, i, score)`` of the ``k`` best items of each user among all those the user
+    has no rating for.
+
+    No score exceeds the product of both vectors' lengths.  So items are read by
+    falling length, a block at a time, and a user is done when no shorter item can
+    reach the k-th score."""
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, y: total + y.cast("double") * y))
+    ranked = with_global_position(items.select("id", "features", length.alias("length")), [F.desc("length"), F.asc("id")], "place")
+    ranked = stored(ranked, "ranked-items")
+    own = ratings.groupBy("u").agg(F.collect_list(F.col("i").cast("long")).alias("own"))
+    waiting = users.select(F.col("id").alias("u"), F.col("features").alias("x")).join(own, "u")
+    waiting = waiting.withColumn("best", F.array().cast("array<struct<score:double,i:bigint>>"))
+    schema = "u int, x array<float>, own array<long>, best array<struct<score:double,i:bigint>>, open boolean"
+    total, start, done = ranked.count(), 0, []
+    while start < total:
+        # One item more than the block tells how long the later ones can be.
+        block = ranked.filter(F.col("place").between(start + 1, start + BLOCK + 1)).orderBy("place").toPandas()
+        after = float(block["length"].iloc[BLOCK]) if len(block) > BLOCK else 0.0
+        block = block.iloc[:BLOCK]
+        vectors = np.array(block["features"].tolist(), dtype=np.float64)
+        shared = users.sparkSession.sparkContext.broadcast((block["id"].to_numpy(np.int64), vectors, block["length"].to_numpy(), after))
+        state = stored(waiting.select("u", "x", "own", "best").mapInArrow(_best_in_block(shared, k), schema), "best-items")
+        start += BLOCK
+        done.append(state if start >= total else state.filter("not open"))
+        waiting = state.filter("open")
+        if start < total and waiting.isEmpty():
+            break
+    found = reduce(DataFrame.unionByName, done) if done else waiting
+    return found.select("u", F.inline("best")).select("u", F.col("i").cast("int").alias("i"), "score")
 
 
 def learned_repo_recommendations(
@@ -76,8 +129,6 @@ def learned_repo_recommendations(
     reg_param: float = 0.1,
     alpha: float = 1.0,
     seed: int = 7,
-    depth: int = 100,
-    strongest: int = 3,
 ) -> DataFrame:
     """Repositories recommended by a collaborative-filtering model fitted on
     implicit push feedback: ``(user_id, position, repo_id, score)``.
@@ -85,17 +136,11 @@ def learned_repo_recommendations(
     Push counts per (user, repository id) are the implicit ratings of an
     alternating-least-squares model (Spark ML, blocked factor updates).
     Account and repository ids are 64-bit, so they are renumbered densely
-    (by a distributed sort, not a driver-side index).  Users are not scored
-    against every repository: factors are non-negative, so a repository with a
-    high score is strong in a factor that is strong in the user.  Candidates are
-    the ``depth`` strongest repositories of the user's ``strongest`` factors,
-    without those the user already pushes to.  An account that pushes to nearly
-    all of its candidates can get fewer than k.
+    (by a distributed sort, not a driver-side index).  The k are the model's best
+    among all repositories the user does not push to yet.
     """
     from pyspark.ml.recommendation import ALS
 
-    from repograph.operators.rankings import with_global_position
-
     counts = contribs.groupBy("user_id", "repo_id").agg(F.count(F.lit(1)).cast("float").alias("pushes"))
     users = with_global_position(counts.select("user_id").distinct(), [F.col("user_id").asc()], "u")
     repos = with_global_position(counts.select("repo_id").distinct(), [F.col("repo_id").asc()], "i")
@@ -118,8 +163,7 @@ def learned_repo_recommendations(
         coldStartStrategy="drop",
         seed=seed,
     ).fit(ratings)
-    scored = _scored_candidates(model.userFactors, model.itemFactors, depth, strongest)
-    candidates = scored.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
+    candidates = _best_new_items(model.userFactors, model.itemFactors, ratings, k)
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i").asc())
     picked = candidates.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
     user_ids = users.select((F.col("u") - 1).cast("int").alias("u"), "user_id")

@@ -1,9 +1,12 @@
 """Jobs: reruns leave tables unchanged, stopped loops resume."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from repograph.operators import collaboration as collab
+from repograph.operators import recommendations
 from repograph.operators.components import connected_components
 from repograph.operators.iteration import RoundLimitExceeded
 from repograph.operators.pagerank import collaboration_pagerank
@@ -112,3 +115,18 @@ def test_learned_recommendations_recover_held_out_repos(spark):
     top = {r["user_id"]: r["repo_id"] for r in recs.collect()}
     hits = sum(1 for user, repo in top.items() if repo == (user // 100) * 100 + (user % 100) % 5)
     assert hits >= 14
+
+
+def test_best_new_items_equal_scoring_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK", 150)
+    monkeypatch.setattr(recommendations, "CHUNK", 40)
+    rng = random.Random(8)
+    vector = lambda: [rng.randrange(64) / 64 for _ in range(4)]
+    users, items = {u: vector() for u in range(20)}, {i: vector() for i in range(400)}
+    own = {u: set(rng.sample(range(400), 398 if u == 0 else 30)) for u in users}
+    table = lambda rows: spark.createDataFrame(list(rows.items()), "id int, features array<float>")
+    ratings = spark.createDataFrame([(u, i) for u in own for i in own[u]], "u int, i int")
+    got = recommendations._best_new_items(table(users), table(items), ratings, 5).collect()
+    score = lambda u, i: sum(a * b for a, b in zip(users[u], items[i]))
+    best = {(u, i, score(u, i)) for u in users for i in sorted(set(items) - own[u], key=lambda i: (-score(u, i), i))[:5]}
+    assert {tuple(r) for r in got} == best and len(got) == 97
