@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?[^/?#]*(/[^?#]*)"
-MAX_SEGMENTS = 8
-"""Longest path, in segments, that an entry may name; longer entries are refused."""
 
 
 def _host(url: Column) -> Column:
@@ -31,12 +29,12 @@ def _joined(host: Column, segments: Column) -> Column:
     return F.array_join(F.concat(F.array(host), segments), "/")
 
 
-def covering_keys(url: Column) -> Column:
+def covering_keys(url: Column, longest: int) -> Column:
     """All entry keys that cover a URL: its host and each parent domain, alone and
-    with each start of the path."""
+    with each start of the path of up to ``longest`` segments."""
     labels = F.split(_host(url), r"\.")
     hosts = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    path = F.slice(_segments(url), 1, MAX_SEGMENTS)
+    path = F.slice(_segments(url), 1, longest)
     starts = F.transform(F.sequence(F.lit(0), F.size(path)), lambda n: F.slice(path, 1, n))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda s: _joined(h, s))))
     return F.when(F.length(_host(url)) > 0, F.array_distinct(keys))
@@ -50,8 +48,6 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     nothing.  Rows without entry or date are ignored."""
     key = _joined(_host(F.col("entry")), _segments(F.col("entry")))
     rows = entries.filter(F.col("action").isin("add", "remove") & F.col("dated").isNotNull() & (F.length(_host(F.col("entry"))) > 0))
-    long_path = F.size(_segments(F.col("entry"))) > MAX_SEGMENTS
-    key = F.when(long_path, F.raise_error(F.concat(F.lit("path too long: "), "entry")).cast("string")).otherwise(key)
     rows = rows.select("list_name", key.alias("key"), "dated", (F.col("action") == "add").alias("stands"))
     rows = rows.groupBy("list_name", "key", "dated").agg(F.min("stands").alias("stands"))
     history = Window.partitionBy("list_name", "key").orderBy("dated")
@@ -69,7 +65,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Captures without usable URL or fetch time match nothing and are not blocked.
     Repeated rows are judged alike and all returned.  Captures of one host at one
     time are judged once, so a host with a large share of the crawl stays cheap."""
-    pages = captures.select("page_id", "url", "fetched_at", covering_keys(F.col("url")).alias("_keys"))
+    longest = max(entries.agg(F.max(F.size(_segments(F.col("entry"))))).first()[0] or 0, 0)
+    pages = captures.select("page_id", "url", "fetched_at", covering_keys(F.col("url"), longest).alias("_keys"))
     cases = pages.select("_keys", "fetched_at").distinct().select("*", F.explode("_keys").alias("key"))
     listed = validity_intervals(entries)
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))

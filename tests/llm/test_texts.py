@@ -159,6 +159,7 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
             ("spam", "bad.org", "add", day(9)),
             ("adult", "x.net/a/b", "add", day(1)),
             ("adult", None, "add", day(1)),
+            ("adult", "y.net/1/2/3/4/5/6/7/8/9/10", "add", day(1)),
         ],
         "list_name string, entry string, action string, dated timestamp",
     )
@@ -169,6 +170,8 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
         ("http://bad.org:80/z", 20, ["spam:bad.org"]),
         ("http://x.net/a/b/c", 20, ["adult:x.net/a/b"]),
         ("http://x.net/a/bc", 20, []),
+        ("http://y.net/1/2/3/4/5/6/7/8/9/10/11", 5, ["adult:y.net/1/2/3/4/5/6/7/8/9/10"]),
+        ("http://y.net/1/2/3/4/5/6/7/8/9", 5, []),
         ("http://notbad.org", 5, []),
         (None, 5, []),
         ("http://bad.org", None, []),
