@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from repograph.operators.collaboration import collaboration_edges, repo_members
-from repograph.llm.tables import stored
 from repograph.operators.rankings import position_within_group, top_k_per_group, with_global_position
+from repograph.session import stored
 
 BLOCK = 100_000
 """Items that are sent to all workers at a time."""
