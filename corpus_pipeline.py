@@ -13,8 +13,9 @@ from repograph.llm.near_duplicates import near_duplicate_classes
 from repograph.llm.packing import pack_documents
 from repograph.llm.personal_data import without_personal_data
 from repograph.llm.reports import tokenizer_file
-from repograph.llm.tables import broadcast_if_small, stored
+from repograph.llm.tables import broadcast_if_small
 from repograph.llm.toxicity import without_toxic
+from repograph.session import stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
