@@ -1,26 +1,14 @@
-"""Helpers for intermediate tables: durable cuts and distributed numbering."""
+"""Helpers for intermediate tables: distributed numbering and size-checked joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repograph.session import scratch_path
-
 ROWS_PER_SLICE = 50_000
 """Rows of one group numbered by one task in ``numbered``."""
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and read it back.
-
-    Later steps then start from files that outlive a lost executor, and a table
-    that is used several times is computed once."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame, group: str, order: str, as_name: str) -> DataFrame:
     """Add gapless positions from 0 within each ``group``, however large.
 
