@@ -30,7 +30,7 @@ from repograph.sources.archive import (
 )
 from repograph.sources.edge_list import edges_from_lines, read_edge_list, write_edge_list
 from repograph.sources.follow_csv import follow_pairs, following_lists, read_follow_csv
-from repograph.sources.raw_lines import clean_events, rejected_lines, validate_lines
+from repograph.sources.raw_lines import CLEAN_SCHEMA, clean_events, rejected_lines, validate_lines
 from repograph.sources.tables import KeyedTable, publish_table, read_result
 from repograph.sources.user_dump import parse_user_lines
 from repograph.sources.vertex_file import read_vertex_file, write_vertex_file
@@ -127,7 +127,8 @@ def follower_rank_job(
 def sanitize_ingest_job(spark: SparkSession, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Validate raw archive lines in one scan; publish clean events
     partitioned by UTC event date under ``clean`` and quarantined lines with
-    their reason under ``rejected``.  Returns both tables read back."""
+    their reason under ``rejected``.  Returns both tables read back; either may be
+    empty."""
     validated = validate_lines(lines).persist()
     try:
         clean = clean_events(validated).withColumn("event_date", event_date())
@@ -135,7 +136,8 @@ def sanitize_ingest_job(spark: SparkSession, lines: DataFrame, out: str) -> tupl
         publish_table(rejected_lines(validated), f"{out}/rejected")
     finally:
         validated.unpersist()
-    return read_result(spark, f"{out}/clean"), read_result(spark, f"{out}/rejected")
+    clean = read_result(spark, f"{out}/clean", schema=f"{CLEAN_SCHEMA}, event_date date")
+    return clean, read_result(spark, f"{out}/rejected")
 
 
 def events_to_communities_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:

@@ -37,8 +37,15 @@ CLEAN_COLUMNS = [
     "created_at",
 ]
 REJECTED_COLUMNS = ["file_name", "line_no", "line", "reason"]
-
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+CLEAN_SCHEMA = (
+    "file_name string, line_no bigint, event_id bigint, type string, user_id bigint, login string, "
+    "repo_id bigint, repo_name string, created_at timestamp"
+)
+REJECTED_SCHEMA = "file_name string, line_no bigint, line string, reason string"
+"""Declared layouts of stored clean and rejected rows: a table without rows may
+have no file to read its columns from."""
+
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 _TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
@@ -66,7 +73,7 @@ def _field(path: str, kind: str) -> Column:
     if kind == "bigint":
         return F.when(actual == "BIGINT", _get(path, "bigint"))
     if kind == "digits":
-        return F.when((actual == "BIGINT") | ((actual == "STRING") & text.rlike("^[0-9]+$")), text.try_cast("bigint"))
+        return F.when((actual == "BIGINT") | ((actual == "STRING") & text.rlike(r"^[0-9]+\z")), text.try_cast("bigint"))
     if kind == "instant":
         fine = (actual == "STRING") & text.rlike(_TIME_TEXT)
         return F.when(fine, F.try_to_timestamp(text, F.lit(_TIME_PATTERN)))

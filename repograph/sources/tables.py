@@ -30,9 +30,12 @@ def publish_table(
     writer.save(path)
 
 
-def read_result(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan chosen columns of a published table."""
-    df = spark.read.parquet(path)
+def read_result(
+    spark: SparkSession, path: str, columns: list[str] | None = None, schema: str | None = None
+) -> DataFrame:
+    """Scan chosen columns of a published table.  A partitioned table that may hold
+    no rows, and so no files, needs its ``schema``."""
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     return df.select(*columns) if columns else df
 
 

@@ -11,7 +11,13 @@ from repograph.operators import contributions as agg
 from repograph.operators.collaboration import DEFAULT_BLOCK_SIZE
 from repograph.plans.jobs import event_date
 from repograph.sources.archive import ARCHIVE_EVENT_SCHEMA, contributions, flatten_events
-from repograph.sources.raw_lines import CLEAN_COLUMNS, clean_events, rejected_lines, validate_lines
+from repograph.sources.raw_lines import (
+    CLEAN_SCHEMA,
+    REJECTED_SCHEMA,
+    clean_events,
+    rejected_lines,
+    validate_lines,
+)
 from repograph.sources.tables import KeyedTable
 
 LINE_SCHEMA = StructType(
@@ -101,7 +107,8 @@ def stream_sanitize(spark: SparkSession, landing: str, out: str, files_per_batch
     """Validate landed raw line files; clean rows go to ``<out>/clean``
     partitioned by UTC event date, rejected lines with their reason to
     ``<out>/rejected``.  Each batch writes its own ``batch=<id>`` folders
-    with overwrite, so a replayed batch replaces its earlier attempt."""
+    with overwrite, so a replayed batch replaces its earlier attempt.  Both tables
+    may be empty, also before the first file lands."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         validated = validate_lines(batch).persist()
@@ -110,10 +117,10 @@ def stream_sanitize(spark: SparkSession, landing: str, out: str, files_per_batch
         rejected_lines(validated).write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
         validated.unpersist()
 
+    handle(spark.createDataFrame([], LINE_SCHEMA), -1)
     _run(line_stream(spark, landing, files_per_batch), handle, f"{out}/_checkpoint")
-    clean = spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
-    rejected = spark.read.parquet(f"{out}/rejected").select("file_name", "line_no", "line", "reason")
-    return clean, rejected
+    clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean")
+    return clean, spark.read.schema(REJECTED_SCHEMA).parquet(f"{out}/rejected")
 
 
 def new_pairs(new: DataFrame, old: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
