@@ -12,6 +12,7 @@ from repograph.llm.language_model import language_model_scores
 from repograph.llm.near_duplicates import near_duplicate_classes
 from repograph.llm.packing import pack_documents
 from repograph.llm.personal_data import personal_data_spans
+from repograph.llm.pieces import round_trip_digests
 from repograph.llm.sharding import shard_documents
 from repograph.llm.toxicity import toxicity_scores
 from repograph.llm.vector_search import top_inner_products
@@ -65,3 +66,8 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in sequences of 2048."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's subword ids and of the text they decode to."""
+    return round_trip_digests(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
