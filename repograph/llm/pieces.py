@@ -35,6 +35,29 @@ LONGEST_KNOWN = 64
 TEXTS_AT_ONCE = 64
 
 
+class Successors(dict):
+    """Whether each piece agrees with the one before it, found out when first asked."""
+
+    def __init__(self, before: str, scores: dict[str, float]):
+        super().__init__()
+        self.before, self.scores = before, scores
+
+    def __missing__(self, piece: str) -> bool:
+        self[piece] = agrees = merged(self.before + piece, self.scores) == ([self.before, piece] if self.before else [piece])
+        return agrees
+
+
+def merged(text: str, scores: dict[str, float]) -> list[str]:
+    """Encode a short text by joining the best pair, the first of equals, at a time."""
+    parts = list(text)
+    while True:
+        pairs = [(-scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]
+        if not pairs:
+            return parts
+        at = min(pairs)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
 class PieceEncoder(dict):
     """Encodes texts with a merge-type sentencepiece model that falls back to bytes.
 
@@ -58,20 +81,13 @@ class PieceEncoder(dict):
         self.automaton.make_automaton()
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else ".+", re.DOTALL)
-        self.agree = lru_cache(1 << 18)(self._agree)
-
-    def _merged(self, text: str) -> list[str]:
-        """Encode a short text by joining the best pair, the first of equals, at a time."""
-        parts = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not pairs:
-                return parts
-            at = min(pairs)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        self.after: dict[str, Successors] = {}
 
-    def _agree(self, before: str, piece: str) -> bool:
-        return self._merged(before + piece) == ([before, piece] if before else [piece])
+    def _successors(self, before: str) -> Successors:
+        known = self.after.get(before)
+        if known is None:
+            known = self.after[before] = Successors(before, self.scores)
+        return known
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word; characters without a piece stand alone."""
@@ -79,35 +95,40 @@ class PieceEncoder(dict):
         starts = [[1] for _ in word]
         for end, length in self.automaton.iter(word):
             starts[end + 1 - length].append(length)
-        failed = bytearray(len(word) // 8 + 1)
-        pieces, at = [], 0
-        choice = [len(lengths) for lengths in starts[:1]]
-        while at < len(word):
-            while choice[-1]:
-                choice[-1] -= 1
-                end = at + starts[at][choice[-1]]
+        pieces, at, size, failed = [], 0, len(word), None
+        agrees = self._successors("")
+        while at < size:
+            lengths = starts[at]
+            while lengths:
+                end = at + lengths.pop()
+                if failed and failed[end >> 3] >> (end & 7) & 1:
+                    continue
                 piece = word[at:end]
-                if not failed[end >> 3] >> (end & 7) & 1 and self.agree(pieces[-1] if pieces else "", piece):
+                if agrees[piece]:
                     pieces.append(piece)
                     at = end
-                    choice.append(len(starts[at]) if at < len(word) else 0)
+                    agrees = self._successors(piece)
                     break
             else:
+                failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
-                choice.pop()
                 at -= len(pieces.pop())
+                agrees = self._successors(pieces[-1] if pieces else "")
         return pieces
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        found = []
-        for piece in self.split(word):
-            known = self.ids.get(piece)
-            found += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
+        pieces = self.split(word)
+        try:
+            found = tuple([self.ids[piece] for piece in pieces])
+        except KeyError:
+            spelt = [[self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()] for p in pieces]
+            found = tuple(chain.from_iterable(spelt))
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+            self.after.clear()
         if len(word) <= LONGEST_KNOWN:
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-            self[word] = tuple(found)
-        return tuple(found)
+            self[word] = found
+        return found
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text between the begin and end ids."""
@@ -125,6 +146,12 @@ def _lists(lists: list[list[int]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(chain.from_iterable(lists), pa.int32()))
 
 
+def _arrays(lists: pa.ListArray) -> list[np.ndarray | None]:
+    """Each list as an array; null lists stay null."""
+    values, offsets = np.asarray(lists.values), lists.offsets.to_pylist()
+    return [values[a:b] if valid else None for a, b, valid in zip(offsets, offsets[1:], lists.is_valid().to_pylist())]
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
@@ -155,7 +182,7 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _encoder(model_file).model
         for batch in _slices(batches):
-            texts = [None if ids is None else model.decode(ids) for ids in batch.column("ids").to_pylist()]
+            texts = [None if ids is None else model.decode(ids.tolist()) for ids in _arrays(batch.column("ids"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
@@ -168,13 +195,12 @@ def round_trip_digests(documents: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _encoder(model_file).model
         for batch in _slices(batches):
-            every = batch.column("ids").to_pylist()
-            packed = [np.array(ids, dtype="<u4").tobytes() for ids in every]
+            every = _arrays(batch.column("ids"))
             columns = [
                 batch.column("doc_id"),
                 pa.array([len(ids) for ids in every], pa.int64()),
-                pa.array([hashlib.sha256(ids).hexdigest() for ids in packed]),
-                pa.array([hashlib.sha256(model.decode(ids).encode()).hexdigest() for ids in every]),
+                pa.array([hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in every]),
+                pa.array([hashlib.sha256(model.decode(ids.tolist()).encode()).hexdigest() for ids in every]),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
