@@ -34,6 +34,9 @@ from repograph.operators.iteration import (
 )
 
 DEFAULT_MAX_ROUNDS = 100
+HEAVY = 1_000
+"""Vertices whose edges are spread over all tasks; any other vertex then has less than
+a thousandth of all edges."""
 
 
 def _orient(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -45,14 +48,28 @@ def _orient(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
+def _with_minimum(e: DataFrame, low: DataFrame, key: str, other: str) -> DataFrame:
+    """Add to each edge the ``m`` that ``low`` has for its vertex ``key``, if any.
+
+    A giant component ends as one star, so a plain join would send most edges to the
+    task of its centre.  The ``HEAVY`` vertices with most edges are looked up in a broadcast
+    table instead, and their edges spread by a salt that matches nothing in ``low``."""
+    heaviest = e.groupBy(key).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(HEAVY)
+    heavy = heaviest.join(low, key, "left").select(key, F.col("m").alias("heavy_m"), F.lit(True).alias("heavy"))
+    salted = e.join(F.broadcast(heavy), key, "left").withColumn("salt", F.when(F.col("heavy"), F.xxhash64(other)).otherwise(0))
+    # Always 0, but no constant: the optimizer would take that out of the join's keys.
+    zero = F.pmod(F.xxhash64(key), F.lit(1))
+    found = salted.join(low.withColumn("salt", zero), [key, "salt"], "left")
+    return found.select("hi", "lo", F.coalesce("heavy_m", "m").alias("m"))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     low = e.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
-    return e.join(low, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    return _with_minimum(e, low, "lo", "hi").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = e.join(low, "hi")
+    moved = _with_minimum(e, e.groupBy("hi").agg(F.min("lo").alias("m")), "hi", "lo")
     return (
         moved.select("hi", F.col("m").alias("lo"))
         .unionAll(moved.filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), "m"))
@@ -60,20 +77,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     )
 
 
-def _with_flags(e: DataFrame) -> DataFrame:
-    """Mark edges that keep the edge set from being a star forest: their
-    ``hi`` has another ``lo``, or their ``lo`` is itself some edge's ``hi``."""
-    fan = e.groupBy("hi").agg(F.count(F.lit(1)).alias("fan"))
-    his = e.select(F.col("hi").alias("lo")).distinct().withColumn("lo_is_hi", F.lit(True))
-    return (
-        e.join(fan, "hi")
-        .join(his, "lo", "left")
-        .select(
-            "hi",
-            "lo",
-            ((F.col("fan") > 1) | F.col("lo_is_hi").isNotNull()).alias("open"),
-        )
-    )
+def _is_star_forest(e: DataFrame) -> bool:
+    """Whether every vertex is either a centre or has exactly one ``lo``."""
+    ends = e.select(F.col("hi").alias("v"), F.lit(1).alias("below")).unionAll(e.select("lo", F.lit(0)))
+    each = ends.groupBy("v").agg(F.sum("below").alias("below"), F.min("below").alias("least"))
+    return each.filter(F.col("below") > F.col("least")).isEmpty()
 
 
 def connected_components(
@@ -103,22 +111,14 @@ def _star_rounds(
     spark, oriented: DataFrame, state_folder: str | None, save_every: int, max_rounds: int
 ) -> DataFrame:
     runner = RoundRunner(spark, state_folder, save_every)
-    still_open = F.col("open")
-    resumed = runner.resume()
-    if resumed is not None:
-        r, e = resumed
-        e, pending = runner.step(r, e, still_open, save=False)
-    else:
-        r = 0
-        e, pending = runner.step(0, _with_flags(oriented), still_open, save=True)
-    while pending:
+    start, e = runner.resume() or (0, runner.step(0, oriented, F.lit(False), save=True)[0])
+    r = start
+    while not _is_star_forest(e):
         if r >= max_rounds:
             raise RoundLimitExceeded(f"components not final after {max_rounds} rounds")
-        nxt = _small_star(_large_star(e.select("hi", "lo")))
         r += 1
-        e, pending = runner.step(r, _with_flags(nxt), still_open)
-    e = runner.finish(r, e)
-    return e
+        e, _ = runner.step(r, _small_star(_large_star(e)), F.lit(False))
+    return runner.finish(r, e) if r > start else e
 
 
 def _labels(e: DataFrame, edges: DataFrame, src: str, dst: str, vertices: DataFrame | None) -> DataFrame:

@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 from repograph.session import checkpoint_dir
 
 
-def state_of(folder: str | None, rows: DataFrame) -> str | None:
-    """The part of a state folder that belongs to the input ``rows``.
+def state_of(folder: str | None, rows: DataFrame, **settings: float) -> str | None:
+    """The part of a state folder that belongs to the input ``rows`` and the ``settings``.
 
-    Its name comes from the number of rows and an order-free sum of their hashes,
-    so state saved for other input is never resumed."""
+    Its name comes from the number of rows, an order-free sum of their hashes and the
+    settings, so state saved for another computation is never resumed."""
     if folder is None:
         return None
     total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
     seen = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(total, F.lit(0)).alias("sum")).first()
-    return f"{folder.rstrip('/')}/rows{seen['n']}-{int(seen['sum']) & 0xFFFFFFFFFFFFFFFF:016x}"
+    name = f"rows{seen['n']}-{int(seen['sum']) & 0xFFFFFFFFFFFFFFFF:016x}"
+    return "-".join([f"{folder.rstrip('/')}/{name}", *[f"{key}{value}" for key, value in settings.items()]])
 
 
 class RoundStore:

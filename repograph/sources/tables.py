@@ -1,18 +1,20 @@
 """Published result tables.
 
 ``publish_table`` overwrites a Parquet table with chosen columns; a rerun on
-the same input writes the same rows.  ``KeyedTable`` is a versioned table
-with keyed upserts for results that are updated in place (a new row replaces
-the stored row with the same key): each upsert writes a complete new version
-next to the old one and records it in an append-only version log, so readers
-never see a half-written table and a stopped upsert leaves the previous
-version current.
+the same input writes the same rows.  ``KeyedTable`` is for results that are
+updated in place (a new row replaces the stored row with the same key): an
+update rewrites only the buckets that hold its keys, and a stopped update
+leaves the previous version current.
 """
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def publish_table(
@@ -47,66 +49,75 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> Da
 
 
 class KeyedTable:
-    """A Parquet table at ``path`` versioned as ``v<n>`` folders plus a
-    ``_versions`` log; the current version is the largest logged one."""
+    """A Parquet table at ``path`` updated by key.
+
+    Rows lie in ``buckets`` by a hash of their key.  An update writes the buckets it
+    touches to a folder ``v<n>`` of its own and lists them in the ``_versions`` log; all
+    other buckets stay where an earlier version put them.  The log entry comes last, so
+    readers never see a half-written update."""
+
+    LOG = "version long, bucket int, schema string"
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self.buckets = buckets
         self._log_ready = False
 
-    @property
-    def _log(self) -> str:
-        return f"{self.path}/_versions"
-
-    def folder(self, v: int) -> str:
-        """Folder of version ``v``."""
-        return f"{self.path}/v{v:06d}"
-
-    def version(self, before: int | None = None) -> int | None:
-        """The current version, or the last one below ``before``.
-
-        An empty append creates the version log if it is missing (and adds
-        nothing otherwise), so the log can always be read."""
+    def _versions(self, before: int | None) -> DataFrame:
+        """The log up to the last version below ``before``.  An empty append creates it
+        if it is missing (and adds nothing otherwise), so it can always be read."""
         if not self._log_ready:
-            self.spark.createDataFrame([], "version long").write.mode("append").parquet(self._log)
+            self.spark.createDataFrame([], self.LOG).write.mode("append").parquet(f"{self.path}/_versions")
             self._log_ready = True
-        log = self.spark.read.parquet(self._log)
-        if before is not None:
-            log = log.filter(F.col("version") < before)
-        v = log.agg(F.max("version").alias("v")).first()["v"]
-        return None if v is None else int(v)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        v = self.version(before)
-        return None if v is None else self.spark.read.parquet(self.folder(v))
-
-    def commit(self, rows: DataFrame, version: int | None = None, log: bool = True) -> int:
-        """Write ``rows`` as the next (or the given) version and, unless
-        ``log`` is false, record it as the current version."""
-        if version is None:
-            current = self.version()
-            version = 0 if current is None else current + 1
-        rows.write.mode("overwrite").parquet(self.folder(version))
-        if log:
-            self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
-                self._log
-            )
-        return version
+        log = self.spark.read.schema(self.LOG).parquet(f"{self.path}/_versions")
+        return log if before is None else log.filter(F.col("version") < before)
+
+    def version(self, before: int | None = None) -> int | None:
+        """The current version, or the last one below ``before``."""
+        return self._versions(before).agg(F.max("version")).first()[0]
+
+    def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame | None:
+        """The table, as it stood before a version if one is given; ``only`` some buckets
+        of it if they are given.  None if nothing was stored."""
+        latest = F.max(F.struct("version", "schema")).alias("at")
+        found = self._versions(before).groupBy("bucket").agg(latest).select("bucket", "at.*").collect()
+        if not found:
+            return None
+        schema = StructType.fromJson(json.loads(max((r.version, r.schema) for r in found)[1]))
+        held: dict[int, list[int]] = {}
+        for row in found:
+            if only is None or row.bucket in only:
+                held.setdefault(row.version, []).append(row.bucket)
+        parts = [self.spark.createDataFrame([], schema)]
+        for version, buckets in held.items():
+            stored = self.spark.read.schema(StructType([*schema, StructField("_bucket", IntegerType())]))
+            rows = stored.parquet(f"{self.path}/v{version:06d}").filter(F.col("_bucket").isin(buckets))
+            parts.append(rows.select(schema.names))
+        return reduce(DataFrame.unionAll, parts[1:] or parts)
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> int:
-        """Replace rows by key with ``updates`` and commit a new version.
+        """Replace rows by key with ``updates`` and make that the current version.
 
-        With an explicit ``version`` the merge starts from the last version
-        below it, so replaying the same numbered update (after a restart)
-        rewrites the same result instead of applying it twice."""
-        base = self.version(before=version)
+        With an explicit ``version`` the update starts from the last version below it, so
+        replaying the same numbered update (after a restart) stores the same rows again
+        instead of applying them twice."""
         if version is None:
-            version = 0 if base is None else base + 1
-        if base is None:
-            merged = updates
-        else:
-            current = self.spark.read.parquet(self.folder(base))
-            merged = upsert_by_key(current, updates, self.keys)
-        return self.commit(merged, version)
+            last = self.version()
+            version = 0 if last is None else last + 1
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        updates = updates.persist()
+        try:
+            touched = [r[0] for r in updates.select(bucket).distinct().collect()]
+            current = self.read(before=version, only=touched)
+            merged = updates if current is None else upsert_by_key(current, updates, self.keys)
+            dealt = merged.withColumn("_bucket", bucket).repartition("_bucket")
+            dealt.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/v{version:06d}")
+        finally:
+            updates.unpersist()
+        # The first version lists all buckets, so that an empty table has its columns.
+        listed = touched if current is not None else range(self.buckets)
+        log = self.spark.createDataFrame([(version, b, merged.schema.json()) for b in listed], self.LOG)
+        log.coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")
+        return version

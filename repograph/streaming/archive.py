@@ -167,15 +167,10 @@ def stream_collaboration_edges(spark: SparkSession, landing: str, out: str, file
         pairs = new_pairs(new, old_members)
         added = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
         if old_edges is None:
-            merged = added.select("src", "dst", F.col("w").alias("weight"))
-        else:
-            merged = old_edges.join(added, ["src", "dst"], "full").select(
-                "src",
-                "dst",
-                (F.coalesce("weight", F.lit(0)) + F.coalesce("w", F.lit(0))).alias("weight"),
-            )
-        edges_table.commit(merged, version=batch_id)
-        members_table.commit(old_members.unionByName(new), version=batch_id)
+            old_edges = spark.createDataFrame([], "src long, dst long, weight long")
+        weight = F.coalesce("weight", F.lit(0)) + F.col("w")
+        edges_table.upsert(added.join(old_edges, ["src", "dst"], "left").select("src", "dst", weight.alias("weight")), version=batch_id)
+        members_table.upsert(new, version=batch_id)
         new.unpersist()
 
     _run(pushes, handle, f"{out}/_checkpoint")
