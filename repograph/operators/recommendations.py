@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from repograph.operators.collaboration import collaboration_edges, repo_members
+from repograph.operators.collaboration import collaboration_edges, repo_members, shared_memberships, star_edges
+from repograph.operators.components import connected_components
 from repograph.operators.rankings import position_within_group, top_k_per_group, with_global_position
 from repograph.session import stored
 
@@ -210,3 +211,26 @@ def related_repositories(contribs: DataFrame, k: int = 5) -> DataFrame:
     both = scored.select(F.inline(ends), "shared", "similarity")
     best = top_k_per_group(both, "repo_id", k, [F.desc("similarity"), F.desc("shared"), F.asc("related_id")])
     return best.select("repo_id", "position", "related_id", "shared", "similarity")
+
+
+def recommendation_hits(contribs: DataFrame, split: str, k: int = 5) -> DataFrame:
+    """How many later pushes to new repositories two recommenders foresee, in one row.
+
+    Both learn from pushes before ``split`` (those without a time included) and name up to ``k``
+    repositories for each user.  Held out are the user-repository pairs, by repository name, that
+    have a later push and no earlier one.  ``popularity`` recommends by community,
+    ``learned`` by the model; each rate is null if nothing is held out."""
+    later = F.coalesce(F.col("created_at") >= F.lit(split).cast("timestamp"), F.lit(False))
+    past = stored(contribs.filter(~later), "past-pushes")
+    held = contribs.filter(later).select("user_id", "repo_name").distinct().join(past, ["user_id", "repo_name"], "left_anti")
+    components = connected_components(star_edges(shared_memberships(past)), "hi", "lo")
+    popular = repo_recommendations(repo_members(past), components, k)
+    # The model only needs some key for a repository; here it is the name.
+    learned = learned_repo_recommendations(past.withColumn("repo_id", F.col("repo_name")), k).withColumnRenamed("repo_id", "repo_name")
+    for name, found in (("popularity", popular), ("learned", learned)):
+        held = held.join(found.select("user_id", "repo_name", F.lit(1).alias(name)), ["user_id", "repo_name"], "left")
+    counts = held.agg(F.count(F.lit(1)).alias("held_out"), F.count("learned").alias("learned_hits"), F.count("popularity").alias("popularity_hits"))
+    rate = lambda hits: F.try_divide(hits, "held_out")
+    return counts.select(
+        "held_out", "learned_hits", rate("learned_hits").alias("learned_rate"), "popularity_hits", rate("popularity_hits").alias("popularity_rate")
+    )

@@ -10,7 +10,7 @@ afresh.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repograph.functions import utc_date
@@ -24,13 +24,12 @@ from repograph.operators.rankings import leaderboard_order, top_k
 from repograph.sources.archive import (
     ARCHIVE_EVENT_SCHEMA,
     contributions,
-    flatten_events,
     push_contributions,
     read_archive_json,
 )
 from repograph.sources.edge_list import edges_from_lines, read_edge_list, write_edge_list
 from repograph.sources.follow_csv import follow_pairs, following_lists, read_follow_csv
-from repograph.sources.raw_lines import CLEAN_SCHEMA, clean_events, rejected_lines, validate_lines
+from repograph.sources.raw_lines import CLEAN_SCHEMA, clean_events, read_hourly_files, rejected_lines, validate_lines
 from repograph.sources.tables import KeyedTable, publish_table, read_result
 from repograph.sources.user_dump import parse_user_lines
 from repograph.sources.vertex_file import read_vertex_file, write_vertex_file
@@ -176,6 +175,37 @@ def top_followed(follower_ranks: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def flat_events(spark: SparkSession, events_path: str) -> DataFrame:
-    """Flat event rows of an archive event table."""
-    return flatten_events(read_events(spark, events_path))
+def hourly_files_job(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Read the archive's hourly files below ``path`` and report per file what arrived.
+
+    ``hour`` comes from the file's name, ``YYYY-MM-DD-H.json.gz``, and is null for other names.
+    ``lines`` are ``events`` (clean), ``broken`` (no JSON object) or ``invalid``; ``late`` events
+    happened before the file's hour.  ``missing_hours`` counts the hours without a file since
+    the latest earlier one with a file.  Publishes the report as ``files`` and the text of all
+    broken and invalid lines, with their reason, as ``rejected``."""
+    validated = validate_lines(read_hourly_files(spark, path)).persist()
+    try:
+        publish_table(rejected_lines(validated), f"{out}/rejected", ["file_name", "line", "reason"])
+        name = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]|1[0-9]|2[0-3])\.json\.gz\z"
+        part = lambda i: F.regexp_extract("file_name", name, i)
+        hour = F.try_to_timestamp(F.concat(part(1), F.lit(" "), F.lpad(part(2), 2, "0"), F.lit("+00")), F.lit("yyyy-MM-dd HHx"))
+        bad = F.col("reason").isNotNull()
+        counts = validated.withColumn("hour", F.when(part(1) != "", hour)).groupBy("file_name", "hour").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(~bad).alias("events"),
+            F.count_if(F.col("reason") == "malformed").alias("broken"),
+            F.count_if(bad & (F.col("reason") != "malformed")).alias("invalid"),
+            F.count_if(~bad & (F.col("created_at") < F.col("hour"))).alias("before"),
+        )
+        publish_table(counts, f"{out}/counts")
+    finally:
+        validated.unpersist()
+    counts = read_result(spark, f"{out}/counts")
+    # One row for each hour of the calendar: small however large the archive is.
+    hours = counts.filter("hour is not null").select("hour").distinct()
+    since = (F.unix_seconds("hour") - F.unix_seconds(F.lag("hour").over(Window.orderBy("hour")))) / 3600
+    gaps = hours.withColumn("missing_hours", (since - 1).cast("bigint"))
+    late = F.when(F.col("hour").isNotNull(), F.col("before")).alias("late")
+    report = counts.join(gaps, "hour", "left")
+    publish_table(report.select("file_name", "hour", "lines", "events", "broken", "invalid", late, "missing_hours"), f"{out}/files")
+    return read_result(spark, f"{out}/files")

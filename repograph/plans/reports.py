@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repograph.operators import activity
 from repograph.operators import collaboration as collab
 from repograph.operators import communities as comm
 from repograph.operators import contributions as agg
-from repograph.operators import lookups
+from repograph.operators import groups, lookups
 from repograph.operators.commits import commit_log as unpack_commits
 from repograph.operators.components import connected_components
 from repograph.operators.export import community_links as links_table
@@ -32,6 +33,7 @@ from repograph.operators.rankings import (
 )
 from repograph.operators.recommendations import follow_recommendations as recommend_follows
 from repograph.operators.recommendations import learned_repo_recommendations as learned
+from repograph.operators.recommendations import recommendation_hits
 from repograph.operators.recommendations import related_repositories as related
 from repograph.operators.recommendations import repo_recommendations as recommend
 from repograph.plans import jobs, merges, published
@@ -624,3 +626,36 @@ def community_site_job(spark: SparkSession, folder: str) -> DataFrame:
     jobs.collaboration_graph_job(spark, f"{out}/edge_file", out, _directory(spark, folder))
     jobs.follower_rank_job(spark, _table(spark, folder, "follower_edges"), _table(spark, folder, "user_dump"), out)
     return published.answer_requests(spark, out, _table(spark, folder, "roster_requests"))
+
+
+# Groups, trends and paths -------------------------------------------------------
+
+
+def dense_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Closely knit groups of collaborators within the connected communities."""
+    return groups.dense_communities(collab.collaboration_edges(_pushes(spark, folder)))
+
+
+def engaged_core(spark: SparkSession, folder: str) -> DataFrame:
+    """How densely connected a group each contributor belongs to."""
+    return groups.core_numbers(collab.collaboration_edges(_pushes(spark, folder)))
+
+
+def learned_repo_recommendations_eval(spark: SparkSession, folder: str, split: str = "2025-12-01T00:00:00Z") -> DataFrame:
+    """Hits of learned and of popular recommendations among the pushes after ``split``."""
+    return recommendation_hits(_pushes(spark, folder), split)
+
+
+def trending_repositories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's ten repositories with the greatest rise in stars."""
+    return activity.trending_repositories(_events(spark, folder))
+
+
+def activity_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each repository's push activity changed most."""
+    return activity.activity_shifts(_events(spark, folder))
+
+
+def contributor_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """What accounts do at a repository before they first push to it."""
+    return activity.contributor_paths(_events(spark, folder))

@@ -70,12 +70,6 @@ FLAT_EVENT_COLUMNS = [
 CONTRIBUTION_COLUMNS = ["event_id", "user_id", "login", "repo_id", "repo_name", "created_at"]
 
 
-def read_archive_events(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a Parquet archive event table.  Columns are pruned by the caller's
-    projection (nested fields included), filters are pushed into the scan."""
-    return spark.read.parquet(path)
-
-
 def read_archive_json(spark: SparkSession, path: str) -> DataFrame:
     """Scan raw JSON-lines archive files with the declared narrow schema,
     returning the archive table layout (``event_id`` parsed from ``id``)."""

@@ -9,7 +9,7 @@ the first failing check, so clean and rejected rows partition the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = {
@@ -118,15 +118,9 @@ def sanitize_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean_events(validated), rejected_lines(validated)
 
 
-def read_raw_lines(spark, path: str) -> DataFrame:
-    """Read JSON-lines archive files as raw text with file name and 1-based
-    line number (numbered within each file by its byte offset order)."""
-    from pyspark.sql.window import Window
-
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+def read_hourly_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the archive's compressed hourly files, stored below ``path`` in one folder
+    ``file_name=<name>`` each.  Only a line feed ends a line.  ``line_no`` is null: numbering
+    would need all lines of a file in one task."""
+    raw = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path)
+    return raw.select("file_name", F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
