@@ -1,22 +1,29 @@
-"""Corpus language model over exact word and bigram counts.
+"""Corpus language model in a log-frequency Bloom filter.
 
-A text is scored by a smoothed bigram model learnt from the corpus.  Every word
-is a context, and every bigram seen ``LEAST`` times is kept, at any corpus size.
-For a context h with kept continuations,
+A text is scored by a smoothed bigram model learnt from the corpus.  Every bigram seen
+``LEAST`` times is kept, at any corpus size, in a Bloom filter that also holds how often it
+was seen: a bigram of level j, seen 2^(j-1) times or more, is entered together with each
+level from 1 to j.  Probing for level 1, 2, ... until one is missing gives the level back.
 
-    P(w | h) = count(h, w) / (count(h) + 1) + rest(h) * P(w)
+For a context h and a word w, with q the least count of their level,
 
-where ``rest(h)`` is the share of h's continuations that are not kept, which makes
-the probabilities of a context sum to one.  ``P(w)`` is the add-0.1 estimate from
-exact word counts.
+    P(w | h) = (1 - BACK_OFF) * q / c(h)   if the bigram is in the filter
+    P(w | h) = BACK_OFF * P(w)             otherwise
 
-A text has the same tokens as contexts and as words, so its log probability is the
-sum of log(rest(t) * P(t)) over its tokens, and a gain for each kept bigram in it.
-Both come from distributed joins; only frequent words are sent to all workers."""
+``P(w)`` is the add-0.1 estimate from exact word counts.  ``c(h)`` is the exact count of a frequent
+context, and the most that its level allows for a rare one, which is in the filter too.  So a
+known bigram never gets more than its share of its context, and at least a quarter of it.  In
+about 1 of 800 cases the filter takes an unknown bigram for a known one, or a level for the next.
+
+The filter is cut into buckets of bounded size, by bigrams for frequent contexts and by
+context for rare ones, so that a bigram and its context lie together and no context
+overfills a bucket.  Workers get as many buckets at a time as fit ``SEGMENT_BYTES`` and score the
+tokens that belong there; the corpus is read once for each such segment."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +31,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repograph.llm.tables import crc32_of
-from repograph.llm.words import word_hashes
+from repograph.llm.words import mix, word_hashes
 from repograph.session import stored
 
 LEAST = 2
 """Occurrences from which a bigram is kept."""
-FREQUENT_SHARE = 2.0**-17
-"""Words of at least this share of the training tokens are looked up in a broadcast
-table, all others by a join; the result is the same."""
+BACK_OFF = 0.4
+"""Probability that a context leaves to words that did not follow it."""
+FREQUENT_SHARE = 2.0**-20
+"""Words of at least this share of the training tokens are known exactly to all workers;
+there are at most 2^20 of them.  Counts of other words come by a join."""
+BUCKET_TOKENS = 1 << 21
+"""Training tokens whose bigrams share a bucket, on average."""
+SEGMENT_BYTES = 64 << 20
+"""Bytes of the filter that workers hold at a time."""
+BITS, PROBES = 14, 10
+"""Bits of the filter for each entry, and bits that an entry sets."""
 END = np.uint64(0x5DEECE66D1234567)
 """Hash of the token that ends each text; it is also the context of the first word."""
 
-LOCAL = (
-    "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-)
+PARTIAL = "doc_id long, held_out boolean, row long, n_tokens long, known long, base double, score double, rare array<long>, backed array<boolean>"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,77 +84,154 @@ def _find(table: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(table[at] == words, at, -1) if len(table) else np.full(len(words), -1)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            yield batch.slice(at, 1000)
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens, _ = _tokens(batch.column("text"))
-        context = _contexts(tokens)
-        order = np.lexsort((tokens, context))
-        context, tokens = context[order], tokens[order]
-        new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (tokens[1:] != tokens[:-1]))[: len(tokens)])
-        n = np.diff(np.append(new, len(tokens)))
-        columns = [pa.array(context[new].view(np.int64)), pa.array(tokens[new].view(np.int64)), pa.array(n, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
+def _grams(tokens: np.ndarray, frequent: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and bucket of each token's bigram, and whether its context is frequent."""
+    context = _contexts(tokens)
+    gram = mix(context * np.uint64(3) + tokens)
+    exact = _find(frequent, context) >= 0
+    return gram, (np.where(exact, gram, context) % np.uint64(buckets)).astype(np.int64), exact
 
 
-def _list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each token: its text's ``row``, its context and its word."""
-    for batch in _slices(batches):
-        tokens, counts = _tokens(batch.column("text"))
-        row = np.repeat(batch.column("row").to_numpy(zero_copy_only=False), counts)
-        columns = [pa.array(row), pa.array(_contexts(tokens).view(np.int64)), pa.array(tokens.view(np.int64))]
-        yield pa.RecordBatch.from_arrays(columns, names=["row", "context", "word"])
+def _bits(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of an entry in a filter of so many bits, one after another."""
+    place = mix(keys + np.uint64(level))
+    step = mix(place) | np.uint64(1)
+    for _ in range(PROBES):
+        yield (place % sizes).astype(np.int64)
+        place = place + step
 
 
-def _scorer(shared):
-    """Sums over the frequent words of each text, and a list of its other words."""
+def _count_grams(shared, buckets: int):
+    """Tally bigrams, and rare contexts, for each bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        frequent = shared.value["words"]
+        for batch in _slices(batches, 2500):
+            tokens, _ = _tokens(batch.column("text"))
+            gram, bucket, exact = _grams(tokens, frequent, buckets)
+            rare = ~exact
+            gram, bucket = np.concatenate([gram, _contexts(tokens)[rare]]), np.concatenate([bucket, bucket[rare]])
+            order = np.lexsort((gram, bucket))
+            gram, bucket = gram[order], bucket[order]
+            new = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (bucket[1:] != bucket[:-1]))[: len(gram)])
+            n = np.diff(np.append(new, len(gram))).astype(np.uint32)
+            gram, bucket = gram[new], bucket[new]
+            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+            ends = np.append(starts[1:], len(bucket))
+            rows = [(int(bucket[a]), gram[a:b].tobytes(), n[a:b].tobytes()) for a, b in zip(starts, ends)]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "grams", "n"])
+
+    return run
+
+
+def _fill(tallies: pa.Table) -> pa.Table:
+    """The filter of one bucket: each kept entry with all levels up to its own."""
+    grams, n = (np.frombuffer(b"".join(tallies.column(c).to_pylist()), dtype=t) for c, t in (("grams", np.uint64), ("n", np.uint32)))
+    grams, which = np.unique(grams, return_inverse=True)
+    n = np.bincount(which, weights=n, minlength=len(grams))
+    grams, levels = grams[n >= LEAST], np.frexp(n[n >= LEAST])[1]
+    size = max(64, -(-int(levels.sum()) * BITS // 64) * 64)
+    bits = np.zeros(size, dtype=np.uint8)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for places in _bits(grams[levels >= level], level, np.uint64(size)):
+            bits[places] = 1
+    bucket = tallies.column("bucket")[0].as_py()
+    return pa.table({"bucket": pa.array([bucket], pa.int64()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+
+class CountFilter:
+    """Some consecutive buckets of the filter, numbered from ``first``."""
+
+    def __init__(self, first: int, last: int, buckets: dict[int, bytes]):
+        parts = [buckets.get(b, b"") for b in range(first, last + 1)]
+        self.first, self.last = first, last
+        self.sizes = np.array([8 * len(p) for p in parts], dtype=np.uint64)
+        self.starts = np.cumsum(self.sizes).astype(np.int64) - self.sizes.astype(np.int64)
+        self.bytes = b"".join(parts)
+
+    def levels(self, bucket: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 if it is not in the filter."""
+        data = np.frombuffer(self.bytes, dtype=np.uint8)
+        starts, sizes = self.starts[bucket - self.first], self.sizes[bucket - self.first]
+        out, left, level = np.zeros(len(keys), dtype=np.int64), np.flatnonzero(sizes > 0), 0
+        while len(left):
+            level += 1
+            held = np.arange(len(left))
+            for probe in range(PROBES):
+                # Most keys fail at once, so places are worked out for those still held.
+                place = mix(keys[left[held]] + np.uint64(level))
+                at = ((place + np.uint64(probe) * (mix(place) | np.uint64(1))) % sizes[left[held]]).astype(np.int64) + starts[left[held]]
+                held = held[data[at >> 3] >> (at & 7) & 1 == 1]
+            left = left[held]
+            out[left] = level
+        return out
+
+
+def _scorer(shared, part, buckets: int):
+    """Sums over the tokens of each text that belong to one part of the filter; rare words
+    are listed, with whether their context backs off to them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts, single = (shared.value[name] for name in ("words", "n", "single"))
+        known_grams = part.value
         for batch in _slices(batches):
-            tokens, counts = _tokens(batch.column("text"))
-            starts = np.cumsum(counts) - counts
-            word = _find(m["words"], tokens)
+            tokens, lengths = _tokens(batch.column("text"))
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            gram, bucket, exact = _grams(tokens, words, buckets)
+            here = np.flatnonzero((bucket >= known_grams.first) & (bucket <= known_grams.last))
+            context, tokens, text, gram, bucket, exact = (x[here] for x in (_contexts(tokens), tokens, text, gram, bucket, exact))
+            level = known_grams.levels(bucket, gram)
+            known = np.flatnonzero(level)
+            share = np.zeros(len(known))
+            often = exact[known]
+            share[often] = counts[_find(words, context[known[often]])]
+            rare_level = known_grams.levels(bucket[known[~often]], context[known[~often]])
+            share[~often] = 2.0**rare_level - 1
+            # A rare context is missing only if its bigram passed for known by chance.
+            fine = share > 0
+            known, share = known[fine], np.minimum(2.0 ** (level[known[fine]] - 1) / share[fine], 1)
+            backed = np.ones(len(tokens), dtype=bool)
+            backed[known] = False
+            word = _find(words, tokens)
             frequent = word >= 0
-            take = lambda x: np.add.reduceat(np.where(frequent, x[word], 0.0) if len(x) else np.zeros(len(tokens)), starts)
+            base = np.where(frequent, single[word], 0.0) if len(single) else np.zeros(len(tokens))
+            score = np.where(backed, base + np.log10(BACK_OFF), 0.0)
+            score[known] = np.log10((1 - BACK_OFF) * share)
+            total = lambda x: pa.array(np.bincount(text, weights=x, minlength=len(lengths)))
             rare = np.flatnonzero(~frequent)
-            offsets = pa.array(np.append(np.searchsorted(rare, starts), len(rare)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("held_out"),
-                    batch.column("row"),
-                    pa.array(counts, pa.int64()),
-                    pa.array(np.add.reduceat(frequent.astype(np.int64), starts)),
-                    pa.array(take(m["single"])),
-                    pa.array(take(m["alone"])),
-                    pa.ListArray.from_arrays(offsets, pa.array(tokens[rare].view(np.int64))),
-                ],
-                names=["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
+            offsets = pa.array(np.searchsorted(text[rare], np.arange(len(lengths) + 1)), pa.int32())
+            columns = [
+                *[batch.column(name) for name in ("doc_id", "held_out", "row")],
+                pa.array(lengths, pa.int64()),
+                total(frequent).cast(pa.int64()),
+                total(base),
+                total(score),
+                pa.ListArray.from_arrays(offsets, pa.array(tokens[rare].view(np.int64))),
+                pa.ListArray.from_arrays(offsets, pa.array(backed[rare])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "row", "n_tokens", "known", "base", "score", "rare", "backed"])
 
     return run
 
 
-def _fit(training: DataFrame, counts: DataFrame, whole: float) -> tuple[DataFrame, DataFrame]:
-    """The model: (word, n, single, alone) with the logs of P(word) and of
-    rest(word) * P(word), and (bigram, gain) for every kept bigram."""
-    pairs = training.mapInArrow(_count_bigrams, "context long, word long, n long").groupBy("context", "word")
-    bigrams = stored(pairs.agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST), "bigrams")
-    held = bigrams.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("held"))
-    rest = (F.col("n") - F.coalesce("held", F.lit(0)) + 1) / (F.col("n") + 1)
-    single = F.log10((F.col("n") + 0.1) / whole)
-    words = counts.join(held, "word", "left").select("word", "n", single.alias("single"), (single + F.log10(rest)).alias("alone"))
-    words = stored(words, "word-model")
-    contexts = words.select(F.col("word").alias("context"), F.col("n").alias("in_context"), (F.col("alone") - F.col("single")).alias("rest"))
-    joined = bigrams.join(contexts, "context").join(words.select("word", "single"), "word")
-    gain = F.log10(1 + F.col("n") / (F.col("in_context") + 1) / F.pow(F.lit(10.0), F.col("rest") + F.col("single")))
-    return words, stored(joined.select(F.xxhash64("context", "word").alias("bigram"), gain.alias("gain")), "bigram-gains")
+def _segments(filled: DataFrame, buckets: int) -> Iterator[CountFilter]:
+    """The filter in parts of bounded size, which cover all buckets."""
+    sizes = dict(filled.select("bucket", F.length("bits")).collect())
+    first, held = 0, 0
+    for bucket in range(buckets):
+        size = sizes.get(bucket, 0)
+        if bucket > first and held + size > SEGMENT_BYTES:
+            yield CountFilter(first, bucket - 1, dict(filled.filter(F.col("bucket").between(first, bucket - 1)).collect()))
+            first, held = bucket, 0
+        held += size
+    yield CountFilter(first, buckets - 1, dict(filled.filter(F.col("bucket") >= first).collect()))
 
 
 def language_model_scores(documents: DataFrame, held_out_part: int = 10) -> DataFrame:
@@ -164,33 +254,38 @@ def language_model_scores(documents: DataFrame, held_out_part: int = 10) -> Data
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     tokens, vocabulary = int(total["tokens"]), int(total["words"])
     whole = tokens + 0.1 * (vocabulary + 1)
-    words, gains = _fit(training, counts, whole)
+    single = F.log10((F.col("n") + 0.1) / whole)
+
     frequent = F.col("n") >= FREQUENT_SHARE * tokens
-    top = words.filter(frequent).orderBy("word").toPandas()
+    top = counts.filter(frequent).select("word", "n", single.alias("single")).toPandas()
     order = np.argsort(top["word"].to_numpy(dtype=np.int64).view(np.uint64))
     table = {"words": top["word"].to_numpy(dtype=np.int64).view(np.uint64)[order]}
-    table |= {name: top[name].to_numpy(dtype=np.float64)[order] for name in ("single", "alone")}
-    scorer = _scorer(docs.sparkSession.sparkContext.broadcast(table))
-    local = stored(docs.mapInArrow(scorer, LOCAL), "scores")
-
-    rare = local.select("row", F.explode("rare").alias("word")).join(words.filter(~frequent), "word", "left")
-    unseen = F.lit(float(np.log10(0.1 / whole)))
-    sums = rare.groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.coalesce("single", unseen)).alias("base"), F.sum(F.coalesce("alone", unseen)).alias("more")
+    table |= {name: top[name].to_numpy(dtype=np.float64)[order] for name in ("n", "single")}
+    sc = docs.sparkSession.sparkContext
+    shared = sc.broadcast(table)
+
+    buckets = tokens // BUCKET_TOKENS + 1
+    tallies = training.mapInArrow(_count_grams(shared, buckets), "bucket long, grams binary, n binary")
+    filled = stored(tallies.groupBy("bucket").applyInArrow(_fill, "bucket long, bits binary"), "gram-filter")
+    scored = []
+    for segment in _segments(filled, buckets):
+        scored.append(stored(docs.mapInArrow(_scorer(shared, sc.broadcast(segment), buckets), PARTIAL), "partial-scores"))
+    every = reduce(DataFrame.unionAll, scored)
+
+    unseen = F.coalesce("single", F.lit(float(np.log10(0.1 / whole))))
+    listed = every.select("row", F.inline(F.arrays_zip("rare", "backed"))).withColumnRenamed("rare", "word")
+    rare = listed.join(counts.filter(~frequent).select("word", single.alias("single")), "word", "left").groupBy("row").agg(
+        F.count("single").alias("known"), F.sum(unseen).alias("base"), F.sum(F.when(F.col("backed"), unseen)).alias("score")
     )
-    listed = docs.select("row", "text").mapInArrow(_list_bigrams, "row long, context long, word long")
-    gained = listed.select("row", F.xxhash64("context", "word").alias("bigram")).join(gains, "bigram").groupBy("row")
     # Equal rows share one key, so their sums hold every copy.
-    copies = local.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
-    sums = copies.join(sums, "row", "left").join(gained.agg(F.sum("gain").alias("gain")), "row", "left")
-    zero = F.lit(0)
-    share = lambda name: F.coalesce(name, zero) / F.col("copies")
-    return local.drop("rare").join(sums, "row").select(
+    sums = every.select("row", "known", "base", "score").unionAll(rare).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "score")])
+    sums = sums.join(scored[0].groupBy("row").agg(F.count(F.lit(1)).alias("copies")), "row")
+    return scored[0].select("row", "doc_id", "held_out", "n_tokens").join(sums, "row").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + share("known").cast("long")).alias("n_known"),
+        (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + share("base")).alias("base_score"),
-        (F.col("score") + share("more") + share("gain")).alias("score"),
+        (F.col("base") / F.col("copies")).alias("base_score"),
+        (F.col("score") / F.col("copies")).alias("score"),
     )

@@ -8,6 +8,9 @@ import random
 import re
 import zlib
 
+import pytest
+
+from repograph.llm import language_model
 from repograph.llm.language_model import language_model_scores
 from repograph.llm.personal_data import personal_data_spans, without_personal_data
 from repograph.llm.toxicity import toxicity_scores, without_toxic
@@ -37,22 +40,31 @@ def test_word_model_is_exact_and_bigrams_help(spark):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
-def test_every_repeated_bigram_counts_in_a_large_corpus(spark):
-    # Two rare words that always stand together, among so many tokens that each has a tiny share.
-    rows = [(i, "a b " * 5000) for i in range(1, 60)] + [(i, "rareword follower") for i in (101, 101, 102)]
+@pytest.mark.parametrize("settings", [{}, {"FREQUENT_SHARE": 0.02, "BUCKET_TOKENS": 400, "SEGMENT_BYTES": 2000}])
+def test_bigram_scores_equal_brute_force(spark, monkeypatch, settings):
+    for name, value in settings.items():
+        monkeypatch.setattr(language_model, name, value)
+    rng = random.Random(2)
+    pairs = [f"w{rng.randrange(60)} v{rng.randrange(60)}" for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(pairs, k=rng.randint(0, 8)))) for i in range(400)] + [(7, "w1 v1")] * 2
     got = language_model_scores(spark.createDataFrame(rows, "doc_id int, text string")).collect()
-    train = [t for i, t in rows if crc(i) % 10]
-    tokens = [[None, *t.split(), None] for t in train]
-    pairs = collections.Counter(p for t in tokens for p in zip(t, t[1:]))
-    counts = collections.Counter(w for t in tokens for w in t[1:])
-    whole = sum(counts.values()) + 0.1 * (len(counts) + 1)
-    held = collections.Counter()
-    for (h, _), n in pairs.items():
-        held[h] += n if n >= 2 else 0
-    p = lambda h, w: pairs[h, w] / (counts[h] + 1) + (counts[h] - held[h] + 1) / (counts[h] + 1) * (counts[w] + 0.1) / whole
-    expected = sum(math.log10(p(h, w)) for h, w in [(None, "rareword"), ("rareword", "follower"), ("follower", None)])
-    scores = [r.score for r in got if r.doc_id > 100]
-    assert len(scores) == 3 and all(math.isclose(x, expected, rel_tol=1e-9) for x in scores)
+    words = lambda text: [None, *text.split(), None]
+    train = [words(t) for i, t in rows if crc(i) % 10]
+    seen = collections.Counter(p for t in train for p in zip(t, t[1:]))
+    counts = collections.Counter(w for t in train for w in t[1:])
+    total = sum(counts.values())
+
+    def probability(h, w):
+        if seen[h, w] < 2:
+            return 0.4 * (counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))
+        frequent = counts[h] >= settings.get("FREQUENT_SHARE", 0) * total
+        of = counts[h] if frequent else 2 ** counts[h].bit_length() - 1
+        return 0.6 * min(1, 2 ** (seen[h, w].bit_length() - 1) / of)
+
+    expected = sorted((i, sum(math.log10(probability(*p)) for p in zip(words(t), words(t)[1:]))) for i, t in rows)
+    same = [math.isclose(a[1], r.score, rel_tol=1e-9) for a, r in zip(expected, sorted(got, key=lambda r: (r.doc_id, r.score)))]
+    # The filter may take a bigram, or a level, for one that it holds.
+    assert len(got) == len(rows) and sum(same) > 0.95 * len(rows)
 
 
 def test_language_model_of_nothing(spark):
