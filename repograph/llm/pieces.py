@@ -30,20 +30,39 @@ SPACE = "▁"
 """The character that stands for a space in pieces."""
 KNOWN_WORDS = 1 << 19
 """Words whose pieces a worker remembers; it then starts afresh."""
+KNOWN_PAIRS = 1 << 21
+"""Neighbouring pieces of which a worker remembers whether they agree."""
 LONGEST_KNOWN = 64
 """Characters of the longest word that is remembered."""
 TEXTS_AT_ONCE = 64
 
 
+class Agreement(dict):
+    """For each piece the ``Successors`` that were tried after it."""
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__()
+        self.scores, self.known = scores, 0
+
+    def __missing__(self, before: str) -> Successors:
+        if self.known >= KNOWN_PAIRS:
+            self.clear()
+            self.known = 0
+        self[before] = after = Successors(self, before)
+        return after
+
+
 class Successors(dict):
     """Whether each piece agrees with the one before it, found out when first asked."""
 
-    def __init__(self, before: str, scores: dict[str, float]):
+    def __init__(self, agreement: Agreement, before: str):
         super().__init__()
-        self.before, self.scores = before, scores
+        self.agreement, self.before = agreement, before
 
     def __missing__(self, piece: str) -> bool:
-        self[piece] = agrees = merged(self.before + piece, self.scores) == ([self.before, piece] if self.before else [piece])
+        pair = [self.before, piece] if self.before else [piece]
+        self[piece] = agrees = merged(self.before + piece, self.agreement.scores) == pair
+        self.agreement.known += 1
         return agrees
 
 
@@ -81,13 +100,7 @@ class PieceEncoder(dict):
         self.automaton.make_automaton()
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else ".+", re.DOTALL)
-        self.after: dict[str, Successors] = {}
-
-    def _successors(self, before: str) -> Successors:
-        known = self.after.get(before)
-        if known is None:
-            known = self.after[before] = Successors(before, self.scores)
-        return known
+        self.agreement = Agreement(self.scores)
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word; characters without a piece stand alone."""
@@ -96,7 +109,8 @@ class PieceEncoder(dict):
         for end, length in self.automaton.iter(word):
             starts[end + 1 - length].append(length)
         pieces, at, size, failed = [], 0, len(word), None
-        agrees = self._successors("")
+        after = self.agreement
+        agrees = after[""]
         while at < size:
             lengths = starts[at]
             while lengths:
@@ -107,13 +121,13 @@ class PieceEncoder(dict):
                 if agrees[piece]:
                     pieces.append(piece)
                     at = end
-                    agrees = self._successors(piece)
+                    agrees = after[piece]
                     break
             else:
                 failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(pieces.pop())
-                agrees = self._successors(pieces[-1] if pieces else "")
+                agrees = after[pieces[-1] if pieces else ""]
         return pieces
 
     def __missing__(self, word: str) -> tuple[int, ...]:
@@ -125,7 +139,6 @@ class PieceEncoder(dict):
             found = tuple(chain.from_iterable(spelt))
         if len(self) >= KNOWN_WORDS:
             self.clear()
-            self.after.clear()
         if len(word) <= LONGEST_KNOWN:
             self[word] = found
         return found
