@@ -78,10 +78,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n, pa.int64())], names=["word", "n"])
 
 
-def _find(table: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Index of each word in the sorted ``table``, -1 where absent."""
-    at = np.minimum(np.searchsorted(table, words), max(len(table) - 1, 0))
-    return np.where(table[at] == words, at, -1) if len(table) else np.full(len(words), -1)
+class Vocabulary:
+    """Frequent words with their exact counts and the logs of P(word), found by hash."""
+
+    def __init__(self, words: np.ndarray, n: np.ndarray, single: np.ndarray):
+        order = np.argsort(words)
+        self.words, self.n, self.single = words[order], n[order], single[order]
+        bits = max(1, len(words).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.words >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64))
+
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """Place of each token's word, -1 where it is rare.  Hashes are evenly spread, so about
+        one word shares the leading bits of each token."""
+        slot = (tokens >> self.shift).astype(np.int64)
+        at, end = self.first[slot], self.first[slot + 1]
+        out, left = np.full(len(tokens), -1), np.flatnonzero(at < end)
+        while len(left):
+            hit = self.words[at[left]] == tokens[left]
+            out[left[hit]] = at[left[hit]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return out
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -90,12 +109,14 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.
             yield batch.slice(at, rows)
 
 
-def _grams(tokens: np.ndarray, frequent: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and bucket of each token's bigram, and whether its context is frequent."""
+def _grams(tokens: np.ndarray, word: np.ndarray, frequent: Vocabulary, buckets: int) -> tuple[np.ndarray, ...]:
+    """Context, bigram hash and bucket of each token, and the place of its context among the
+    ``frequent`` words, as ``word`` has it for the tokens themselves."""
     context = _contexts(tokens)
     gram = mix(context * np.uint64(3) + tokens)
-    exact = _find(frequent, context) >= 0
-    return gram, (np.where(exact, gram, context) % np.uint64(buckets)).astype(np.int64), exact
+    place = np.concatenate([frequent.find(context[:1]), word[:-1]])
+    bucket = np.where(place >= 0, gram, context) % np.uint64(buckets)
+    return context, gram, bucket.astype(np.int64), place
 
 
 def _bits(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -111,13 +132,13 @@ def _count_grams(shared, buckets: int):
     """Tally bigrams, and rare contexts, for each bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value["words"]
+        frequent = shared.value
         for batch in _slices(batches, 2500):
             tokens, _ = _tokens(batch.column("text"))
-            gram, bucket, exact = _grams(tokens, frequent, buckets)
-            rare = ~exact
-            gram, bucket = np.concatenate([gram, _contexts(tokens)[rare]]), np.concatenate([bucket, bucket[rare]])
-            order = np.lexsort((gram, bucket))
+            context, gram, bucket, place = _grams(tokens, frequent.find(tokens), frequent, buckets)
+            rare = place < 0
+            gram, bucket = np.concatenate([gram, context[rare]]), np.concatenate([bucket, bucket[rare]])
+            order = np.lexsort((gram, bucket.astype(np.min_scalar_type(buckets))))
             gram, bucket = gram[order], bucket[order]
             new = np.flatnonzero(np.append(True, (gram[1:] != gram[:-1]) | (bucket[1:] != bucket[:-1]))[: len(gram)])
             n = np.diff(np.append(new, len(gram))).astype(np.uint32)
@@ -163,13 +184,14 @@ class CountFilter:
         out, left, level = np.zeros(len(keys), dtype=np.int64), np.flatnonzero(sizes > 0), 0
         while len(left):
             level += 1
-            held = np.arange(len(left))
-            for probe in range(PROBES):
-                # Most keys fail at once, so places are worked out for those still held.
-                place = mix(keys[left[held]] + np.uint64(level))
-                at = ((place + np.uint64(probe) * (mix(place) | np.uint64(1))) % sizes[left[held]]).astype(np.int64) + starts[left[held]]
-                held = held[data[at >> 3] >> (at & 7) & 1 == 1]
-            left = left[held]
+            place, step = mix(keys[left] + np.uint64(level)), None
+            for _ in range(PROBES):
+                at = (place % sizes[left]).astype(np.int64) + starts[left]
+                held = data[at >> 3] >> (at & 7) & 1 == 1
+                # Most keys fail at the first place, so steps are worked out for the others.
+                left, place = left[held], place[held]
+                step = mix(place) | np.uint64(1) if step is None else step[held]
+                place = place + step
             out[left] = level
         return out
 
@@ -179,19 +201,23 @@ def _scorer(shared, part, buckets: int):
     are listed, with whether their context backs off to them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, single = (shared.value[name] for name in ("words", "n", "single"))
+        frequent = shared.value
         known_grams = part.value
         for batch in _slices(batches):
             tokens, lengths = _tokens(batch.column("text"))
             text = np.repeat(np.arange(len(lengths)), lengths)
-            gram, bucket, exact = _grams(tokens, words, buckets)
-            here = np.flatnonzero((bucket >= known_grams.first) & (bucket <= known_grams.last))
-            context, tokens, text, gram, bucket, exact = (x[here] for x in (_contexts(tokens), tokens, text, gram, bucket, exact))
-            level = known_grams.levels(bucket, gram)
+            word = frequent.find(tokens)
+            context, gram, bucket, place = _grams(tokens, word, frequent, buckets)
+            here = (bucket >= known_grams.first) & (bucket <= known_grams.last)
+            if not here.all():
+                context, gram, bucket, place, tokens, word, text = (x[here] for x in (context, gram, bucket, place, tokens, word, text))
+            # Frequent bigrams take the most probes, and each is probed for once.
+            gram, first, again = np.unique(gram, return_index=True, return_inverse=True)
+            level = known_grams.levels(bucket[first], gram)[again]
             known = np.flatnonzero(level)
             share = np.zeros(len(known))
-            often = exact[known]
-            share[often] = counts[_find(words, context[known[often]])]
+            often = place[known] >= 0
+            share[often] = frequent.n[place[known[often]]]
             rare_level = known_grams.levels(bucket[known[~often]], context[known[~often]])
             share[~often] = 2.0**rare_level - 1
             # A rare context is missing only if its bigram passed for known by chance.
@@ -199,18 +225,17 @@ def _scorer(shared, part, buckets: int):
             known, share = known[fine], np.minimum(2.0 ** (level[known[fine]] - 1) / share[fine], 1)
             backed = np.ones(len(tokens), dtype=bool)
             backed[known] = False
-            word = _find(words, tokens)
-            frequent = word >= 0
-            base = np.where(frequent, single[word], 0.0) if len(single) else np.zeros(len(tokens))
+            here = word >= 0
+            base = np.where(here, frequent.single[word], 0.0) if len(frequent.words) else np.zeros(len(tokens))
             score = np.where(backed, base + np.log10(BACK_OFF), 0.0)
             score[known] = np.log10((1 - BACK_OFF) * share)
             total = lambda x: pa.array(np.bincount(text, weights=x, minlength=len(lengths)))
-            rare = np.flatnonzero(~frequent)
+            rare = np.flatnonzero(~here)
             offsets = pa.array(np.searchsorted(text[rare], np.arange(len(lengths) + 1)), pa.int32())
             columns = [
                 *[batch.column(name) for name in ("doc_id", "held_out", "row")],
                 pa.array(lengths, pa.int64()),
-                total(frequent).cast(pa.int64()),
+                total(here).cast(pa.int64()),
                 total(base),
                 total(score),
                 pa.ListArray.from_arrays(offsets, pa.array(tokens[rare].view(np.int64))),
@@ -258,11 +283,9 @@ def language_model_scores(documents: DataFrame, held_out_part: int = 10) -> Data
 
     frequent = F.col("n") >= FREQUENT_SHARE * tokens
     top = counts.filter(frequent).select("word", "n", single.alias("single")).toPandas()
-    order = np.argsort(top["word"].to_numpy(dtype=np.int64).view(np.uint64))
-    table = {"words": top["word"].to_numpy(dtype=np.int64).view(np.uint64)[order]}
-    table |= {name: top[name].to_numpy(dtype=np.float64)[order] for name in ("n", "single")}
+    columns = [top[c].to_numpy(dtype=t) for c, t in (("word", np.int64), ("n", np.float64), ("single", np.float64))]
     sc = docs.sparkSession.sparkContext
-    shared = sc.broadcast(table)
+    shared = sc.broadcast(Vocabulary(columns[0].view(np.uint64), *columns[1:]))
 
     buckets = tokens // BUCKET_TOKENS + 1
     tallies = training.mapInArrow(_count_grams(shared, buckets), "bucket long, grams binary, n binary")
