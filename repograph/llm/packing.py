@@ -193,9 +193,11 @@ def pack_documents(
     and its tokens must not reach across white space."""
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     pieces = docs.mapInArrow(_cutter(tokenizer_path, capacity, end_id, with_ids), PIECES)
-    pieces = stored(pieces if with_ids else pieces.drop("ids"), "pieces")
+    # The table is scanned twice below; stored row numbers are the same both times.
+    pieces = (pieces if with_ids else pieces.drop("ids")).withColumn("_row", F.monotonically_increasing_id())
+    pieces = stored(pieces, "pieces")
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     shared = docs.sparkSession.sparkContext.broadcast(plan(lengths, capacity))
-    placed = numbered(pieces.withColumn("_row", F.monotonically_increasing_id()), "length", "_row", "position").drop("_row")
+    placed = numbered(pieces, "length", "_row", "position").drop("_row")
     schema = placed.drop("position").schema.add("sequence_id", "long").add("offset", "long")
     return placed.mapInArrow(_placer(shared), schema)
