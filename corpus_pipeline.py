@@ -45,8 +45,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document's tokens in training sequences."""
-    return pack_documents(docs, tokenizer_file())
+    """The tokens of each document and their place in training sequences."""
+    return pack_documents(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [
