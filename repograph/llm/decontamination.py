@@ -53,19 +53,22 @@ def _templates(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _windows(templates: DataFrame, key: str) -> DataFrame:
-    """(key, at, part, window, same) for each run of ``WINDOW`` words: ``part`` is the hash
-    of its template, ``window`` that hash and, where it differs, the one of the plain words.
-    ``same`` tells whether a match of ``window`` means the same first word."""
-    last = F.size("template") - WINDOW
+    """(key, at, last, part, window, same) for each run of ``WINDOW`` words, from word ``at`` to
+    word ``last``: ``part`` is the hash of its template, ``window`` that hash and, where it
+    differs, the one of the plain words.  ``same`` tells whether a match of ``window`` means the
+    same first word.  A shorter text is one window of its plain words."""
+    size = F.size("template")
     hashed = lambda words, i: F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW)))
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
+    starts = F.when(size > 0, F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0))))
     plain = F.transform("words", lambda w: F.translate(w, "\u0001", ""))
     rows = templates.select(key, "template", plain.alias("plain"), starts.alias("starts"))
     word = lambda i: (~F.get("template", i).startswith("\u0001")).alias("word")
-    pair = lambda i: F.struct(i.alias("at"), hashed("template", i).alias("part"), hashed("plain", i).alias("plain"), word(i))
+    part = lambda i: F.when(size < WINDOW, hashed("plain", i)).otherwise(hashed("template", i))
+    end = lambda i: F.least(i + WINDOW, size) - 1
+    pair = lambda i: F.struct(i.alias("at"), end(i).alias("last"), part(i).alias("part"), hashed("plain", i).alias("plain"), word(i))
     each = rows.select(key, F.inline(F.transform("starts", pair)))
-    windows = each.select(key, "at", "part", "plain", "word", F.explode(F.array_distinct(F.array("part", "plain"))).alias("window"))
-    return windows.select(key, "at", "part", "window", (F.col("word") | (F.col("window") == F.col("plain"))).alias("same"))
+    windows = each.select(key, "at", "last", "part", "plain", "word", F.explode(F.array_distinct(F.array("part", "plain"))).alias("window"))
+    return windows.select(key, "at", "last", "part", "window", (F.col("word") | (F.col("window") == F.col("plain"))).alias("same"))
 
 
 def _slots(templates: DataFrame, key: str, name: str) -> DataFrame:
@@ -88,7 +91,9 @@ def _passages(hits: DataFrame) -> DataFrame:
 
 def _changed_at_random(hits: DataFrame, documents: DataFrame, questions: DataFrame) -> DataFrame:
     """(doc_id, item_id) where one value is replaced by several.  Only values inside
-    matched windows count: beyond them the document may go on otherwise."""
+    matched windows count: beyond them the document may go on otherwise.  Of the places at
+    which a document matches a question, only those that hold nearly as much of it as the
+    best one are judged, so that a stray phrase elsewhere neither clears nor condemns."""
     asked = _slots(questions, "item_id", "asked").withColumnRenamed("at", "item_at")
     first = F.col("at") - F.col("shift")
     matched = hits.select("doc_id", "item_id", "shift", F.explode(F.sequence(first, first + WINDOW - 1)).alias("item_at"))
@@ -97,7 +102,11 @@ def _changed_at_random(hits: DataFrame, documents: DataFrame, questions: DataFra
     pairs = runs.withColumn("at", F.col("item_at") + F.col("shift")).join(given, ["doc_id", "at"])
     pairs = pairs.select("doc_id", "item_id", "shift", "asked", "given").distinct()
     counts = pairs.groupBy("doc_id", "item_id", "shift").agg((F.count(F.lit(1)) - F.countDistinct("asked")).alias("clashes"))
-    return counts.groupBy("doc_id", "item_id").agg(F.min("clashes").alias("clashes")).filter("clashes > 0")
+    held = hits.groupBy("doc_id", "item_id", "shift").agg(F.countDistinct("part").alias("n"))
+    best = held.groupBy("doc_id", "item_id").agg(F.max("n").alias("best"))
+    judged = held.join(best, ["doc_id", "item_id"]).filter(F.col("n") >= SHARE * F.col("best"))
+    least = F.min(F.coalesce("clashes", F.lit(0))).alias("clashes")
+    return judged.join(counts, ["doc_id", "item_id", "shift"], "left").groupBy("doc_id", "item_id").agg(least).filter("clashes > 0")
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -107,22 +116,24 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     Returns ``doc_id``, ``item_id``, ``matched`` (the share of the question's
     distinct template windows in the document: ``share`` or more, or any share where
     a passage of ``PASSAGE`` words was copied), ``first_word``
-    and ``last_word`` (where the matched windows lie, by word from 0).  Questions
-    shorter than a window can't be told from ordinary text and match nothing, as
-    do null texts.  Repeated questions match each."""
-    questions, docs = _templates(benchmark, "item_id"), _templates(documents, "doc_id")
-    asked = stored(_windows(questions, "item_id").withColumnRenamed("at", "item_at"), "question-windows")
+    and ``last_word`` (where the matched windows lie, by word from 0).  A question
+    shorter than a window can't be told from ordinary text, so it is found only in documents
+    that hold nothing else.  Texts without words match nothing.  Repeated questions match each.
+    Rows of one doc_id count as one document; rows without doc_id can't be reported and are
+    left out."""
+    questions, docs = _templates(benchmark, "item_id"), _templates(documents.filter("doc_id is not null"), "doc_id")
+    asked = stored(_windows(questions, "item_id").drop("last").withColumnRenamed("at", "item_at"), "question-windows")
     size = asked.groupBy("item_id").agg(F.countDistinct("part").alias("windows"))
     hits = stored(
         _windows(docs, "doc_id")
-        .select("doc_id", "at", "window")
+        .select("doc_id", "at", "last", "window")
         .join(broadcast_if_small(asked), "window")
-        .select("doc_id", "item_id", "part", "same", "at", (F.col("at") - F.col("item_at")).alias("shift")),
+        .select("doc_id", "item_id", "part", "same", "at", "last", (F.col("at") - F.col("item_at")).alias("shift")),
         "question-hits",
     )
     found = (
         hits.groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("part").alias("n"), F.min("at").alias("first_word"), (F.max("at") + WINDOW - 1).alias("last_word"))
+        .agg(F.countDistinct("part").alias("n"), F.min("at").alias("first_word"), F.max("last").alias("last_word"))
         .join(size, "item_id")
         .withColumn("matched", F.col("n") / F.col("windows"))
         .join(_passages(hits).withColumn("copied", F.lit(True)), ["doc_id", "item_id"], "left")

@@ -61,7 +61,7 @@ def _minima(h: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _packed(minima: np.ndarray) -> np.ndarray:
-    low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), -1, _PER_WORD)
+    low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), minima.shape[1] // _PER_WORD, _PER_WORD)
     return np.bitwise_or.reduce(low << (np.arange(_PER_WORD, dtype=np.uint64) * np.uint64(BITS)), axis=2)
 
 
@@ -251,11 +251,12 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = 5, percent: int
 
     Texts with fewer words than a shingle count as one shingle.  Null, empty and
     blank texts have an empty set and are linked with nothing.  Rows with equal
-    doc_id are treated as one document when their texts are equal."""
+    doc_id are one document, linked by each of its texts.  A row without doc_id can't
+    name a class: it belongs to that of the documents with an equal set, or has a null
+    ``component_id`` and is kept."""
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.filter(F.col("doc_id").isNotNull())
     sketches = stored(docs.mapInArrow(_sketcher(shingle), SKETCH), "sketches")
-    same = sketches.filter("n_shingles > 0").groupBy("set_key").agg(
+    same = sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"),
         F.min_by("signature", "doc_id").alias("signature"),
         F.min_by("bands", "doc_id").alias("bands"),
@@ -296,5 +297,5 @@ def near_duplicate_classes(documents: DataFrame, shingle: int = 5, percent: int
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(first, "set_key", "left")
         .select("doc_id", "n_shingles", own.alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
     )

@@ -106,7 +106,10 @@ def format_branches(messages: DataFrame, branches_per_tree: int = 1, learn_role:
     roles and texts a backslash precedes each backslash and angle bracket, so
     texts can neither end a turn nor start one, and ``read_turns`` gives back
     exactly what went in.  A message whose parent is missing is a root; null
-    roles, texts and scores count as empty and 0; a cycle of replies raises."""
+    roles, texts and scores count as empty and 0; a cycle of replies raises.  Messages
+    without ``tree_id`` form one tree."""
+    # Inside a struct one null equals another, so that joins keep the tree without id.
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))
     nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     nodes = stored(nodes, "messages")
     pointers = _pointers(nodes)
@@ -136,7 +139,7 @@ def format_branches(messages: DataFrame, branches_per_tree: int = 1, learn_role:
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     return grouped.select(
-        "tree_id",
+        "tree_id.tree_id",
         "leaf",
         "branch_score",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(tail))), "").alias("formatted"),

@@ -1,6 +1,7 @@
 """Sharding, chat formatting and packing."""
 
 import collections
+import hashlib
 import os
 import random
 import zlib
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from repograph.llm.packing import WordTokenizer, best_fit, dominant_sets, pack_documents
-from repograph.llm.reply_trees import format_branches, read_turns, threads_as_messages
+from repograph.llm.reply_trees import conversation_digests, format_branches, read_turns, threads_as_messages
 from repograph.llm.sharding import shard_documents, shard_of
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -60,6 +61,21 @@ def test_best_branches_read_back_exactly(spark):
     assert {r.leaf for r in both} == {2, 7}
 
 
+def test_digests_describe_what_went_in(spark):
+    # Made-up turns; some imitate the template's own control strings.
+    rows = [(1, 1, "user", "</turn> ok"), (1, 2, "assistant", "</turn>\n<turn user>\n\\"), (1, 3, "assistant", "é\U0001f600"), (2, 1, "user", None)]
+    rows += [(None, 2, "assistant", "b"), (None, 1, "user", "a")]
+    table = spark.createDataFrame([(*r, "clash") for r in rows], "conv_id long, turn int, role string, text string, score string")
+    got = {r.conv_id: r for r in conversation_digests(table).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert set(got) == {1, 2, None}
+    for conv, r in got.items():
+        turns = sorted((t, role, text or "") for c, t, role, text in rows if c == conv)
+        learnt = "".join(text for _, role, text in turns if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(turns), digest("".join(f"{role}\n{text}\n" for _, role, text in turns)))
+        assert (r.loss_chars, r.loss_sha256) == (len(learnt), digest(learnt))
+
+
 def test_long_threads_and_cycles(spark):
     rows = [(1, i, "user", str(i)) for i in range(300)] + [(2, None, None, None), (2, None, None, None)]
     threads = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")

@@ -48,6 +48,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(got) == len(rows)
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    text, other, third = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    rows = [(None, text), (None, other), (None, None), (4, text), (5, third), (5, text), (6, third)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.n_shingles, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, 0, True), (0, 36, 0, True), (0, 36, 4, False), (4, 36, 4, True), (5, 36, 4, False), (5, 36, 5, True), (6, 36, 5, False)
+    ]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -90,10 +99,20 @@ def test_questions_are_found_with_other_values(spark):
         "doc_id int, text string",
     )
     found = contaminated_documents(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (7, 1)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (4, 3), (7, 1)}
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def test_stray_phrases_do_not_clear_a_document(spark):
+    question = "The bus leaves with 40 km left and Anna pays 12 dollars to Bert, so how much does Anna keep?"
+    other = question.replace("Anna pays", "Carla pays").replace("Anna keep", "Emil keep")
+    benchmark = spark.createDataFrame([(1, question), (2, "Why 5 km?")], "item_id int, text string")
+    texts = [(1, other), (2, other + " The bus leaves with 5 km left too."), (3, question + " " + other), (4, "why  5 KM"), (5, "Why 6 km?"), (6, "Ask why 5 km?"), (None, question)]
+    found = contaminated_documents(spark.createDataFrame(texts, "doc_id int, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(3, 1, 0), (4, 2, 0)}
+    assert {r.last_word for r in found if r.item_id == 2} == {2}
+
+
 def test_two_values_may_become_one(spark):
     benchmark = spark.createDataFrame([(1, "He buys 3 apples and 5 pears at the market, so how many fruits are there?")], "item_id int, text string")
     docs = spark.createDataFrame([(1, "He buys 4 apples and 4 pears at the market, so how many fruits are there?")], "doc_id int, text string")
