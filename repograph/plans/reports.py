@@ -16,12 +16,13 @@ from repograph.operators import activity
 from repograph.operators import collaboration as collab
 from repograph.operators import communities as comm
 from repograph.operators import contributions as agg
-from repograph.operators import groups, lookups
+from repograph.operators import groups, lookups, structure
 from repograph.operators.commits import commit_log as unpack_commits
 from repograph.operators.components import connected_components
 from repograph.operators.export import community_links as links_table
 from repograph.operators.export import community_nodes as nodes_table
 from repograph.operators.export import write_node_link
+from repograph.operators.influence import influence_reach as reach
 from repograph.operators.pagerank import collaboration_pagerank, pagerank
 from repograph.operators.rankings import (
     leaderboard_order,
@@ -36,7 +37,7 @@ from repograph.operators.recommendations import learned_repo_recommendations as
 from repograph.operators.recommendations import recommendation_hits
 from repograph.operators.recommendations import related_repositories as related
 from repograph.operators.recommendations import repo_recommendations as recommend
-from repograph.plans import jobs, merges, published
+from repograph.plans import graph_export, jobs, merges, monthly, published
 from repograph.session import checkpoint_dir, scratch_path, state_path
 from repograph.sources.archive import FLAT_EVENT_COLUMNS
 from repograph.sources.archive import contributions as flatten_pushes
@@ -659,3 +660,36 @@ def activity_shifts(spark: SparkSession, folder: str) -> DataFrame:
 def contributor_paths(spark: SparkSession, folder: str) -> DataFrame:
     """What accounts do at a repository before they first push to it."""
     return activity.contributor_paths(_events(spark, folder))
+
+
+def closed_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each contributor's collaborators also work with each other."""
+    return structure.closed_triangles(_kept(_shared(spark, folder)))
+
+
+def community_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated mean number of steps between two members of each community."""
+    shared = _kept(_shared(spark, folder))
+    return structure.community_distances(shared, connected_components(collab.star_edges(shared), "hi", "lo"))
+
+
+def influence_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose followers turn up at the repositories they push to, after them."""
+    return reach(_follower_edges(spark, folder), _events(spark, folder))
+
+
+def activity_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly activity of the whole archive, each organisation and each repository."""
+    return monthly.activity_report_job(spark, _events(spark, folder), scratch_path(spark, "activity_report_job"))
+
+
+def community_evolution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's communities continue, merge, split, appear or dissolve."""
+    return monthly.community_evolution_job(spark, _events(spark, folder), scratch_path(spark, "community_evolution_job"))
+
+
+def graph_database_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and repositories with all relations as one property graph."""
+    return graph_export.graph_database_job(
+        spark, _events(spark, folder), _follower_edges(spark, folder), scratch_path(spark, "graph_database_job")
+    )

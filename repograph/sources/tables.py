@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -54,15 +54,17 @@ class KeyedTable:
     Rows lie in ``buckets`` by a hash of their key.  An update writes the buckets it
     touches to a folder ``v<n>`` of its own and lists them in the ``_versions`` log; all
     other buckets stay where an earlier version put them.  The log entry comes last, so
-    readers never see a half-written update."""
+    readers never see a half-written update.  ``bucket`` may name another bucket number, computed
+    from key columns, such as a day: then an update of recent rows leaves older files alone."""
 
     LOG = "version long, bucket int, schema string"
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64, bucket: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
-        self.buckets = buckets
+        self.buckets = 1 if bucket is not None else buckets
+        self.bucket = (F.pmod(F.xxhash64(*keys), F.lit(buckets)) if bucket is None else bucket).cast("int")
         self._log_ready = False
 
     def _versions(self, before: int | None) -> DataFrame:
@@ -97,8 +99,9 @@ class KeyedTable:
             parts.append(rows.select(schema.names))
         return reduce(DataFrame.unionAll, parts[1:] or parts)
 
-    def upsert(self, updates: DataFrame, version: int | None = None) -> int:
-        """Replace rows by key with ``updates`` and make that the current version.
+    def upsert(self, updates: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> int:
+        """Replace rows by key with ``updates``, take out those with a key in ``removed``, and make
+        that the current version.  A key in both is replaced.
 
         With an explicit ``version`` the update starts from the last version below it, so
         replaying the same numbered update (after a restart) stores the same rows again
@@ -106,18 +109,21 @@ class KeyedTable:
         if version is None:
             last = self.version()
             version = 0 if last is None else last + 1
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         updates = updates.persist()
+        keys = updates.select(self.keys)
         try:
-            touched = [r[0] for r in updates.select(bucket).distinct().collect()]
+            gone = keys if removed is None else keys.unionByName(removed.select(self.keys))
+            touched = [r[0] for r in gone.select(self.bucket).distinct().collect()]
             current = self.read(before=version, only=touched)
+            if current is not None and removed is not None:
+                current = current.join(removed.select(self.keys), self.keys, "left_anti")
             merged = updates if current is None else upsert_by_key(current, updates, self.keys)
-            dealt = merged.withColumn("_bucket", bucket).repartition("_bucket")
+            dealt = merged.withColumn("_bucket", self.bucket).repartition("_bucket")
             dealt.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/v{version:06d}")
         finally:
             updates.unpersist()
         # The first version lists all buckets, so that an empty table has its columns.
-        listed = touched if current is not None else range(self.buckets)
+        listed = touched if current is not None else sorted({*touched, *range(self.buckets)})
         log = self.spark.createDataFrame([(version, b, merged.schema.json()) for b in listed], self.LOG)
         log.coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")
         return version

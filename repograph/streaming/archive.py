@@ -49,7 +49,7 @@ def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) ->
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -80,7 +80,7 @@ def stream_push_counts(spark: SparkSession, landing: str, out: str, files_per_ba
         map_table.upsert(agg.repo_contributor_map(touched), version=batch_id)
         changed.unpersist()
 
-    _run(counts, handle, f"{out}/_checkpoint", "update")
+    run_batches(counts, handle, f"{out}/_checkpoint", "update")
     return counts_table.read()
 
 
@@ -99,7 +99,7 @@ def stream_user_directory(spark: SparkSession, landing: str, out: str, files_per
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select("user_id", F.col("latest.login").alias("login")), version=batch_id)
 
-    _run(latest, handle, f"{out}/_checkpoint", "update")
+    run_batches(latest, handle, f"{out}/_checkpoint", "update")
     return table.read()
 
 
@@ -118,7 +118,7 @@ def stream_sanitize(spark: SparkSession, landing: str, out: str, files_per_batch
         validated.unpersist()
 
     handle(spark.createDataFrame([], LINE_SCHEMA), -1)
-    _run(line_stream(spark, landing, files_per_batch), handle, f"{out}/_checkpoint")
+    run_batches(line_stream(spark, landing, files_per_batch), handle, f"{out}/_checkpoint")
     clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean")
     return clean, spark.read.schema(REJECTED_SCHEMA).parquet(f"{out}/rejected")
 
@@ -173,7 +173,7 @@ def stream_collaboration_edges(spark: SparkSession, landing: str, out: str, file
         members_table.upsert(new, version=batch_id)
         new.unpersist()
 
-    _run(pushes, handle, f"{out}/_checkpoint")
+    run_batches(pushes, handle, f"{out}/_checkpoint")
     edges = edges_table.read()
     if edges is None:
         return spark.createDataFrame([], "src long, dst long, weight long")
