@@ -16,7 +16,7 @@ from repograph.operators import activity
 from repograph.operators import collaboration as collab
 from repograph.operators import communities as comm
 from repograph.operators import contributions as agg
-from repograph.operators import groups, lookups, structure
+from repograph.operators import connectors, groups, lookups, structure
 from repograph.operators.commits import commit_log as unpack_commits
 from repograph.operators.components import connected_components
 from repograph.operators.export import community_links as links_table
@@ -45,6 +45,7 @@ from repograph.sources.archive import events_between, flatten_events
 from repograph.sources.edge_list import edges_from_lines
 from repograph.sources.follow_csv import follow_pairs as project_follows
 from repograph.sources.raw_lines import clean_events, rejected_lines, validate_lines
+from repograph.sources.tables import publish_table
 from repograph.sources.user_dump import parse_user_lines
 
 ANALYSIS_START = "2025-10-01T00:00:00Z"
@@ -620,12 +621,14 @@ def follow_graph_merge_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def community_site_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish all tables that a community site reads, then answer every request
-    from them."""
+    """Publish all tables that a community site reads, then serve both leaderboards and
+    answer every request from them."""
     out = scratch_path(spark, "community_site_job")
     jobs.edge_file_job(spark, f"{folder}/archive_events.parquet", f"{out}/edge_file")
     jobs.collaboration_graph_job(spark, f"{out}/edge_file", out, _directory(spark, folder))
     jobs.follower_rank_job(spark, _table(spark, folder, "follower_edges"), _table(spark, folder, "user_dump"), out)
+    publish_table(published.top_contributors(spark, out), f"{out}/top_contributors")
+    publish_table(published.top_followed(spark, out), f"{out}/top_followed")
     return published.answer_requests(spark, out, _table(spark, folder, "roster_requests"))
 
 
@@ -673,6 +676,12 @@ def community_distances(spark: SparkSession, folder: str) -> DataFrame:
     return structure.community_distances(shared, connected_components(collab.star_edges(shared), "hi", "lo"))
 
 
+def community_connectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The people without whom their community falls apart."""
+    shared = _kept(_shared(spark, folder))
+    return connectors.community_connectors(shared, _kept(connected_components(collab.star_edges(shared), "hi", "lo")))
+
+
 def influence_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose followers turn up at the repositories they push to, after them."""
     return reach(_follower_edges(spark, folder), _events(spark, folder))

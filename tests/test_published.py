@@ -33,6 +33,15 @@ def test_answers_from_stored_tables_and_json_files(spark, tmp_path):
     assert [(r.position, r.login) for r in top] == [(1, "u3"), (2, "u1"), (3, "u2")]
 
 
+def test_followed_accounts_come_from_the_stored_table(spark, tmp_path):
+    lines = lambda rows: spark.createDataFrame([("f", i, line) for i, line in enumerate(rows, 1)], "file_name string, line_no long, line string")
+    follows, users = lines(["# follows", "1 3", "2 3", "3 1"]), lines(["id login type", "1 ann User", "3 cem User"])
+    ranks = jobs.follower_rank_job(spark, follows, users, str(tmp_path))
+    served = published.top_followed(spark, str(tmp_path), 2)
+    assert [r.login for r in served.orderBy("position").collect()] == ["cem", "ann"]
+    assert rows_of(served, "user_id", "rank") == rows_of(ranks.filter("login is not null"), "user_id", "rank")
+
+
 def test_profiles_of_users_missing_from_a_graph(spark):
     table = lambda rows, schema: spark.createDataFrame(rows, schema)
     profiles = lookups.request_profiles(

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from repograph.operators.collaboration import shared_memberships, star_edges
 from repograph.operators.components import connected_components
+from repograph.operators.connectors import community_connectors
 from repograph.operators.influence import influence_reach
 from repograph.operators.structure import closed_triangles, community_distances
 from repograph.plans.graph_export import graph_database_job
@@ -64,6 +65,27 @@ def test_distances_are_close_to_exact_means(spark):
     assert got[2000].mean_distance == 1
 
 
+def test_connectors_equal_removing_each_user(spark):
+    teams = {name: users for name, users in random_teams(3).items() if name != "big"} | {"big": set(range(20)), "ring1": {3000, 3001}, "ring2": {3001, 3002}, "ring3": {3002, 3000}}
+    near, expected = neighbours(teams), []
+
+    def part(start, without):
+        seen, at = {start}, [start]
+        while at:
+            at = [v for u in at for v in near[u] if v != without and v not in seen and not seen.add(v)]
+        return frozenset(seen)
+
+    for user in near:
+        community = part(user, None)
+        parts = {part(v, user) for v in community - {user}}
+        if len(parts) > 1:
+            expected.append((user, min(community), len(parts), len(community) - 1 - max(map(len, parts))))
+    shared = memberships(spark, teams)
+    got = community_connectors(shared, connected_components(star_edges(shared), "hi", "lo"))
+    assert rows_of(got, "user_id", "component_id", "parts", "cut_off") == sorted(expected)
+    assert len(expected) > 10
+
+
 def test_followers_count_when_they_come_later(spark):
     push = lambda i, user, repo, minute: (i, "PushEvent", user, f"u{user}", repo, f"r/{repo}", minute)
     rows = [push(1, 1, 10, 5), push(2, 1, 11, 5), push(3, 1, 12, 5), push(4, 2, 10, 6), push(5, 3, 10, 5), push(6, 4, 11, 1)]
