@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repograph.operators.components import _large_star, _small_star, _with_minimum, connected_components
+from repograph.operators.iteration import loop_shuffle_partitions
 
 
 @pytest.fixture
@@ -41,3 +42,14 @@ def test_giant_star_with_tails(spark, centre):
     labels = connected_components(edges, "hi", "lo")
     sizes = {r.component_id: r["count"] for r in labels.groupBy("component_id").count().collect()}
     assert sizes == {min(centre, 1): 5_101, -5: 3}
+
+
+def test_loops_keep_tables_off_the_driver(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    one, other = spark.range(10), spark.range(5)
+    with loop_shuffle_partitions(spark, 2):
+        joined = one.join(other, "id")
+        joined.collect()
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get(key) == before
