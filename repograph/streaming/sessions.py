@@ -54,12 +54,9 @@ def stream_work_sessions(spark: SparkSession, landing: str, out: str, files_per_
     spark.createDataFrame([], SEEN).write.mode("append").partitionBy("batch", "day").parquet(seen_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter("actor.id is not null and created_at is not null").select(
-            "event_id", F.col("actor.id").alias("user_id"), "created_at", "type", F.col("repo.id").alias("repo_id"), _day("created_at").alias("day")
-        )
         earlier = spark.read.schema(SEEN).parquet(seen_path).filter(F.col("batch") < batch_id).select("day", "event_id")
-        new = rows.dropDuplicates(["event_id"]).join(earlier, ["day", "event_id"], "left_anti").persist()
-        new.select("event_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch={batch_id}")
+        new = batch.dropDuplicates(["event_id"]).join(earlier, ["day", "event_id"], "left_anti").persist()
+        new.select("event_id", "day").repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch={batch_id}")
         hours = new.groupBy("user_id", F.floor(F.unix_seconds("created_at") / 3_600).alias("hour")).agg(
             F.min("created_at").alias("started_at"),
             F.max("created_at").alias("ended_at"),
@@ -80,7 +77,11 @@ def stream_work_sessions(spark: SparkSession, landing: str, out: str, files_per_
         changed.unpersist()
         new.unpersist()
 
-    run_batches(event_stream(spark, landing, files_per_batch), handle, f"{out}/_checkpoint")
+    # Chosen here, before the stream is cut into batches: a batch reads all columns it is given.
+    rows = event_stream(spark, landing, files_per_batch).filter("actor.id is not null and created_at is not null").select(
+        "event_id", F.col("actor.id").alias("user_id"), "created_at", "type", F.col("repo.id").alias("repo_id"), _day("created_at").alias("day")
+    )
+    run_batches(rows, handle, f"{out}/_checkpoint")
     current = sessions.read()
     current = spark.createDataFrame([], STORED) if current is None else current
     return current.select("user_id", "started_at", "ended_at", "events", "pushes", F.size("repo_ids").cast("long").alias("repos"))
