@@ -2,7 +2,9 @@
 
 State:
 
-* labels ``(vertex_id, component_id)`` of all users with a collaborator, after each day;
+* labels ``(vertex_id, component_id, day)`` of all users with a collaborator, each with the
+  day since which it holds.  Labels only ever fall, so a user's label after some day is the
+  smallest one stored up to that day, and days on which it stays cost no further rows;
 * one anchor per repository, its first pusher, and since when: everyone who
   pushed there is in the anchor's community, so no other member has to be
   remembered;
@@ -17,9 +19,8 @@ one search for components, which still gives the labels after each."""
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repograph.operators.components import connected_components
@@ -49,41 +50,46 @@ def _first_pushes(events: DataFrame) -> DataFrame:
 def _with_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Links with the current label of each end; a new user is its own."""
     own = lambda side: labels.select(F.col("vertex_id").alias(side), F.col("component_id").alias(f"{side}_label"))
-    ends = links.join(own("a"), "a", "left").join(own("b"), "b", "left")
-    return ends.select("day", "a", "b", F.coalesce("a_label", "a").alias("from"), F.coalesce("b_label", "b").alias("to"))
+    return links.join(own("a"), "a", "left").join(own("b"), "b", "left").select(
+        "day",
+        F.coalesce("a_label", "a").alias("from"),
+        F.coalesce("b_label", "b").alias("to"),
+        F.array_compact(F.array(F.when(F.col("a_label").isNull(), F.col("a")), F.when(F.col("b_label").isNull(), F.col("b")))).alias("new"),
+    )
 
 
 def _labels_by_day(labels: DataFrame, ends: DataFrame, days: list[date]) -> DataFrame:
-    """Labels after each of ``days``: the communities of both ends of every link up to
-    that day are joined.  Each day has its own copy of the links before it, so that
-    one search for components answers for all days."""
+    """``labels`` and every new label of each of ``days``: the communities of both ends of
+    every link up to that day are joined.  Each day has its own copy of the links before it,
+    so that one search for components answers for all days."""
     every_day = F.array(*[F.lit(day) for day in days])
     from_then_on = F.explode(F.filter(every_day, lambda d: d >= F.col("since"))).alias("day")
-    known = ends.groupBy("from", "to").agg(F.min("day").alias("since")).select("from", "to", from_then_on)
+    known = ends.filter(F.col("from") != F.col("to")).groupBy("from", "to").agg(F.min("day").alias("since"))
+    known = known.select("from", "to", from_then_on)
     node = lambda label: F.struct("day", F.col(label).alias("label")).alias(label)
     roots = connected_components(known.select(node("from"), node("to")), "from", "to")
-    roots = roots.select("vertex_id.day", "vertex_id.label", F.col("component_id.label").alias("root"))
-    new = ends.select(F.col("a").alias("vertex_id"), F.col("from").alias("label"), "day").unionAll(ends.select("b", "to", "day"))
-    new = new.groupBy("vertex_id", "label").agg(F.min("day").alias("since"))
-    old = labels.select("vertex_id", F.col("component_id").alias("label"), F.lit(days[0]).alias("since"))
-    everyone = old.unionAll(new).groupBy("vertex_id", "label").agg(F.min("since").alias("since")).select("vertex_id", "label", from_then_on)
-    return everyone.join(roots, ["day", "label"], "left").select("vertex_id", F.coalesce("root", "label").alias("component_id"), "day")
+    roots = roots.select("vertex_id.day", "vertex_id.label", F.col("component_id.label").alias("component_id"))
+    fallen = roots.filter("component_id < label").groupBy("label", "component_id").agg(F.min("day").alias("day"))
+    new = ends.select("day", F.explode("new").alias("vertex_id")).groupBy("vertex_id").agg(F.min("day").alias("day"))
+    everyone = labels.unionAll(new.select("vertex_id", F.col("vertex_id").alias("component_id"), "day"))
+    moved = everyone.select("vertex_id", F.col("component_id").alias("label")).join(fallen, "label")
+    return everyone.unionAll(moved.select("vertex_id", "component_id", "day"))
 
 
 def incremental_components(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
     """Apply the events of archive hours later than the last one applied, in daily
     batches, and return the labels, equal to a computation from scratch.
 
-    ``out`` holds the state, with the labels after every day; a stopped run continues
-    after the last one stored."""
+    ``out`` holds the state, from which the labels after every day can be read; a stopped
+    run continues after the last one stored."""
     anchors, progress = f"{out}/anchors", f"{out}/progress"
     for path, schema in ((anchors, ANCHORS), (progress, PROGRESS)):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
     last = spark.read.schema(PROGRESS).parquet(progress).orderBy(F.desc("last_hour")).first()
-    part, day, hour = last or (-1, None, None)
+    part, _, hour = last or (-1, None, None)
     labels = spark.createDataFrame([], LABELS)
     if last:
-        labels = _stored_labels(spark, out, part).filter(F.col("day") == F.lit(day))
+        labels = _last_labels(spark, out, part)
         events = events.filter(F.col("file_hour") > F.lit(hour))
     # Anchors of later hours are left from a run that stopped before it applied them.
     known = spark.read.schema(ANCHORS).parquet(anchors).filter(F.col("since") <= F.lit(hour))
@@ -100,31 +106,47 @@ def incremental_components(spark: SparkSession, events: DataFrame, out: str) ->
         part += 1
         days = [day for day, _ in batches[at : at + DAYS_AT_ONCE]]
         ends = _with_labels(links.filter(F.col("day").between(days[0], days[-1])), labels).persist()
-        _labels_by_day(labels, ends, days).write.mode("overwrite").partitionBy("day").parquet(f"{out}/labels/part{part}")
+        _labels_by_day(labels, ends, days).write.mode("overwrite").parquet(f"{out}/labels/part{part}")
         ends.unpersist()
         applied = [(part, day, hour) for day, hour in batches[at : at + DAYS_AT_ONCE]]
         spark.createDataFrame(applied, PROGRESS).coalesce(1).write.mode("append").parquet(progress)
-        labels = _stored_labels(spark, out, part).filter(F.col("day") == F.lit(days[-1]))
+        labels = _last_labels(spark, out, part)
     for frame in (pushes, chosen, links):
         frame.unpersist()
     return labels.select("vertex_id", "component_id")
 
 
-def _stored_labels(spark: SparkSession, out: str, part: int) -> DataFrame:
-    return spark.read.schema(LABELS).parquet(f"{out}/labels/part{part}")
+def _last_labels(spark: SparkSession, out: str, part: int) -> DataFrame:
+    """Each user's label after the last day of a part, and since when."""
+    stored = spark.read.schema(LABELS).parquet(f"{out}/labels/part{part}")
+    last = stored.groupBy("vertex_id").agg(F.min(F.struct("component_id", "day")).alias("last"))
+    return last.select("vertex_id", "last.component_id", "last.day")
 
 
 def component_growth(spark: SparkSession, out: str) -> DataFrame:
     """How communities grew, from the labels that ``incremental_components`` stored
-    in ``out``: ``(day, components, largest)`` after each day, 0 before the first."""
+    in ``out``: ``(day, components, largest)`` after each day, 0 before the first.
+
+    A community is named by its smallest member, and exists while that user's label is its own
+    id.  Members stay until it joins a larger one, so its size is the number of users who came."""
     applied = spark.read.schema(PROGRESS).parquet(f"{out}/progress")
-    parts = [r["part"] for r in applied.select("part").distinct().collect()]
-    latest = applied.groupBy("day").agg(F.max("part").alias("part"))
-    found = [_stored_labels(spark, out, part).withColumn("part", F.lit(part)) for part in parts]
-    every = reduce(DataFrame.unionAll, found, spark.createDataFrame([], f"{LABELS}, part long"))
-    sizes = every.groupBy("part", "day", "component_id").agg(F.count(F.lit(1)).alias("size"))
-    by_day = sizes.groupBy("part", "day").agg(F.count(F.lit(1)).alias("components"), F.max("size").alias("largest"))
+    parts = [f"{out}/labels/part{r['part']}" for r in applied.select("part").distinct().collect()]
+    every = spark.read.schema(LABELS).parquet(*parts) if parts else spark.createDataFrame([], LABELS)
+    came = every.groupBy("vertex_id", "component_id").agg(F.min("day").alias("day"))
+
+    fell = F.min(F.when(F.col("component_id") < F.col("vertex_id"), F.col("day")))
+    users = came.groupBy("vertex_id").agg(F.min("day").alias("since"), fell.alias("until"))
+    steps = F.inline(F.array(F.struct(F.col("since").alias("day"), F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"))))
+    more = users.filter("until is null or until > since").select(steps).groupBy("day").agg(F.sum("n").alias("more"))
+
+    so_far = Window.partitionBy("component_id").orderBy("day")
+    sizes = came.groupBy("component_id", "day").agg(F.count(F.lit(1)).alias("n")).select("day", F.sum("n").over(so_far).alias("size"))
+    largest = sizes.groupBy("day").agg(F.max("size").alias("size"))
+
+    # One row for each day: small however large the archive is.
+    days = applied.select("day").distinct().join(more, "day", "left").join(largest, "day", "left")
+    until = Window.orderBy("day")
     none = F.lit(0).cast("long")
-    return latest.join(by_day, ["part", "day"], "left").select(
-        "day", F.coalesce("components", none).alias("components"), F.coalesce("largest", none).alias("largest")
+    return days.select(
+        "day", F.coalesce(F.sum("more").over(until), none).alias("components"), F.coalesce(F.max("size").over(until), none).alias("largest")
     )

@@ -74,6 +74,18 @@ def test_incremental_components_continue_from_any_batch(spark, tmp_path):
     assert growth == [(1, 1, 3), (2, 2, 3), (3, 2, 6)]
 
 
+def test_quiet_days_store_no_labels_again(spark, tmp_path):
+    day = 24 * 60
+    pushes = [(0, 4, 1), (0, 6, 1), (day, 2, 1)] + [(n * day, 4, 1) for n in range(2, 40)]
+    rows = [(i, "PushEvent", user, f"u{user}", repo, f"r{repo}", at) for i, (at, user, repo) in enumerate(pushes)]
+    out = str(tmp_path / "inc")
+    events = archive(spark, rows).withColumn("file_hour", F.col("created_at"))
+    assert rows_of(incremental_components(spark, events, out), "vertex_id", "component_id") == [(2, 2), (4, 2), (6, 2)]
+    assert spark.read.parquet(f"{out}/labels/part*").count() < 12
+    growth = [(r.components, r.largest) for r in component_growth(spark, out).orderBy("day").collect()]
+    assert growth == [(1, 2)] + [(1, 3)] * 39
+
+
 def test_changed_input_starts_afresh(spark, tmp_path):
     out = str(tmp_path / "out")
     for n, (lines, expected) in enumerate(
