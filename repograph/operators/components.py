@@ -125,17 +125,10 @@ def _star_rounds(
 
 
 def _labels(e: DataFrame, edges: DataFrame, src: str, dst: str, vertices: DataFrame | None) -> DataFrame:
-    labels = e.select(F.col("hi").alias("vertex_id"), F.col("lo").alias("component_id"))
-    centers = e.select(F.col("lo").alias("vertex_id"), F.col("lo").alias("component_id")).distinct()
-    linked = labels.unionAll(centers)
-    ends = edges.select(F.col(src).alias("vertex_id")).unionAll(
-        edges.select(F.col(dst).alias("vertex_id"))
-    )
+    """The label of every vertex: the smallest of its own id and the centre it is linked to."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col(src).alias("vertex_id")), F.struct(F.col(dst).alias("vertex_id")))))
     if vertices is not None:
         ends = ends.unionAll(vertices.select("vertex_id"))
-    alone = (
-        ends.distinct()
-        .join(linked, "vertex_id", "left_anti")
-        .select("vertex_id", F.col("vertex_id").alias("component_id"))
-    )
-    return linked.unionAll(alone)
+    linked = e.select(F.col("hi").alias("vertex_id"), F.col("lo").alias("component_id"))
+    own = ends.select("vertex_id", F.col("vertex_id").alias("component_id"))
+    return linked.unionAll(own).groupBy("vertex_id").agg(F.min("component_id").alias("component_id"))

@@ -53,3 +53,9 @@ def test_loops_keep_tables_off_the_driver(spark):
         joined.collect()
         assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
     assert spark.conf.get(key) == before
+
+
+def test_labels_are_found_without_a_join(spark):
+    labels = connected_components(star(spark, 100, 0), "hi", "lo")
+    assert {tuple(r) for r in labels.collect()} == {(i, 0) for i in range(101)}
+    assert "Join" not in labels._jdf.queryExecution().executedPlan().toString()
