@@ -49,3 +49,9 @@ def golden_pushes(spark: SparkSession) -> DataFrame:
 
 def rows_of(df: DataFrame, *cols: str) -> list[tuple]:
     return sorted(tuple(r) for r in df.select(*cols).collect())
+
+
+def sends_tables_to_all(df: DataFrame) -> bool:
+    """Whether computing ``df`` sent a whole table through the driver to every worker."""
+    df.collect()
+    return "BroadcastExchange" in df._jdf.queryExecution().executedPlan().toString()
