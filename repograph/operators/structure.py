@@ -3,7 +3,9 @@ and near to or far from each other.
 
 Users who share exactly the same repositories have the same collaborators.  Such users count as
 one class with a size, which turns the thousands of pushers of a hot repository into few vertices
-and makes the answers exact without the pairs between them."""
+and makes the answers exact without the pairs between them.
+
+Tables with a row for each user or class meet in merge joins, which send nothing through the driver."""
 
 from __future__ import annotations
 
@@ -27,13 +29,13 @@ def user_classes(shared: DataFrame) -> DataFrame:
     digest = lambda salt: F.bit_xor(F.xxhash64("repo", F.lit(salt)))
     sets = shared.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), digest(1).alias("h1"), digest(2).alias("h2"))
     classes = sets.groupBy("n", "h1", "h2").agg(F.min("user_id").alias("class_id"), F.count(F.lit(1)).alias("size"))
-    return sets.join(classes, ["n", "h1", "h2"]).select("user_id", "class_id", "size")
+    return sets.join(classes.hint("merge"), ["n", "h1", "h2"]).select("user_id", "class_id", "size")
 
 
 def _class_memberships(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """``(repo, class_id)``, each once: what the class's first user shares."""
     firsts = classes.filter("user_id = class_id").select("user_id")
-    return shared.join(firsts, "user_id", "left_semi").select("repo", F.col("user_id").alias("class_id"))
+    return shared.join(firsts.hint("merge"), "user_id", "left_semi").select("repo", F.col("user_id").alias("class_id"))
 
 
 def closed_triangles(shared: DataFrame) -> DataFrame:
@@ -111,6 +113,6 @@ def community_distances(shared: DataFrame, components: DataFrame, max_rounds: in
     # Shares of the final set, itself an estimate, so that errors common to both cancel.
     missing = F.lit(r) - F.col("so_far") / F.col("reached")
     placed = components.select(F.col("vertex_id").alias("class_id"), "component_id")
-    each = state.select("class_id", missing.alias("missing")).join(sizes, "class_id").join(placed, "class_id")
+    each = state.select("class_id", missing.alias("missing")).join(sizes.hint("merge"), "class_id").join(placed.hint("merge"), "class_id")
     total = each.groupBy("component_id").agg(F.sum("size").alias("size"), F.sum(F.col("missing") * F.col("size")).alias("missing"))
     return total.select("component_id", "size", (1 + F.greatest(F.col("missing"), F.lit(0.0)) / (F.col("size") - 1)).alias("mean_distance"))

@@ -11,7 +11,7 @@ from repograph.operators.influence import influence_reach
 from repograph.operators.structure import closed_triangles, community_distances
 from repograph.plans.graph_export import graph_database_job
 from repograph.streaming.sessions import stream_work_sessions
-from tests.helpers import archive, rows_of
+from tests.helpers import archive, rows_of, sends_tables_to_all
 
 
 def random_teams(seed):
@@ -121,3 +121,11 @@ def test_late_events_join_sessions_across_restarts(spark, tmp_path):
     minutes = lambda c: f"cast((unix_seconds({c}) - unix_seconds(timestamp'2025-08-01')) / 60 as int) {c}"
     table = got.selectExpr("user_id", minutes("started_at"), minutes("ended_at"), "events", "pushes", "repos")
     assert sorted(map(tuple, table.collect())) == [(1, 0, 239, 4, 3, 2), (1, 1_500, 1_500, 1, 1, 1), (1, 1_700, 1_700, 1, 1, 1), (2, 0, 0, 1, 0, 0)]
+
+
+def test_distances_keep_growing_tables_off_the_driver(spark):
+    pushes = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("b", 3)], "repo_name string, user_id long")
+    shared = shared_memberships(pushes)
+    assert not sends_tables_to_all(shared)
+    distances = community_distances(shared, connected_components(star_edges(shared), "hi", "lo"))
+    assert not sends_tables_to_all(distances) and distances.count() == 1
