@@ -4,7 +4,9 @@ Users and the repositories they share form a graph that has the same connected p
 collaboration graph, without its pairs.  A breadth-first tree spans each community.  Every
 link outside the tree closes a circle with tree links, and tree links on common circles stay
 together whoever leaves.  So a user is a connector exactly if the tree links at that user fall
-into several such blocks."""
+into several such blocks.
+
+Tables that grow with the graph meet in merge joins, which send nothing through the driver."""
 
 from __future__ import annotations
 
@@ -63,7 +65,7 @@ def community_connectors(shared: DataFrame, components: DataFrame) -> DataFrame:
     connectors and only count as its members."""
     spark = shared.sparkSession
     repos_of = shared.groupBy("user_id").agg(F.count(F.lit(1)).alias("repos"))
-    known = stored(shared.join(repos_of, "user_id"), "memberships")
+    known = stored(shared.join(repos_of.hint("merge"), "user_id"), "memberships")
     user, repo = F.concat(F.lit("u"), F.col("user_id").cast("string")), F.concat(F.lit("r"), "repo")
     links = known.filter("repos > 1").select(user.alias("u"), repo.alias("r"))
     both = stored(links.select(F.inline(F.array(F.struct(F.col("u").alias("a"), F.col("r").alias("b")), F.struct(F.col("r").alias("a"), F.col("u").alias("b"))))), "links")
@@ -95,9 +97,10 @@ def community_connectors(shared: DataFrame, components: DataFrame) -> DataFrame:
 
     placed = known.filter("repos > 1").select("user_id", user.alias("parent")).distinct()
     mine = blocks.select(F.col("node").alias("parent"), F.col("block").alias("upward"))
-    parts = members.join(blocks, "node").join(mine, "parent").filter("block <> upward").groupBy("parent", "block").agg(F.sum("members").alias("n"))
+    parts = members.join(blocks.hint("merge"), "node").join(mine.hint("merge"), "parent").filter("block <> upward").groupBy("parent", "block").agg(F.sum("members").alias("n"))
     lost = parts.groupBy("parent").agg((F.count(F.lit(1)) + 1).alias("parts"), F.sum("n").alias("lost"), F.max("n").alias("largest"))
     sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
-    found = placed.join(lost, "parent").join(components.withColumnRenamed("vertex_id", "user_id"), "user_id").join(sizes, "component_id")
+    found = placed.join(lost.hint("merge"), "parent").join(components.withColumnRenamed("vertex_id", "user_id").hint("merge"), "user_id")
+    found = found.join(sizes.hint("merge"), "component_id")
     others = F.col("size") - 1
     return found.select("user_id", "component_id", "parts", (others - F.greatest("largest", others - F.col("lost"))).alias("cut_off"))

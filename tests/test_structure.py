@@ -129,3 +129,9 @@ def test_distances_keep_growing_tables_off_the_driver(spark):
     assert not sends_tables_to_all(shared)
     distances = community_distances(shared, connected_components(star_edges(shared), "hi", "lo"))
     assert not sends_tables_to_all(distances) and distances.count() == 1
+
+
+def test_connectors_keep_growing_tables_off_the_driver(spark):
+    shared = memberships(spark, {"a": {1, 2}, "b": {2, 3}})
+    found = community_connectors(shared, connected_components(star_edges(shared), "hi", "lo"))
+    assert not sends_tables_to_all(found) and rows_of(found, "user_id", "parts", "cut_off") == [(2, 2, 1)]
