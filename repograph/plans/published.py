@@ -41,8 +41,9 @@ def answer_requests(spark: SparkSession, out: str, requests: DataFrame) -> DataF
     sizes = component_sizes(components).withColumnRenamed("size", "members")
     placed = components.withColumnRenamed("vertex_id", "user_id")
     outcome = F.when(F.col("component_id").isNotNull(), "community").when(F.col("user_id").isNotNull(), "solo").otherwise("unknown")
-    answers = requests.select("request_id", "login").join(directory, "login", "left").join(placed, "user_id", "left")
-    return answers.join(sizes, "component_id", "left").select(
+    # Merge joins send none of the stored tables through the driver.
+    answers = requests.select("request_id", "login").join(directory.hint("merge"), "login", "left").join(placed.hint("merge"), "user_id", "left")
+    return answers.join(sizes.hint("merge"), "component_id", "left").select(
         "request_id", "login", "user_id", outcome.alias("outcome"), "component_id", "members"
     )
 

@@ -9,7 +9,7 @@ from repograph.operators import lookups
 from repograph.operators.contributions import user_directory
 from repograph.plans import jobs, published, reports
 from repograph.sources.archive import flatten_events
-from tests.helpers import golden_pushes, rows_of
+from tests.helpers import golden_pushes, rows_of, sends_tables_to_all
 
 
 def test_answers_from_stored_tables_and_json_files(spark, tmp_path):
@@ -74,3 +74,12 @@ def test_estimates_are_close_to_exact_answers(spark, data_dir):
     for q, degree in quantiles:
         low, high = places[degree][0], places[degree][-1]
         assert low - 0.01 * len(degrees) <= q * len(degrees) <= high + 0.01 * len(degrees)
+
+
+def test_stored_tables_stay_off_the_driver(spark, tmp_path):
+    tables = {"user_directory": ([(1, "a"), (2, "b"), (3, "c")], "user_id long, login string"), "components": ([(1, 1), (2, 1)], "vertex_id long, component_id long")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
+    answers = published.answer_requests(spark, str(tmp_path), spark.createDataFrame([(7, "b"), (8, "c"), (9, None)], "request_id long, login string"))
+    assert not sends_tables_to_all(answers)
+    assert rows_of(answers, "request_id", "outcome", "members") == [(7, "community", 2), (8, "solo", None), (9, "unknown", None)]
