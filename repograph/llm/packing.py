@@ -193,11 +193,16 @@ def pack_documents(
     and its tokens must not reach across white space."""
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     pieces = docs.mapInArrow(_cutter(tokenizer_path, capacity, end_id, with_ids), PIECES)
-    # The table is scanned twice below; stored row numbers are the same both times.
+    # The table is scanned more than once below; stored row numbers are the same each time.
     pieces = (pieces if with_ids else pieces.drop("ids")).withColumn("_row", F.monotonically_increasing_id())
     pieces = stored(pieces, "pieces")
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     shared = docs.sparkSession.sparkContext.broadcast(plan(lengths, capacity))
-    placed = numbered(pieces, "length", "_row", "position").drop("_row")
-    schema = placed.drop("position").schema.add("sequence_id", "long").add("offset", "long")
-    return placed.mapInArrow(_placer(shared), schema)
+    numbers = numbered(pieces.drop("ids"), "length", "_row", "position")
+    schema = numbers.drop("position").schema.add("sequence_id", "long").add("offset", "long")
+    placed = numbers.mapInArrow(_placer(shared), schema)
+    if with_ids:
+        # Token ids are most of the data.  They meet their place last, so no Python worker holds them again.
+        ids = pieces.select("_row", "ids").hint("merge")
+        placed = placed.join(ids, "_row").select(*numbers.drop("position").columns, "ids", "sequence_id", "offset")
+    return placed.drop("_row")

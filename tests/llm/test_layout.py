@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -127,3 +128,11 @@ def test_packed_sequences_hold_every_token(spark):
         assert r.offset == ends[r.sequence_id]
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= 2048 and len(ends) == -(-sum(ends.values()) // 2048)
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+def test_token_ids_are_not_read_to_place_documents(spark):
+    packed = pack_documents(spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string"), TOKENIZER, with_ids=True)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [line for line in plan if "MapInArrow" in line]
+    assert steps and not any(re.search(r"\bids#", line) for line in steps)
