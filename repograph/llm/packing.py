@@ -11,82 +11,121 @@ of the same length."""
 
 from __future__ import annotations
 
-import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repograph.llm.tables import numbered
 from repograph.session import stored
 
-CACHED_WORDS = 500_000
+KNOWN_PARTS = 600_000
+PORTION_BYTES = 4 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
-_LATIN = re.compile(r"[\x21-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^a-z\xdf-\xf6\xf8-\xff0-9]+")
+_LATIN = r"[\x21-\x7e\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+"
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\x{df}-\x{f6}\x{f8}-\x{ff}]+|[0-9]|[^a-z\x{df}-\x{f6}\x{f8}-\x{ff}0-9]+"
 
 
 class WordTokenizer:
-    """Token ids of texts, word by word, for a tokenizer that never joins text
-    across white space.  Each word's ids are kept for its next occurrence.
+    """Token ids of texts, for a tokenizer that never joins text across white space.
 
-    Words of plain Latin letters skip the tokenizer's general normalisation and
-    go straight to its merge rules, when the file declares the steps that this
-    shortcut stands for; all other words take the whole path."""
+    Each different word is looked at once in a batch of texts.  Words of plain
+    Latin letters skip the tokenizer's general normalisation: their parts, such as
+    letters and punctuation, go straight to its merge rules, when the file declares
+    the steps that this shortcut stands for.  All other words take the whole path.
+    Ids of parts and of other words are kept for their next occurrence."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_file(path)
         self.model = self.whole.model
-        self.known: dict[bytes, bytes] = {}
+        self.known = pa.array([], pa.string())
+        self.known_ids = pa.array([], pa.list_(pa.int32()))
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         latin = [chr(c) for c in (*range(0x21, 0x7F), *range(0xC0, 0x100))]
         self.letters = str.maketrans({c: byte_level.pre_tokenize_str(c)[0][0] for c in latin})
-        self.shortcut = all(self._quick(w) == self._general(w) for w in ("Don't", "x1,2!?", "Éàß'll...", "naïve-ÿ9"))
+        self.shortcut = True
+        samples = ["Don't", "x1,2!?", "Éàß'll...", "naïve-ÿ9"]
+        self.shortcut = self.ids(pa.array(samples)).to_pylist() == [self._general(w) for w in samples]
+        self.known, self.known_ids = self.known[:0], self.known_ids[:0]
 
     def _general(self, word: str) -> list[int]:
         return self.whole.encode(word, add_special_tokens=False).ids
 
-    def _quick(self, word: str) -> list[int]:
-        parts = _PARTS.findall(word.lower())
-        return [t.id for part in parts for t in self.model.tokenize(part.translate(self.letters))]
-
-    def ids(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit numbers."""
-        words = text.encode().split()
-        known = self.known
-        for word in set(words).difference(known):
-            plain = word.decode()
-            quick = self.shortcut and "<|" not in plain and _LATIN.fullmatch(plain)
-            known[word] = np.array(self._quick(plain) if quick else self._general(plain), dtype="<u4").tobytes()
-        out = b"".join(map(known.__getitem__, words))
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        return out
+    def _merged(self, part: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(part.translate(self.letters))]
+
+    def _latin(self, words: pa.Array) -> pa.Array:
+        """Whether each word may take the shortcut."""
+        latin = pc.match_substring_regex(words, f"^{_LATIN}$")
+        return pc.and_(pc.and_not(latin, pc.match_substring(words, "<|")), self.shortcut)
+
+    def _looked_up(self, parts: pa.Array) -> pa.ListArray:
+        """Ids of different parts or words, which are known from then on."""
+        if len(self.known) > KNOWN_PARTS:
+            self.known, self.known_ids = self.known[:0], self.known_ids[:0]
+        place = pc.index_in(self.known, value_set=parts)
+        rows = np.full(len(parts), -1)
+        rows[place.drop_null().to_numpy()] = np.flatnonzero(place.is_valid().to_numpy(zero_copy_only=False))
+        new = rows < 0
+        rows[new] = len(self.known) + np.arange(new.sum())
+        parts = parts.filter(pa.array(new))
+        ids, ends = array("i"), array("i", [0])
+        for part, latin in zip(parts.to_pylist(), self._latin(parts).to_pylist()):
+            ids.extend(self._merged(part) if latin else self._general(part))
+            ends.append(len(ids))
+        lists = pa.ListArray.from_arrays(pa.array(np.asarray(ends)), pa.array(np.asarray(ids)))
+        self.known, self.known_ids = pa.concat_arrays([self.known, parts]), pa.concat_arrays([self.known_ids, lists])
+        return self.known_ids.take(pa.array(rows))
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text; a null has none."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        word = words.flatten().dictionary_encode()
+        apart = pc.replace_substring_regex(pc.utf8_lower(word.dictionary), _PARTS, r"\0 ")
+        parts = pc.ascii_split_whitespace(pc.if_else(self._latin(word.dictionary), apart, word.dictionary))
+        part = parts.flatten().dictionary_encode()
+        return _joined(words, word.indices, _joined(parts, part.indices, self._looked_up(part.dictionary)))
+
+
+def _joined(groups: pa.ListArray, rows: pa.Array, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each group's members one after another; ``rows`` names each member's place in ``ids``."""
+    found = ids.take(rows)
+    return pa.ListArray.from_arrays(found.offsets.take(groups.offsets), found.values)
 
 
 _loaded: dict[str, WordTokenizer] = {}
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in turn, about ``PORTION_BYTES`` of text at a time."""
+    read = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(read // PORTION_BYTES)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def _cutter(path: str, capacity: int, end_id: int, with_ids: bool):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded.get(path) or _loaded.setdefault(path, WordTokenizer(path))
         for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch, rows = whole.slice(first, 1000), []
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    ids = tokenizer.ids(text or "") + end
+            for batch in _portions(whole):
+                texts, rows = tokenizer.ids(batch.column("text")), []
+                values, bounds = texts.values.to_numpy().astype("<i4", copy=False), texts.offsets.to_pylist()
+                for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
+                    ids = values[first:last].tobytes() + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
-                        values = np.frombuffer(part, dtype="<i4") if with_ids else None
-                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), values))
+                        numbers = np.frombuffer(part, dtype="<i4") if with_ids else None
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), numbers))
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])

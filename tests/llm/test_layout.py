@@ -5,11 +5,14 @@ import hashlib
 import os
 import random
 import re
+import types
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from repograph.llm import packing
 from repograph.llm.packing import WordTokenizer, best_fit, dominant_sets, pack_documents
 from repograph.llm.reply_trees import conversation_digests, format_branches, read_turns, threads_as_messages
 from repograph.llm.sharding import shard_documents, shard_of
@@ -136,3 +139,27 @@ def test_token_ids_are_not_read_to_place_documents(spark):
     plan = packed._jdf.queryExecution().optimizedPlan().toString().splitlines()
     steps = [line for line in plan if "MapInArrow" in line]
     assert steps and not any(re.search(r"\bids#", line) for line in steps)
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+def test_parts_that_words_share_are_tokenised_once(monkeypatch):
+    tokenizer, merged = WordTokenizer(TOKENIZER), []
+    model = tokenizer.model
+    monkeypatch.setattr(tokenizer, "model", types.SimpleNamespace(tokenize=lambda part: merged.append(part) or model.tokenize(part)))
+    texts = ["Stone, stone! (STONE) don't", None, "stone... «stone» don't, Éte été", " "]
+    direct = [tokenizer.whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert tokenizer.ids(pa.array(texts)).to_pylist() == direct
+    assert tokenizer.ids(pa.array(texts[::-1])).to_pylist() == direct[::-1]
+    assert merged and len(merged) == len(set(merged))
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+def test_token_ids_stay_right_when_known_parts_are_dropped(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_PARTS", 3)
+    monkeypatch.setattr(packing, "PORTION_BYTES", 20)
+    tokenizer = WordTokenizer(TOKENIZER)
+    texts = [f"{a}x {b}, Ω{a}" if a % 5 else None for a in range(40) for b in ("day's", "night")]
+    portions = list(packing._portions(pa.RecordBatch.from_pydict({"text": texts})))
+    assert len(portions) > 10 and [t for p in portions for t in p.column("text").to_pylist()] == texts
+    got = [ids for p in portions for ids in tokenizer.ids(p.column("text")).to_pylist()]
+    assert got == [tokenizer.whole.encode(t or "", add_special_tokens=False).ids for t in texts]
