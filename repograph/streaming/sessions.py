@@ -19,6 +19,12 @@ def _day(column: str):
     return F.floor(F.unix_seconds(column) / 86_400).cast("int")
 
 
+def _last_days(sessions: DataFrame) -> dict[int, int]:
+    """For each day on which sessions start, the last day that one of them reaches."""
+    days = sessions.groupBy(_day("started_at").alias("first")).agg(F.max(_day("ended_at")).alias("last"))
+    return {row["first"]: row["last"] for row in days.collect()}
+
+
 def _merged(pieces: DataFrame) -> DataFrame:
     """Join pieces of sessions that lie less than the gap apart.  ``old`` lists the starts of the
     stored sessions that went in, and ``changed`` tells whether a new event did."""
@@ -44,7 +50,8 @@ def stream_work_sessions(spark: SparkSession, landing: str, out: str, files_per_
 
     Late events count however late they are, and may join two stored sessions.  So there is no
     watermark: a batch reads the stored sessions around its events and replaces those that
-    change.  Sessions lie in files by the day of their start, so a batch rewrites few days.
+    change.  Sessions lie in files by the day of their start, so a batch rewrites few days, and
+    reads only those whose sessions come near the days of its events.
     Event ids are stored by day too, and a repeated event, which has an equal time, is looked
     for in its own day only.  Events within one hour always share a session and are summed first,
     so a busy account brings few rows.  A batch that is repeated after a stop starts from what the
@@ -52,11 +59,14 @@ def stream_work_sessions(spark: SparkSession, landing: str, out: str, files_per_
     sessions = KeyedTable(spark, f"{out}/sessions", ["user_id", "started_at"], bucket=_day("started_at"))
     seen_path = f"{out}/seen"
     spark.createDataFrame([], SEEN).write.mode("append").partitionBy("batch", "day").parquet(seen_path)
+    last_days: dict[int, int] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = spark.read.schema(SEEN).parquet(seen_path).filter(F.col("batch") < batch_id).select("day", "event_id")
-        new = batch.dropDuplicates(["event_id"]).join(earlier, ["day", "event_id"], "left_anti").persist()
-        new.select("event_id", "day").repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch={batch_id}")
+        arrived = batch.dropDuplicates(["event_id"]).persist()
+        days = {row["day"] for row in arrived.select("day").distinct().collect()}
+        arrived.select("event_id", "day").repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch={batch_id}")
+        seen = spark.read.schema(SEEN).parquet(seen_path).filter((F.col("batch") < batch_id) & F.col("day").isin(days))
+        new = arrived.join(seen.select("day", "event_id"), ["day", "event_id"], "left_anti")
         hours = new.groupBy("user_id", F.floor(F.unix_seconds("created_at") / 3_600).alias("hour")).agg(
             F.min("created_at").alias("started_at"),
             F.max("created_at").alias("ended_at"),
@@ -65,17 +75,17 @@ def stream_work_sessions(spark: SparkSession, landing: str, out: str, files_per_
             F.collect_set("repo_id").alias("repo_ids"),
         )
         pieces = hours.drop("hour").withColumn("fresh", F.lit(True))
-        stored = sessions.read(before=batch_id)
-        span = new.agg(F.min(F.unix_micros("created_at")).alias("first"), F.max(F.unix_micros("created_at")).alias("last")).first()
-        if stored is not None and span["first"] is not None:
-            since, until = (F.timestamp_micros(F.lit(at)) for at in (span["first"] - GAP_SECONDS * 1_000_000, span["last"] + GAP_SECONDS * 1_000_000))
-            near = stored.filter((F.col("ended_at") > since) & (F.col("started_at") < until))
-            pieces = pieces.unionByName(near.join(new.select("user_id").distinct(), "user_id", "left_semi").withColumn("fresh", F.lit(False)))
+        if not last_days and (stored := sessions.read(before=batch_id)) is not None:
+            last_days.update(_last_days(stored))
+        near = sessions.read(before=batch_id, only=[first for first, last in last_days.items() if not days.isdisjoint(range(first - 1, last + 2))])
+        if near is not None:
+            pieces = pieces.unionByName(near.join(arrived.select("user_id").distinct(), "user_id", "left_semi").withColumn("fresh", F.lit(False)))
         changed = _merged(pieces).filter("changed").persist()
         removed = changed.select("user_id", F.explode("old").alias("started_at"))
         sessions.upsert(changed.drop("session", "old", "changed"), version=batch_id, removed=removed)
+        last_days.update({first: max(last, last_days.get(first, last)) for first, last in _last_days(changed).items()})
         changed.unpersist()
-        new.unpersist()
+        arrived.unpersist()
 
     # Chosen here, before the stream is cut into batches: a batch reads all columns it is given.
     rows = event_stream(spark, landing, files_per_batch).filter("actor.id is not null and created_at is not null").select(
