@@ -9,7 +9,7 @@ Tables with a row for each user or class meet in merge joins, which send nothing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repograph.operators.collaboration import edges_of_memberships
@@ -38,6 +38,15 @@ def _class_memberships(shared: DataFrame, classes: DataFrame) -> DataFrame:
     return shared.join(firsts.hint("merge"), "user_id", "left_semi").select("repo", F.col("user_id").alias("class_id"))
 
 
+def _wedges_between_repos(directed: DataFrame) -> DataFrame:
+    """``(first, second, third)``: pairs of links that leave a class through different repositories.
+
+    Of the class's ``main`` repository, which makes most of its links, no pairs are formed at all."""
+    more = directed.select("first", F.col("second").alias("third"), F.col("repo").alias("other"), F.col("main").alias("other_main"))
+    pairs = directed.filter("not main").join(more.hint("merge"), "first").filter("repo != other and (other_main or second < third)")
+    return pairs.select("first", F.least("second", "third").alias("second"), F.greatest("second", "third").alias("third"))
+
+
 def closed_triangles(shared: DataFrame) -> DataFrame:
     """How far each user's collaborators also work with each other: ``(user_id, triangles,
     clustering)``.
@@ -46,11 +55,16 @@ def closed_triangles(shared: DataFrame) -> DataFrame:
     ``clustering`` is their share of all pairs of collaborators, null for a user with one.
 
     Triangles between three classes are found by their two links to the class with fewest
-    neighbours: these are at most as many as the square root of all links, also for a hub."""
+    neighbours: these are at most as many as the square root of all links, also for a hub.
+    Each link carries one repository that makes it.  Two links with the same one always close to a
+    triangle, so these are counted by sums; only pairs of links through different repositories
+    are listed and checked.  A team of n classes then costs its links, not n cubed."""
     classes = stored(user_classes(shared), "user-classes")
     member = _class_memberships(shared, classes)
-    sized = member.join(member.groupBy("repo").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "repo")
-    links = stored(edges_of_memberships(sized.withColumnRenamed("class_id", "user_id")).select("src", "dst"), "class-links")
+    repos = member.groupBy("repo").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repos = stored(repos.withColumn("number", F.monotonically_increasing_id()), "numbered-repositories")
+    sized = member.join(repos.hint("merge"), "repo").select(F.col("number").alias("repo"), F.col("class_id").alias("user_id"), "n")
+    links = stored(edges_of_memberships(sized, with_repo=True).select("src", "dst", "repo"), "class-links")
     sizes = classes.select("class_id", "size").distinct()
     ends = F.array(F.struct(F.col("src").alias("class_id"), F.col("dst").alias("other")), F.struct(F.col("dst").alias("class_id"), F.col("src").alias("other")))
     near = links.select(F.inline(ends)).join(sizes.toDF("other", "b"), "other").join(sizes, "class_id")
@@ -61,13 +75,19 @@ def closed_triangles(shared: DataFrame) -> DataFrame:
 
     rank = own.join(sizes, "class_id").select("class_id", F.struct("degree", "class_id", "size").alias("at"))
     low, high = rank.toDF("src", "x"), rank.toDF("dst", "y")
-    directed = links.join(low, "src").join(high, "dst").select(F.least("x", "y").alias("first"), F.greatest("x", "y").alias("second"))
+    directed = links.join(low, "src").join(high, "dst").select(F.least("x", "y").alias("first"), F.greatest("x", "y").alias("second"), "repo")
+    directed = directed.withColumn("main", F.col("repo") == F.mode("repo").over(Window.partitionBy("first")))
+    directed = directed.withColumn("team", F.sum("second.size").over(Window.partitionBy("first", "repo")))
     directed = stored(directed, "directed-links")
-    wedges = directed.join(directed.withColumnRenamed("second", "third"), "first").filter("second < third")
-    closed = wedges.join(directed.toDF("second", "third"), ["second", "third"], "left_semi")
-    credit = lambda who, a, b: F.struct(F.col(f"{who}.class_id"), (F.col(f"{a}.size") * F.col(f"{b}.size")).alias("pairs"))
+    others = F.col("team") - F.col("second.size")
+    twice = lambda who, pairs: F.struct(F.col(f"{who}.class_id"), pairs.alias("twice"))
+    same_repo = directed.select(F.inline(F.array(twice("first", F.col("second.size") * others), twice("second", 2 * F.col("first.size") * others))))
+
+    wedges = _wedges_between_repos(directed)
+    closed = wedges.join(directed.select(F.col("first").alias("second"), F.col("second").alias("third")), ["second", "third"], "left_semi")
+    credit = lambda who, a, b: twice(who, 2 * F.col(f"{a}.size") * F.col(f"{b}.size"))
     credits = F.array(credit("first", "second", "third"), credit("second", "first", "third"), credit("third", "first", "second"))
-    between = closed.select(F.inline(credits)).groupBy("class_id").agg(F.sum("pairs").alias("between"))
+    between = same_repo.unionAll(closed.select(F.inline(credits))).groupBy("class_id").agg(F.expr("sum(twice) div 2").alias("between"))
 
     some = lambda name: F.coalesce(F.col(name), F.lit(0))
     rows = classes.join(own, "class_id", "left").join(between, "class_id", "left")

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import defaultdict
 
+from repograph.operators import structure
 from repograph.operators.collaboration import shared_memberships, star_edges
 from repograph.operators.components import connected_components
 from repograph.operators.connectors import community_connectors
@@ -47,6 +48,21 @@ def test_triangles_equal_plain_counts(spark):
     assert closed_triangles(memberships(spark, {"alone": {1}})).count() == 0
 
 
+def test_triangles_within_one_team_are_not_listed(spark, monkeypatch):
+    # Everyone in the team also works with one person of their own, so no two members are alike.
+    teams = {"team": set(range(20)), **{f"side{i}": {i, 100 + i} for i in range(20)}}
+    listed, wedges = [], structure._wedges_between_repos
+
+    def watched(directed):
+        listed.append(wedges(directed).count())
+        return wedges(directed)
+
+    monkeypatch.setattr(structure, "_wedges_between_repos", watched)
+    got = {r.user_id: r.triangles for r in closed_triangles(memberships(spark, teams)).collect()}
+    assert got == {**dict.fromkeys(range(20), 171), **dict.fromkeys(range(100, 120), 0)}
+    assert listed == [0]
+
+
 def test_distances_are_close_to_exact_means(spark):
     teams = random_teams(2)
     near, means = neighbours(teams), {}
